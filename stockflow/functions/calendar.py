@@ -61,4 +61,4 @@ def interval_end(g: Column | str, start: dt.date, end: dt.date, n_days: int) ->
 def dir_date(name: Column | str) -> Column:
     """The first YYYY-MM-DD date written in a name, or NULL if none is valid."""
     text = F.regexp_extract(_col(name), DATE_IN_NAME_PATTERN, 1)
-    return F.when(text != "", F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text != "", F.try_to_date(text, "yyyy-MM-dd"))

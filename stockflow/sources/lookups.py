@@ -1,13 +1,12 @@
 """The user-group and node lookups.
 
-Both are small dimension tables keyed by a unique id.  A repeated id would
-multiply snapshot rows in a join, so a lookup is first reduced to one row per
-id carrying the number of copies; using an id that has copies fails the job.
-The check lives inside the query plan, so it costs no extra pass.
-
-Broadcasting is left to Spark's planner: a lookup is broadcast only when its
-size estimate is under ``spark.sql.autoBroadcastJoinThreshold`` (and adaptive
-execution re-checks with the real size), otherwise it is joined by shuffle.
+Both are small dimension tables keyed by a unique id; a repeated id would
+multiply snapshot rows in a join.  Preparing a lookup reads at most
+``BROADCAST_MAX_ROWS + 1`` of its ids.  Within that bound the ids are checked
+for repeats on the driver and the lookup is broadcast, so the main job joins
+it without a shuffle.  A larger lookup is instead reduced to one row per id
+inside the plan, carrying its number of copies (using an id with copies
+fails the job), and joined by shuffle.
 """
 
 from __future__ import annotations
@@ -19,6 +18,26 @@ from stockflow.schema import NODE_SCHEMA, USER_GROUP_SCHEMA
 
 COPIES = "_copies"
 
+# Largest lookup, in rows, that is checked on the driver and broadcast.
+BROADCAST_MAX_ROWS = 100_000
+
+
+class DuplicateIdError(ValueError):
+    """A lookup holds the same id twice, or a NULL id."""
+
+
+def prepare_lookup(df: DataFrame, id_col: str, value_cols: list[str], what: str) -> DataFrame:
+    """A lookup ready to join: broadcast when small and checked, else reduced per id."""
+    ids = [r[0] for r in df.select(id_col).limit(BROADCAST_MAX_ROWS + 1).collect()]
+    if len(ids) > BROADCAST_MAX_ROWS:
+        return one_row_per_id(df, id_col, value_cols)
+    seen: set = set()
+    repeated = sorted({i for i in ids if i in seen or seen.add(i)}, key=str)
+    if repeated or None in seen:
+        shown = ", ".join(str(i) for i in repeated[:5]) or "NULL"
+        raise DuplicateIdError(f"{what} lookup repeats id {shown}")
+    return F.broadcast(df.select(id_col, *value_cols))
+
 
 def one_row_per_id(df: DataFrame, id_col: str, value_cols: list[str]) -> DataFrame:
     """Reduce a lookup to one row per id, with the number of rows that id had."""
@@ -35,13 +54,13 @@ def duplicate_guard(id_col: Column, copies: Column, what: str) -> Column:
 
 
 def user_groups(df: DataFrame) -> DataFrame:
-    """User-group lookup (user_group_id, user_group_name, _copies)."""
-    return one_row_per_id(df, "user_group_id", ["user_group_name"])
+    """User-group lookup ready to join: (user_group_id, user_group_name[, _copies])."""
+    return prepare_lookup(df, "user_group_id", ["user_group_name"], "user group")
 
 
 def storage_nodes(df: DataFrame) -> DataFrame:
-    """Node lookup (node_id, node_name, node_kind, node_technology, _copies)."""
-    return one_row_per_id(df, "node_id", ["node_name", "node_kind", "node_technology"])
+    """Node lookup ready to join: (node_id, node_name, node_kind, node_technology[, _copies])."""
+    return prepare_lookup(df, "node_id", ["node_name", "node_kind", "node_technology"], "node")
 
 
 def read_lookup_csv(spark: SparkSession, path: str, kind: str) -> DataFrame:
