@@ -59,16 +59,29 @@ def node_delta_xfer_interval3(spark: SparkSession, base_dir: str) -> DataFrame:
     return delta.node_delta(df, "br_xfer_bytes", dt.date(2025, 3, 3), dt.date(2025, 3, 19), 3)
 
 
+def largest_user_group(df: DataFrame) -> object:
+    """Id of the user group holding the most stored bytes over the history (ties: smallest id).
+
+    One aggregate per group id, combined map-side; only the winning id
+    reaches the driver.
+    """
+    totals = df.filter(F.col("br_user_group_id").isNotNull()).groupBy("br_user_group_id").agg(
+        F.sum(F.col("br_node_bytes").cast("bigint")).alias("_bytes")
+    )
+    best = totals.orderBy(F.col("_bytes").desc_nulls_last(), F.col("br_user_group_id")).limit(1).collect()
+    return best[0][0] if best else None
+
+
 def node_delta_by_user_group(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Daily node arrivals and departures of the bytes owned by one user group.
+    """Daily node arrivals and departures of the bytes owned by the largest user group.
 
-    The group is the lookup's smallest id.  The filter runs before the delta, so
-    a replica that changes group looks like a departure.
+    The largest group is the one holding the most stored bytes.  The filter
+    runs before the delta, so a replica that changes group looks like a
+    departure.
     """
     df = inputs.snapshots(spark, base_dir)
     cal = _calendar(df, 1)
-    first_group = inputs.user_groups(spark, base_dir).agg(F.min("user_group_id")).first()[0]
-    mine = df.filter(F.col("br_user_group_id") == F.lit(first_group))
+    mine = df.filter(F.col("br_user_group_id") == F.lit(largest_user_group(df)))
     return delta.node_delta(mine, "br_node_bytes", cal.start, cal.end, 1)
 
 
@@ -209,7 +222,11 @@ NODE_DELTA_XFER_INTERVAL3_SQL = _flow_sql(
     "br_xfer_bytes", 3, _NODE_TOTALS, span="DATE '2025-03-03' AS f, DATE '2025-03-19' AS t"
 )
 NODE_DELTA_BY_USER_GROUP_SQL = _flow_sql(
-    "br_node_bytes", 1, _NODE_TOTALS, rows="br_user_group_id = (SELECT min(user_group_id) FROM user_groups)"
+    "br_node_bytes",
+    1,
+    _NODE_TOTALS,
+    rows="br_user_group_id = (SELECT br_user_group_id FROM replica_snapshots WHERE br_user_group_id IS NOT NULL "
+    "GROUP BY 1 ORDER BY sum(CAST(br_node_bytes AS BIGINT)) DESC NULLS LAST, 1 LIMIT 1)",
 )
 LATEST_IN_INTERVAL_SQL = _flow_sql("br_node_bytes", 3, 'SELECT block_name, node_name, g, day AS "now", m FROM latest')
 INTERVAL_CLOSING_VALUE_SQL = _flow_sql("br_node_bytes", 3, "SELECT block_name, node_name, g, v FROM closing")
