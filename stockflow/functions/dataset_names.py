@@ -1,11 +1,17 @@
 """Labels derived from a dataset name.
 
 Dataset names follow ``/PrimaryDataset/AcquisitionEra-ProcessingEra/DataTier``.
-The whole name is matched against one pattern; the acquisition era is the
-middle segment up to its first hyphen, the processing era the rest of that
-segment and the data tier the last segment.  A name that does not match, or
-an empty part, gives the string label ``'null'``; a NULL name gives NULL, so
-the two kinds of missing stay apart.
+A name conforms when it matches ``DATASET_NAME_PATTERN`` as a whole: the
+acquisition era is the middle segment up to its first hyphen (and may not
+contain ``^``), the processing era the rest of that segment and the data tier
+the last segment.  A name that does not match, or an empty part, gives the
+string label ``'null'``; a NULL name gives NULL, so the two kinds of missing
+stay apart.
+
+The parts are computed with one ``split`` on ``/`` and plain string functions
+rather than by running the pattern once per part: the result is the same (the
+pattern's groups are exactly the slash-separated segments), at a fraction of
+the cost per row.
 """
 
 from __future__ import annotations
@@ -20,27 +26,51 @@ from stockflow.schema import MISSING_LABEL
 DATASET_NAME_PATTERN = r"^/([^/]*)/([^/^-]*)-([^/]*)/([^/]*)$"
 
 
-def _part(name: Column | str, group: int) -> Column:
-    c = F.col(name) if isinstance(name, str) else name
-    part = F.regexp_extract(c, DATASET_NAME_PATTERN, group)
-    return F.when(part == "", F.lit(MISSING_LABEL)).otherwise(part)
+def _col(name: Column | str) -> Column:
+    return F.col(name) if isinstance(name, str) else name
+
+
+def name_parts(name: Column | str = "dataset_name") -> Column:
+    """Struct (era, processing, tier) of the pattern's groups 2-4; all '' when the name does not match."""
+    c = _col(name)
+    seg = F.split(c, "/", -1)
+    middle = F.get(seg, 2)
+    hyphen = F.instr(middle, "-")
+    era = F.substring(middle, 1, hyphen - 1)
+    matches = (F.size(seg) == 4) & (F.get(seg, 0) == "") & (hyphen > 0) & (F.instr(era, "^") == 0)
+    empty = F.lit("")
+    return F.struct(
+        F.when(matches, era).otherwise(empty).alias("era"),
+        F.when(matches, F.substring(middle, hyphen + 1, 1 << 30)).otherwise(empty).alias("processing"),
+        F.when(matches, F.get(seg, 3)).otherwise(empty).alias("tier"),
+    )
+
+
+def label(part: Column, name: Column | str) -> Column:
+    """The label of one part: the part, ``'null'`` when it is empty, NULL for a NULL name.
+
+    ``part`` should be a column reference (e.g. a field of a materialised
+    :func:`name_parts` column), since it is read twice.
+    """
+    return F.when(part != "", part).when(_col(name).isNotNull(), F.lit(MISSING_LABEL))
+
+
+_label = label
 
 
 def acquisition_era(name: Column | str = "dataset_name") -> Column:
-    return _part(name, 2)
+    return _label(name_parts(name)["era"], name)
 
 
 def processing_era(name: Column | str = "dataset_name") -> Column:
-    return _part(name, 3)
+    return _label(name_parts(name)["processing"], name)
 
 
 def data_tier(name: Column | str = "dataset_name") -> Column:
-    return _part(name, 4)
+    return _label(name_parts(name)["tier"], name)
 
 
 def name_conforms(name: Column | str = "dataset_name") -> Column:
-    """True when the name matches the pattern with a non-empty era and tier."""
-    c = F.col(name) if isinstance(name, str) else name
-    return (F.regexp_extract(c, DATASET_NAME_PATTERN, 2) != "") & (
-        F.regexp_extract(c, DATASET_NAME_PATTERN, 4) != ""
-    )
+    """True when the name matches the pattern with a non-empty era and tier; NULL for a NULL name."""
+    parts = name_parts(name)
+    return F.when(_col(name).isNotNull(), (parts["era"] != "") & (parts["tier"] != ""))

@@ -15,12 +15,18 @@ and an interval length ``N`` (see :class:`Calendar`):
 5. Changes are split by sign per replica and summed per node and interval;
    the interval is labelled with its last day.
 
-Plan shape: the narrow rows (replica key, instant, measure) are shuffled once
-by replica.  The latest-row aggregate and the lag/lead window then run on
-that partitioning with one sort, and the per-node totals take a second,
-map-side-combined shuffle.  Each window partition holds at most ``G`` rows, so
-a node or dataset holding a large share of the data does not make one task
-large.  No replica-by-day grid is ever built.
+Plan shape.  By default the latest-row aggregate per (replica, interval) is
+combined map-side before its shuffle, so repeated deliveries or copies of one
+replica -- however many -- reach the reducer as at most one row per map task.
+The closing values (one row per replica and interval) are then shuffled by
+replica for the lag/lead window, and the per-node totals take a third,
+map-side-combined shuffle of a few rows per node.  Each window partition holds
+at most ``G`` rows, so a node or dataset holding a large share of the data does
+not make one task large.  No replica-by-day grid is ever built.
+
+For a history already free of copies (see ``dedupe_deliveries``), pass
+``combine_copies=False``: the narrow rows are shuffled once by replica and the
+aggregate and window share that partitioning (two shuffles, one sort).
 """
 
 from __future__ import annotations
@@ -86,38 +92,39 @@ def project_measure(df: DataFrame, measure: str = "br_node_bytes") -> DataFrame:
     return df.select(*REPLICA, snapshot_day("now_sec").alias("now"), F.col(m).cast("bigint").alias(m))
 
 
-def observations(df: DataFrame, measure: str, cal: Calendar) -> DataFrame:
-    """Rows inside the calendar, narrowed to (block, node, now_sec, m), shuffled by replica.
+def observations(df: DataFrame, measure: str, cal: Calendar, combine_copies: bool = True) -> DataFrame:
+    """Rows inside the calendar, narrowed to (block, node, now_sec, m).
 
     The day filter is written on ``now_sec`` so it reaches the file scan.
+    Without ``combine_copies`` the rows are shuffled by replica here.
     """
     m = _measure(measure)
     lo, hi = day_bounds_sec(cal.start, cal.end)
     rows = df.filter((F.col("now_sec") >= lo) & (F.col("now_sec") < hi))
     narrow = rows.select(*REPLICA, "now_sec", F.col(m).cast("bigint").alias("m"))
-    return narrow.repartition(*REPLICA)
+    return narrow if combine_copies else narrow.repartition(*REPLICA)
 
 
-def latest_in_interval(df: DataFrame, measure: str, cal: Calendar) -> DataFrame:
+def latest_in_interval(df: DataFrame, measure: str, cal: Calendar, combine_copies: bool = True) -> DataFrame:
     """Latest row of each replica in each interval: (block, node, g, now, m).
 
     Latest means highest ``now_sec``, then highest measure (NULL lowest), so
     two dumps on one day resolve to the later one and copies change nothing.
     """
-    obs = observations(df, measure, cal).withColumn("g", cal.number(snapshot_day("now_sec")))
+    obs = observations(df, measure, cal, combine_copies).withColumn("g", cal.number(snapshot_day("now_sec")))
     latest = obs.groupBy(*REPLICA, "g").agg(F.max(F.struct("now_sec", "m")).alias("_latest"))
     return latest.select(
         *REPLICA, "g", snapshot_day("_latest.now_sec").alias("now"), F.col("_latest.m").alias("m")
     )
 
 
-def closing_values(df: DataFrame, measure: str, cal: Calendar) -> DataFrame:
+def closing_values(df: DataFrame, measure: str, cal: Calendar, combine_copies: bool = True) -> DataFrame:
     """Closing value of each replica in each interval it has rows in: (block, node, g, v).
 
     ``v`` is the latest row's measure if that row is on the interval's last
     day, else 0; a NULL measure on the last day stays NULL.
     """
-    latest = latest_in_interval(df, measure, cal)
+    latest = latest_in_interval(df, measure, cal, combine_copies)
     v = F.when(F.col("now") == cal.last_day("g"), F.col("m")).otherwise(F.lit(0).cast("bigint"))
     return latest.select(*REPLICA, "g", v.alias("v"))
 
@@ -145,9 +152,9 @@ def replica_changes(closing: DataFrame, cal: Calendar) -> DataFrame:
     return framed.select(*REPLICA, F.inline(rows))
 
 
-def replica_deltas(df: DataFrame, measure: str, cal: Calendar) -> DataFrame:
+def replica_deltas(df: DataFrame, measure: str, cal: Calendar, combine_copies: bool = True) -> DataFrame:
     """Per replica and interval carrying a value: closing value, change and tombstone flag."""
-    return replica_changes(closing_values(df, measure, cal), cal)
+    return replica_changes(closing_values(df, measure, cal, combine_copies), cal)
 
 
 def gap_tombstones(df: DataFrame, measure: str, cal: Calendar) -> DataFrame:
@@ -177,7 +184,9 @@ def node_flow(changes: DataFrame, cal: Calendar) -> DataFrame:
     return totals.select("node_name", cal.last_day("g").alias("date"), "delta_plus", "delta_minus")
 
 
-def node_delta(df: DataFrame, measure: str, start: dt.date, end: dt.date, n_days: int = 1) -> DataFrame:
+def node_delta(
+    df: DataFrame, measure: str, start: dt.date, end: dt.date, n_days: int = 1, combine_copies: bool = True
+) -> DataFrame:
     """Gross arrivals and departures per node per interval: (node_name, date, delta_plus, delta_minus).
 
     The first interval reports the whole opening stock as arrivals.  Without
@@ -185,7 +194,7 @@ def node_delta(df: DataFrame, measure: str, start: dt.date, end: dt.date, n_days
     stock on each interval's last day.
     """
     cal = Calendar(start, end, n_days)
-    return node_flow(replica_deltas(df, measure, cal), cal)
+    return node_flow(replica_deltas(df, measure, cal, combine_copies), cal)
 
 
 def vanished_replicas(df: DataFrame, cal: Calendar) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.calendar import snapshot_day
-from stockflow.functions.dataset_names import acquisition_era, data_tier, processing_era
+from stockflow.functions.dataset_names import label, name_parts
 from stockflow.schema import DERIVED_COLUMNS, MISSING_LABEL
 from stockflow.sources.lookups import COPIES, duplicate_guard
 
@@ -67,6 +67,11 @@ def label_node_kind(df: DataFrame, nodes: DataFrame, on_unknown: str = "fail") -
     return _lookup_label(df, nodes, "node_id", "node_id", "node_kind", "node_kind", "node", on_unknown)
 
 
+# Name labels and the field of the parts struct each one reads.
+NAME_LABELS = {"acquisition_era": "era", "processing_era": "processing", "data_tier": "tier"}
+PARTS = "_name_parts"
+
+
 def enrich(
     df: DataFrame,
     groups: DataFrame | None = None,
@@ -80,6 +85,10 @@ def enrich(
     remove an unused left join by itself.
     """
     out = df
+    name_labels = [c for c in columns if c in NAME_LABELS]
+    if name_labels:
+        # The parts are computed once per row and each label reads a field.
+        out = out.withColumn(PARTS, name_parts("dataset_name"))
     for c in columns:
         if c == "br_user_group":
             if groups is None:
@@ -91,15 +100,11 @@ def enrich(
             out = label_node_kind(out, nodes, on_unknown)
         elif c == "now":
             out = out.withColumn("now", snapshot_day("now_sec"))
-        elif c == "acquisition_era":
-            out = out.withColumn("acquisition_era", acquisition_era("dataset_name"))
-        elif c == "processing_era":
-            out = out.withColumn("processing_era", processing_era("dataset_name"))
-        elif c == "data_tier":
-            out = out.withColumn("data_tier", data_tier("dataset_name"))
+        elif c in NAME_LABELS:
+            out = out.withColumn(c, label(F.col(PARTS)[NAME_LABELS[c]], "dataset_name"))
         else:
             raise ValueError(f"unknown derived column {c!r}")
-    return out
+    return out.drop(PARTS) if name_labels else out
 
 
 def derived_needed(names: Sequence[str]) -> list[str]:

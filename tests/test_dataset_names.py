@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from stockflow.functions import acquisition_era, data_tier, name_conforms, processing_era
+from stockflow.functions.dataset_names import DATASET_NAME_PATTERN, name_parts
 
 # (name, era, processing era, tier); "null" is the string label, None is SQL NULL.
 CASES = [
@@ -48,3 +52,20 @@ def test_labels_keep_case_and_long_names(spark):
     df = spark.createDataFrame([(f"/{long_primary}/eRa-pRoc/tIeR",)], "dataset_name string")
     row = df.select(acquisition_era("dataset_name").alias("e"), data_tier("dataset_name").alias("t")).first()
     assert (row.e, row.t) == ("eRa", "tIeR")
+
+
+# Names built from the characters that matter to the pattern.
+_ALPHABET = ["/", "-", "^", "a", "B", "\n", " ", "é"]
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(_ALPHABET), max_size=14).map("".join), min_size=20, max_size=20))
+def test_string_parts_equal_the_pattern(spark, names):
+    df = spark.createDataFrame([(n,) for n in names] + [("/p/e-p/t",)], "dataset_name string")
+    parts = df.select(
+        "dataset_name",
+        name_parts("dataset_name").alias("p"),
+        *[F.regexp_extract("dataset_name", DATASET_NAME_PATTERN, g).alias(f"g{g}") for g in (2, 3, 4)],
+    ).collect()
+    for r in parts:
+        assert (r.p.era, r.p.processing, r.p.tier) == (r.g2, r.g3, r.g4), r.dataset_name

@@ -142,6 +142,17 @@ def test_result_does_not_depend_on_partitioning(spark):
     assert one == many
 
 
+@pytest.mark.parametrize("n_days", [1, 4])
+def test_both_plans_agree(spark, n_days):
+    rows = _random_history(13)
+    rows += rows[:40]  # repeated deliveries of some rows
+    df = spark.createDataFrame(rows, SCHEMA)
+    end = DAY0 + dt.timedelta(days=14)
+    combined = sorted(delta.node_delta(df, "br_node_bytes", DAY0, end, n_days).collect())
+    single = sorted(delta.node_delta(df, "br_node_bytes", DAY0, end, n_days, combine_copies=False).collect())
+    assert combined == single
+
+
 def test_unknown_measure_is_rejected(spark, history):
     with pytest.raises(ValueError):
         delta.node_delta(history, "no_such_measure", DAY0, DAY0, 1)
