@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.functions.calendar import snapshot_day
+from stockflow.functions.dataset_names import data_tier as data_tier_of
 from stockflow.operators import delta
 from stockflow.operators.delta import Calendar
 from stockflow.operators.stock import top_rows
@@ -85,6 +86,19 @@ def node_delta_by_user_group(spark: SparkSession, base_dir: str) -> DataFrame:
     return delta.node_delta(mine, "br_node_bytes", cal.start, cal.end, 1)
 
 
+def data_tier_delta(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily arrivals and departures of stored bytes per data tier over the whole span.
+
+    A block's tier is that of the dataset named before the ``#`` in its block
+    name, so it is known for every replica row without carrying the dataset name.
+    """
+    df = inputs.snapshots(spark, base_dir)
+    cal = _calendar(df, 1)
+    changes = delta.replica_deltas(df, "br_node_bytes", cal)
+    tier = data_tier_of(F.substring_index("block_name", "#", 1))
+    return delta.label_flow(changes, cal, tier, "data_tier")
+
+
 def latest_in_interval(spark: SparkSession, base_dir: str) -> DataFrame:
     """Newest observation of each replica in each three-day interval."""
     df = inputs.snapshots(spark, base_dir)
@@ -250,6 +264,19 @@ FROM per_node QUALIFY rank <= 10
 """
 )
 
+DATA_TIER_DELTA_SQL = _flow_sql(
+    "br_node_bytes",
+    1,
+    """
+SELECT coalesce(nullif(regexp_extract(split_part(block_name, '#', 1), '^/([^/]*)/([^/^-]*)-([^/]*)/([^/]*)$', 4), ''),
+                'null') AS data_tier,
+       least(p.f + (c.g * p.n - 1), p.t) AS date,
+       CAST(sum(CASE WHEN d > 0 THEN d ELSE 0 END) AS BIGINT) AS delta_plus,
+       CAST(sum(CASE WHEN d < 0 THEN d ELSE 0 END) AS BIGINT) AS delta_minus
+FROM changes c, params p GROUP BY 1, c.g, p.f, p.t, p.n
+""",
+)
+
 # Presence on one day and absence the next, as a plain NOT EXISTS.
 VANISHED_REPLICAS_SQL = """
 WITH p AS (

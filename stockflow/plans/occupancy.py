@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockflow.functions.calendar import snapshot_day
 from stockflow.operators.enrich import enrich
 from stockflow.operators.stock import aggregate, drop_null_keys, sort_columns, top_rows, with_position
 from stockflow.plans import inputs
@@ -239,3 +240,35 @@ SELECT CAST(row_number() OVER (ORDER BY total_bytes DESC NULLS LAST, dataset_nam
        dataset_name, total_bytes, n_nodes
 FROM agg QUALIFY rank <= 50
 """
+
+
+def node_kind_daily_stock(spark: SparkSession, base_dir: str) -> DataFrame:
+    """True daily occupancy per node kind: bytes and replicas in each day's latest dump.
+
+    Summing every dump of a span gives byte-days; this report takes, for each
+    day, only its latest dump, and counts each replica once however often it
+    was delivered.  The latest instant per day comes from a small aggregate
+    (one row per day) joined back by instant.
+    """
+    rows = inputs.snapshots(spark, base_dir)
+    latest = rows.groupBy(snapshot_day("now_sec").alias("day")).agg(F.max("now_sec").alias("now_sec"))
+    chosen = rows.join(latest.select("now_sec"), "now_sec", "left_semi")
+    replicas = chosen.groupBy("now_sec", "block_name", "node_name").agg(
+        F.max(F.col("br_node_bytes").cast("bigint")).alias("bytes"), F.max("node_id").alias("node_id")
+    )
+    labelled = enrich(replicas, nodes=inputs.storage_nodes(spark, base_dir), columns=["node_kind"])
+    return labelled.groupBy(snapshot_day("now_sec").alias("day"), "node_kind").agg(
+        F.sum("bytes").alias("stored_bytes"), F.count(F.lit(1)).alias("n_replicas")
+    )
+
+
+NODE_KIND_DAILY_STOCK_SQL = f"""
+WITH d AS (SELECT *, {DAY_SQL} AS day FROM replica_snapshots),
+latest AS (SELECT day, max(now_sec) AS now_sec FROM d GROUP BY day),
+rep AS (
+  SELECT d.day, d.block_name, d.node_name, max(CAST(d.br_node_bytes AS BIGINT)) AS bytes, max(d.node_id) AS node_id
+  FROM d JOIN latest USING (now_sec) GROUP BY d.day, d.now_sec, d.block_name, d.node_name)
+SELECT day, CASE WHEN rep.node_id IS NULL THEN 'null' ELSE n.node_kind END AS node_kind,
+       CAST(sum(bytes) AS BIGINT) AS stored_bytes, CAST(count(*) AS BIGINT) AS n_replicas
+FROM rep LEFT JOIN storage_nodes n ON rep.node_id = n.node_id GROUP BY ALL
+"""
