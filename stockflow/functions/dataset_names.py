@@ -30,20 +30,28 @@ def _col(name: Column | str) -> Column:
     return F.col(name) if isinstance(name, str) else name
 
 
-def name_parts(name: Column | str = "dataset_name") -> Column:
-    """Struct (era, processing, tier) of the pattern's groups 2-4; all '' when the name does not match."""
-    c = _col(name)
-    seg = F.split(c, "/", -1)
-    middle = F.get(seg, 2)
-    hyphen = F.instr(middle, "-")
-    era = F.substring(middle, 1, hyphen - 1)
-    matches = (F.size(seg) == 4) & (F.get(seg, 0) == "") & (hyphen > 0) & (F.instr(era, "^") == 0)
-    empty = F.lit("")
-    return F.struct(
-        F.when(matches, era).otherwise(empty).alias("era"),
-        F.when(matches, F.substring(middle, hyphen + 1, 1 << 30)).otherwise(empty).alias("processing"),
-        F.when(matches, F.get(seg, 3)).otherwise(empty).alias("tier"),
-    )
+# The pattern's groups 2-4 from one split on '/': the name must have exactly four
+# segments with an empty first one, and a hyphen in the middle segment whose
+# prefix (the era) holds no '^'.  Written as one SQL expression over {n}.
+_PARTS_SQL = """
+CASE WHEN size(split({n}, '/', -1)) = 4 AND get(split({n}, '/', -1), 0) = ''
+      AND instr(get(split({n}, '/', -1), 2), '-') > 0
+      AND instr(substring_index(get(split({n}, '/', -1), 2), '-', 1), '^') = 0
+ THEN named_struct(
+   'era', substring_index(get(split({n}, '/', -1), 2), '-', 1),
+   'processing', substring(get(split({n}, '/', -1), 2), instr(get(split({n}, '/', -1), 2), '-') + 1),
+   'tier', get(split({n}, '/', -1), 3))
+ ELSE named_struct('era', '', 'processing', '', 'tier', '')
+END
+"""
+
+
+def name_parts(name: str = "dataset_name") -> Column:
+    """Struct (era, processing, tier) of the pattern's groups 2-4; all '' when the name does not match.
+
+    ``name`` is a column name; the split is shared by every part.
+    """
+    return F.expr(_PARTS_SQL.format(n=f"`{name}`"))
 
 
 def label(part: Column, name: Column | str) -> Column:
@@ -58,19 +66,19 @@ def label(part: Column, name: Column | str) -> Column:
 _label = label
 
 
-def acquisition_era(name: Column | str = "dataset_name") -> Column:
+def acquisition_era(name: str = "dataset_name") -> Column:
     return _label(name_parts(name)["era"], name)
 
 
-def processing_era(name: Column | str = "dataset_name") -> Column:
+def processing_era(name: str = "dataset_name") -> Column:
     return _label(name_parts(name)["processing"], name)
 
 
-def data_tier(name: Column | str = "dataset_name") -> Column:
+def data_tier(name: str = "dataset_name") -> Column:
     return _label(name_parts(name)["tier"], name)
 
 
-def name_conforms(name: Column | str = "dataset_name") -> Column:
+def name_conforms(name: str = "dataset_name") -> Column:
     """True when the name matches the pattern with a non-empty era and tier; NULL for a NULL name."""
     parts = name_parts(name)
     return F.when(_col(name).isNotNull(), (parts["era"] != "") & (parts["tier"] != ""))

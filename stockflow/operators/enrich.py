@@ -13,13 +13,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.calendar import snapshot_day
 from stockflow.functions.dataset_names import label, name_parts
 from stockflow.schema import DERIVED_COLUMNS, MISSING_LABEL
-from stockflow.sources.lookups import COPIES, duplicate_guard
+from stockflow.sources.lookups import COPIES
 
 
 def _lookup_label(
@@ -35,24 +35,24 @@ def _lookup_label(
     if on_unknown not in ("fail", "null"):
         raise ValueError("on_unknown must be 'fail' or 'null'")
     has_copies = COPIES in lookup.columns
-    side = lookup.select(
-        F.col(lookup_id).cast("bigint").alias("_lk_id"),
-        F.col(lookup_value).alias("_lk_value"),
-        (F.col(COPIES) if has_copies else F.lit(1).cast("bigint")).alias("_lk_copies"),
+    side = lookup.selectExpr(
+        f"CAST(`{lookup_id}` AS BIGINT) AS _lk_id",
+        f"`{lookup_value}` AS _lk_value",
+        f"CAST({'`' + COPIES + '`' if has_copies else '1'} AS BIGINT) AS _lk_copies",
     )
     joined = df.join(side, F.col(fact_id) == F.col("_lk_id"), "left")
-    fid = F.col(fact_id)
+    fid = f"`{fact_id}`"
     if on_unknown == "fail":
-        unknown: Column = F.raise_error(F.concat(F.lit(f"unknown {what} id "), fid.cast("string")))
+        unknown = f"raise_error(concat('unknown {what} id ', CAST({fid} AS STRING)))"
     else:
-        unknown = F.lit(MISSING_LABEL)
-    label = (
-        F.when(fid.isNull(), F.lit(MISSING_LABEL))
-        .when(F.col("_lk_copies").isNull(), unknown)
-        .when(F.col("_lk_copies") > 1, duplicate_guard(fid, F.col("_lk_copies"), what))
-        .otherwise(F.col("_lk_value"))
+        unknown = f"'{MISSING_LABEL}'"
+    repeated = f"raise_error(concat('{what} lookup repeats id ', CAST({fid} AS STRING)))"
+    label_sql = (
+        f"CASE WHEN {fid} IS NULL THEN '{MISSING_LABEL}' WHEN _lk_copies IS NULL THEN {unknown} "
+        f"WHEN _lk_copies > 1 THEN {repeated} ELSE _lk_value END"
     )
-    return joined.withColumn(out_col, label).drop("_lk_id", "_lk_value", "_lk_copies")
+    keep = [c for c in df.columns if c != out_col]
+    return joined.select(*keep, F.expr(label_sql).alias(out_col))
 
 
 def label_user_group(df: DataFrame, groups: DataFrame, on_unknown: str = "fail") -> DataFrame:
@@ -85,10 +85,6 @@ def enrich(
     remove an unused left join by itself.
     """
     out = df
-    name_labels = [c for c in columns if c in NAME_LABELS]
-    if name_labels:
-        # The parts are computed once per row and each label reads a field.
-        out = out.withColumn(PARTS, name_parts("dataset_name"))
     for c in columns:
         if c == "br_user_group":
             if groups is None:
@@ -98,13 +94,19 @@ def enrich(
             if nodes is None:
                 raise ValueError("node_kind needs the node lookup")
             out = label_node_kind(out, nodes, on_unknown)
-        elif c == "now":
-            out = out.withColumn("now", snapshot_day("now_sec"))
-        elif c in NAME_LABELS:
-            out = out.withColumn(c, label(F.col(PARTS)[NAME_LABELS[c]], "dataset_name"))
-        else:
+        elif c != "now" and c not in NAME_LABELS:
             raise ValueError(f"unknown derived column {c!r}")
-    return out.drop(PARTS) if name_labels else out
+    added = []
+    if "now" in columns:
+        added.append(snapshot_day("now_sec").alias("now"))
+    name_labels = [c for c in columns if c in NAME_LABELS]
+    if name_labels:
+        # The parts are computed once per row (own projection) and each label reads a field.
+        out = out.select("*", name_parts("dataset_name").alias(PARTS))
+        added += [label(F.col(PARTS)[NAME_LABELS[c]], "dataset_name").alias(c) for c in name_labels]
+    if added:
+        out = out.select(*[c for c in out.columns if c != PARTS], *added)
+    return out
 
 
 def derived_needed(names: Sequence[str]) -> list[str]:

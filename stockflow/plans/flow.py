@@ -94,9 +94,10 @@ def data_tier_delta(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     df = inputs.snapshots(spark, base_dir)
     cal = _calendar(df, 1)
-    changes = delta.replica_deltas(df, "br_node_bytes", cal)
-    tier = data_tier_of(F.substring_index("block_name", "#", 1))
-    return delta.label_flow(changes, cal, tier, "data_tier")
+    changes = delta.replica_deltas(df, "br_node_bytes", cal).withColumn(
+        "_dataset", F.substring_index("block_name", "#", 1)
+    )
+    return delta.label_flow(changes, cal, data_tier_of("_dataset"), "data_tier")
 
 
 def latest_in_interval(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -55,9 +55,12 @@ def _replace_partitions(df: DataFrame, path: str, column: str) -> None:
 def ingest_lines(lines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     """Parse raw lines; append good rows to the snapshot table and bad ones to quarantine.
 
-    Returns one row per dump with the kept and quarantined line counts.
+    The lines are classified once and checkpointed (into the session's
+    checkpoint folder), so the two writes and the report read the classified
+    lines instead of parsing them again.  Returns one row per dump with the
+    kept and quarantined line counts.
     """
-    classified = classify_lines(lines)
+    classified = classify_lines(lines).checkpoint(eager=True)
     kept = classified.filter(F.col("reason").isNull()).select(*SNAPSHOT_COLUMNS, "file_name", "line_no", "dump_dir")
     bad = classified.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason", "dump_dir")
     _replace_partitions(kept, table_path, "dump_dir")

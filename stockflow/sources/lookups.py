@@ -29,20 +29,19 @@ class DuplicateIdError(ValueError):
 def prepare_lookup(df: DataFrame, id_col: str, value_cols: list[str], what: str) -> DataFrame:
     """A lookup ready to join: broadcast when small and checked, else reduced per id.
 
-    At most ``BROADCAST_MAX_ROWS + 1`` rows are read.  Within the bound, the
-    rows read are exactly what a broadcast would ship, so the broadcast side is
-    built from them directly.
+    At most ``BROADCAST_MAX_ROWS + 1`` ids are read; within that bound the ids
+    are checked on the driver and the lookup is broadcast.
     """
     narrow = df.select(id_col, *value_cols)
-    rows = narrow.limit(BROADCAST_MAX_ROWS + 1).collect()
-    if len(rows) > BROADCAST_MAX_ROWS:
+    ids = [r[0] for r in df.select(id_col).limit(BROADCAST_MAX_ROWS + 1).collect()]
+    if len(ids) > BROADCAST_MAX_ROWS:
         return one_row_per_id(df, id_col, value_cols)
     seen: set = set()
-    repeated = sorted({r[0] for r in rows if r[0] in seen or seen.add(r[0])}, key=str)
+    repeated = sorted({i for i in ids if i in seen or seen.add(i)}, key=str)
     if repeated or None in seen:
         shown = ", ".join(str(i) for i in repeated[:5]) or "NULL"
         raise DuplicateIdError(f"{what} lookup repeats id {shown}")
-    return F.broadcast(df.sparkSession.createDataFrame(rows, narrow.schema))
+    return F.broadcast(narrow)
 
 
 def one_row_per_id(df: DataFrame, id_col: str, value_cols: list[str]) -> DataFrame:
