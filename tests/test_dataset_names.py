@@ -12,7 +12,7 @@ from stockflow.functions.dataset_names import DATASET_NAME_PATTERN, name_parts
 
 # (name, era, processing era, tier); "null" is the string label, None is SQL NULL.
 CASES = [
-    ("/P/Run2012D-v1/RAW", "Run2012D", "v1", "RAW"),
+    ("/P/Era2016B-v1/RAW", "Era2016B", "v1", "RAW"),
     ("/P/B-C-D/AOD", "B", "C-D", "AOD"),
     ("/P-Q/B-v1/GEN-SIM", "B", "v1", "GEN-SIM"),
     ("/P/Online/RAW", "null", "null", "null"),
@@ -39,7 +39,7 @@ def test_name_parts(spark, name, era, proc, tier):
 def test_conforming_names(spark):
     df = spark.createDataFrame([(c[0],) for c in CASES], "dataset_name string")
     got = {r.dataset_name: r.ok for r in df.select("dataset_name", name_conforms("dataset_name").alias("ok")).collect()}
-    assert got["/P/Run2012D-v1/RAW"] is True
+    assert got["/P/Era2016B-v1/RAW"] is True
     assert got["/P/B-C-D/AOD"] is True
     assert got["/P/-v1/RAW"] is False
     assert got["/P/B-v1/"] is False
