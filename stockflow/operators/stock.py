@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockflow.runtime import checkpoint_root
 from stockflow.schema import FUNCTIONS, MEASURES, MISSING_LABEL, normalise_name
 
 # Rows are ordered by dump instant, then replica, for first and last.
@@ -143,6 +144,7 @@ def with_position(df: DataFrame, sort_cols: Sequence[Column], position_col: str
     checkpointed so that the per-partition row counts and the rows agree.  The
     counts (one row per partition) give each partition's offset.
     """
+    checkpoint_root(df.sparkSession)
     tagged = df.orderBy(*sort_cols).withColumn("_row_id", F.monotonically_increasing_id()).checkpoint(eager=True)
     part = F.shiftright(F.col("_row_id"), 33)
     counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from stockflow.functions.calendar import snapshot_day
 from stockflow.operators.enrich import enrich
+from stockflow.runtime import checkpoint_root
 from stockflow.schema import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
 from stockflow.sources.snapshot_csv import classify_lines
 
@@ -60,6 +61,7 @@ def ingest_lines(lines: DataFrame, table_path: str, quarantine_path: str) -> Dat
     lines instead of parsing them again.  Returns one row per dump with the
     kept and quarantined line counts.
     """
+    checkpoint_root(lines.sparkSession)
     classified = classify_lines(lines).checkpoint(eager=True)
     kept = classified.filter(F.col("reason").isNull()).select(*SNAPSHOT_COLUMNS, "file_name", "line_no", "dump_dir")
     bad = classified.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason", "dump_dir")

@@ -8,22 +8,30 @@ is shared storage every executor can reach.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; raises if the session has none."""
+    """The session's checkpoint folder.
+
+    On a cluster it must be configured (``spark.checkpoint.dir``, on storage all
+    executors share).  A local session without one gets a fresh temporary
+    folder, since there every task runs on this machine.
+    """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir (shared storage) or pass an output path"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "no checkpoint folder: set spark.checkpoint.dir (shared storage) or pass an output path"
+            )
+        root = tempfile.mkdtemp(prefix="stockflow-checkpoints-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
-    return root.rstrip("/")
+    return (sc.getCheckpointDir() or root).rstrip("/")
 
 
 def job_dir(spark: SparkSession, job: str, fresh: bool = False) -> str:
