@@ -63,19 +63,17 @@ def label(part: Column, name: Column | str) -> Column:
     return F.when(part != "", part).when(_col(name).isNotNull(), F.lit(MISSING_LABEL))
 
 
-_label = label
-
 
 def acquisition_era(name: str = "dataset_name") -> Column:
-    return _label(name_parts(name)["era"], name)
+    return label(name_parts(name)["era"], name)
 
 
 def processing_era(name: str = "dataset_name") -> Column:
-    return _label(name_parts(name)["processing"], name)
+    return label(name_parts(name)["processing"], name)
 
 
 def data_tier(name: str = "dataset_name") -> Column:
-    return _label(name_parts(name)["tier"], name)
+    return label(name_parts(name)["tier"], name)
 
 
 def name_conforms(name: str = "dataset_name") -> Column:

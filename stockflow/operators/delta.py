@@ -173,28 +173,24 @@ def sign_split(changes: DataFrame) -> DataFrame:
     return changes.select(*REPLICA, "g", gain("d").alias("delta_plus"), loss("d").alias("delta_minus"))
 
 
-def node_flow(changes: DataFrame, cal: Calendar) -> DataFrame:
-    """Sum gains and losses per node and interval; label each with its last day.
-
-    Only node-intervals holding some closing value or tombstone appear, and
-    (0, 0) rows are kept.
-    """
-    split = changes.select("node_name", "g", gain("d").alias("p"), loss("d").alias("n"))
-    totals = split.groupBy("node_name", "g").agg(F.sum("p").alias("delta_plus"), F.sum("n").alias("delta_minus"))
-    return totals.select("node_name", cal.last_day("g").alias("date"), "delta_plus", "delta_minus")
-
-
 def label_flow(changes: DataFrame, cal: Calendar, label: Column, name: str) -> DataFrame:
     """Sum gains and losses per ``label`` (an expression over the replica key) and interval.
 
-    The label is computed on the per-replica changes, after the heavy steps,
-    so grouping the flow by another key costs one projection.
+    Each interval is labelled with its last day.  Only label-intervals holding
+    some closing value or tombstone appear, and (0, 0) rows are kept.  The
+    label is computed on the per-replica changes, after the heavy steps, so
+    grouping the flow by another key costs one projection.
     """
     split = changes.select(label.alias(name), "g", gain("d").alias("p"), loss("d").alias("n"))
     totals = split.groupBy(name, "g").agg(F.sum("p").alias("delta_plus"), F.sum("n").alias("delta_minus"))
     return totals.select(name, cal.last_day("g").alias("date"), "delta_plus", "delta_minus")
 
 
+def node_flow(changes: DataFrame, cal: Calendar) -> DataFrame:
+    """Sum gains and losses per node and interval: (node_name, date, delta_plus, delta_minus)."""
+    return label_flow(changes, cal, F.col("node_name"), "node_name")
+
+
 def node_delta(
     df: DataFrame, measure: str, start: dt.date, end: dt.date, n_days: int = 1, combine_copies: bool = True
 ) -> DataFrame:
