@@ -66,13 +66,23 @@ def stock_query(
     fromdate: dt.date | None = None,
     todate: dt.date | None = None,
     mode: str = "PERMISSIVE",
+    interval: int = 1,
 ) -> DataFrame:
     """Group the selected snapshots by ``keys`` and aggregate ``results``.
 
     ``filt`` is a (field, value) pair applied after labelling.  With ``fout``
     the result is written into a new run-stamped folder under it and the
-    written rows are returned.
+    written rows are returned.  Naming the aggregation ``delta`` runs
+    :func:`delta_query` instead (one result, both dates, ``interval`` days);
+    keys and order do not apply to it.
     """
+    if "delta" in [normalise_name(a) for a in aggregations]:
+        if len(results) != 1 or fromdate is None or todate is None:
+            raise ValueError("a delta run takes exactly one result and both dates")
+        return delta_query(
+            spark, results[0], fromdate, todate, interval, filt, groups, nodes, fout, header, now,
+            history, basedir, fname, mode,
+        )
     df = load_history(spark, basedir, fname, fromdate, todate, history, mode)
     names = [*keys, *([filt[0]] if filt else [])]
     df = _labelled(df, names, groups, nodes)
