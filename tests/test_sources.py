@@ -10,7 +10,7 @@ import pytest
 
 from stockflow.plans import maintenance
 from stockflow.schema import SNAPSHOT_COLUMNS
-from stockflow.sources import dump_range, sinks, snapshot_csv
+from stockflow.sources import dump_range, lookups, sinks, snapshot_csv
 
 # A well-formed export line (values invented for the test).
 GOOD = (
@@ -164,3 +164,17 @@ def test_daily_table_refresh_equals_one_build(spark, scratch_dir, odd):
     incremental = Counter(maintenance.read_daily_occupancy(spark, path).collect())
     whole = maintenance.daily_occupancy(hist, g, n).select(*maintenance.DAILY_KEYS, "sum_br_node_bytes")
     assert incremental == Counter(whole.collect())
+
+
+def test_lookup_csvs(spark, scratch_dir):
+    # Made-up lookup files in the headerless export format.
+    groups_csv = os.path.join(scratch_dir, "groups.csv")
+    nodes_csv = os.path.join(scratch_dir, "nodes.csv")
+    with open(groups_csv, "w") as fh:
+        fh.write("1,ops\n7,soft qcd\n")
+    with open(nodes_csv, "w") as fh:
+        fh.write("2,T1_XX_Harbour_MSS,MSS,Castor\n5,T2_YY_Field,Disk,dCache\n")
+    groups = lookups.user_groups(lookups.read_lookup_csv(spark, groups_csv, "group"))
+    nodes = lookups.storage_nodes(lookups.read_lookup_csv(spark, nodes_csv, "node"))
+    assert {r.user_group_name for r in groups.collect()} == {"ops", "soft qcd"}
+    assert {(r.node_id, r.node_kind) for r in nodes.collect()} == {(2, "MSS"), (5, "Disk")}
