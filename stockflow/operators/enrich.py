@@ -113,3 +113,14 @@ def derived_needed(names: Sequence[str]) -> list[str]:
     """The derived columns among ``names``, in enrichment order."""
     wanted = set(names)
     return [c for c in [*DERIVED_COLUMNS, "processing_era"] if c in wanted]
+
+
+# The snapshot columns each derived label is a function of.
+LABEL_SOURCES: dict[str, list[str]] = {
+    "br_user_group": ["br_user_group_id"],
+    "node_kind": ["node_id"],
+    "now": ["now_sec"],
+    "acquisition_era": ["dataset_name"],
+    "processing_era": ["dataset_name"],
+    "data_tier": ["dataset_name"],
+}

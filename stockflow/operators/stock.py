@@ -12,11 +12,12 @@ occupancy; restrict the input to one day for a true stock figure.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockflow.operators.enrich import LABEL_SOURCES, derived_needed, enrich
 from stockflow.runtime import checkpoint_root
 from stockflow.schema import FUNCTIONS, MEASURES, MISSING_LABEL, normalise_name
 
@@ -137,6 +138,81 @@ def aggregate(
     return out
 
 
+# Functions that combine from per-part results: (part aggregates, how parts combine).
+_DECOMPOSABLE = {"sum", "count", "min", "max", "mean"}
+
+
+def aggregate_labelled(
+    df: DataFrame,
+    keys: Sequence[str],
+    measures: Sequence[str],
+    functions: Sequence[str] = ("sum",),
+    groups: DataFrame | None = None,
+    nodes: DataFrame | None = None,
+    on_unknown: str = "fail",
+    where: Callable[[DataFrame], DataFrame] | None = None,
+    where_labels: Sequence[str] = (),
+    order: Sequence[str] | None = None,
+    ascending: Sequence[bool] | bool | None = None,
+    limit: int | None = None,
+) -> DataFrame:
+    """Aggregate snapshot rows by keys that include derived labels.
+
+    Every label is a function of a few snapshot columns (the dataset name, the
+    node and group ids, the instant).  The rows are therefore first aggregated
+    by those source columns -- a map-side-combined hash aggregate -- and only
+    the resulting combinations are labelled (names parsed, lookups probed) and
+    aggregated again by the requested keys.  Sums, counts, minima, maxima and
+    means combine exactly from the parts; ``first`` and ``last`` are computed
+    on labelled rows directly.
+
+    ``where`` filters the labelled rows (it may read the keys and the labels
+    named in ``where_labels``) before the final aggregate.
+    """
+    ks = [normalise_name(k) for k in keys]
+    pairs = pair_functions(measures, functions)
+    wanted = list(dict.fromkeys([*ks, *(normalise_name(w) for w in where_labels)]))
+    derived = derived_needed(wanted)
+    if any(f not in _DECOMPOSABLE for f, _ in pairs):
+        labelled = enrich(df, groups, nodes, derived, on_unknown)
+        labelled = where(labelled) if where else labelled
+        return aggregate(labelled, keys, measures, functions, order, ascending, limit)
+    sources = list(dict.fromkeys(s for k in wanted for s in LABEL_SOURCES.get(k, [k])))
+    parts: dict[str, Column] = {}
+    for f, m in pairs:
+        x = F.col(m).cast("bigint")
+        if f in ("sum", "mean"):
+            parts[f"_sum_{m}"] = F.sum(x)
+        if f in ("count", "mean"):
+            parts[f"_count_{m}"] = F.count(x)
+        if f == "min":
+            parts[f"_min_{m}"] = F.min(x)
+        if f == "max":
+            parts[f"_max_{m}"] = F.max(x)
+    per_source = df.groupBy(*sources).agg(*[c.alias(n) for n, c in parts.items()])
+    labelled = enrich(per_source, groups, nodes, derived, on_unknown)
+    labelled = where(labelled) if where else labelled
+    final = []
+    for f, m in pairs:
+        if f == "sum":
+            agg = F.sum(f"_sum_{m}")
+        elif f == "count":
+            agg = F.sum(f"_count_{m}").cast("bigint")
+        elif f == "min":
+            agg = F.min(f"_min_{m}")
+        elif f == "max":
+            agg = F.max(f"_max_{m}")
+        else:
+            agg = F.try_divide(F.sum(f"_sum_{m}").cast("double"), F.sum(f"_count_{m}"))
+        final.append(agg.alias(f"{f}_{m}"))
+    out = labelled.groupBy(*ks).agg(*final)
+    if order:
+        out = out.orderBy(*sort_columns(out, order, ascending))
+    if limit is not None:
+        out = out.limit(int(limit))
+    return out
+
+
 def with_position(df: DataFrame, sort_cols: Sequence[Column], position_col: str = "position") -> DataFrame:
     """Sort ``df`` and number its rows 1, 2, ... in that order, without one task.
 

@@ -10,8 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.operators.enrich import enrich
-from stockflow.operators.stock import aggregate
+from stockflow.operators.stock import aggregate, aggregate_labelled
 from stockflow.plans import inputs
 
 DEFAULT_KEYS = ["dataset_name", "node_name"]
@@ -76,8 +75,9 @@ def xfer_bytes_all_functions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def agg_per_measure(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each measure with its own function: min of node files, sum of subscribed files, per tier and era."""
-    df = enrich(inputs.snapshots(spark, base_dir), columns=["acquisition_era", "data_tier"])
-    return aggregate(df, ["data_tier", "acquisition_era"], ["br_node_files", "br_dest_files"], ["min", "sum"])
+    return aggregate_labelled(
+        inputs.snapshots(spark, base_dir), ["data_tier", "acquisition_era"], ["br_node_files", "br_dest_files"], ["min", "sum"]
+    )
 
 
 _X = "CAST(br_xfer_bytes AS BIGINT)"

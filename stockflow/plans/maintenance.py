@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockflow.functions.calendar import snapshot_day
-from stockflow.operators.enrich import enrich
+from stockflow.operators.stock import aggregate_labelled
 from stockflow.runtime import checkpoint_root
 from stockflow.schema import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
 from stockflow.sources.snapshot_csv import classify_lines
@@ -98,10 +98,9 @@ DAILY_SCHEMA = T.StructType(
 
 def daily_occupancy(history: DataFrame, groups: DataFrame, nodes: DataFrame) -> DataFrame:
     """Bytes per (day, node kind, user group, tier, era) over the given history rows."""
-    df = enrich(history, groups, nodes, columns=["br_user_group", "node_kind", "now", "acquisition_era", "data_tier"])
-    return df.groupBy(F.col("now").alias("day"), "node_kind", "br_user_group", "data_tier", "acquisition_era").agg(
-        F.sum(F.col("br_node_bytes").cast("bigint")).alias("sum_br_node_bytes")
-    )
+    keys = ["now", "node_kind", "br_user_group", "data_tier", "acquisition_era"]
+    out = aggregate_labelled(history, keys, ["br_node_bytes"], ["sum"], groups, nodes)
+    return out.withColumnRenamed("now", "day")
 
 
 def refresh_daily_occupancy(

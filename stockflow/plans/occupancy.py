@@ -13,27 +13,36 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.calendar import snapshot_day
 from stockflow.operators.enrich import enrich
-from stockflow.operators.stock import aggregate, drop_null_keys, sort_columns, top_rows, with_position
+from stockflow.operators.stock import (
+    aggregate,
+    aggregate_labelled,
+    drop_null_keys,
+    sort_columns,
+    top_rows,
+    with_position,
+)
 from stockflow.plans import inputs
 from stockflow.plans.oracle_fragments import DAY_SQL, ENRICHED_CTE
 
 HEADLINE_KEYS = ["node_kind", "br_user_group", "data_tier", "acquisition_era"]
-HEADLINE_LABELS = ["br_user_group", "node_kind", "acquisition_era", "data_tier"]
 
 
-def _headline_input(spark: SparkSession, base_dir: str, with_day: bool = False) -> DataFrame:
-    cols = HEADLINE_LABELS + (["now"] if with_day else [])
-    return enrich(
-        inputs.snapshots(spark, base_dir),
+def _headline(spark: SparkSession, base_dir: str, rows: DataFrame | None = None, day: bool = False, where=None) -> DataFrame:
+    keys = (["now"] if day else []) + HEADLINE_KEYS
+    return aggregate_labelled(
+        inputs.snapshots(spark, base_dir) if rows is None else rows,
+        keys,
+        ["br_node_bytes"],
+        ["sum"],
         inputs.user_groups(spark, base_dir),
         inputs.storage_nodes(spark, base_dir),
-        columns=cols,
+        where=where,
     )
 
 
 def occupancy_by_group_tier_era_kind(spark: SparkSession, base_dir: str) -> DataFrame:
     """Headline: total br_node_bytes per (node kind, user group, tier, era) over all dumps."""
-    return aggregate(_headline_input(spark, base_dir), HEADLINE_KEYS, ["br_node_bytes"], ["sum"])
+    return _headline(spark, base_dir)
 
 
 OCCUPANCY_BY_GROUP_TIER_ERA_KIND_SQL = f"""
@@ -46,8 +55,7 @@ FROM enriched GROUP BY ALL
 
 def occupancy_over_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """The headline per day: the time evolution of stored bytes."""
-    df = _headline_input(spark, base_dir, with_day=True)
-    return aggregate(df, ["now", *HEADLINE_KEYS], ["br_node_bytes"], ["sum"])
+    return _headline(spark, base_dir, day=True)
 
 
 OCCUPANCY_OVER_TIME_SQL = f"""
@@ -60,11 +68,7 @@ FROM enriched GROUP BY ALL
 
 def latest_day_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Today's report: the headline over the rows of the most recent day only."""
-    rows = inputs.latest_day_rows(inputs.snapshots(spark, base_dir))
-    df = enrich(
-        rows, inputs.user_groups(spark, base_dir), inputs.storage_nodes(spark, base_dir), columns=HEADLINE_LABELS
-    )
-    return aggregate(df, HEADLINE_KEYS, ["br_node_bytes"], ["sum"])
+    return _headline(spark, base_dir, rows=inputs.latest_day_rows(inputs.snapshots(spark, base_dir)))
 
 
 LATEST_DAY_OCCUPANCY_SQL = f"""
@@ -77,8 +81,7 @@ FROM enriched WHERE "now" = (SELECT max("now") FROM enriched) GROUP BY ALL
 
 def drop_null_keys_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
     """The headline with groups that have a missing key (NULL or 'null') hidden."""
-    df = drop_null_keys(_headline_input(spark, base_dir), HEADLINE_KEYS)
-    return aggregate(df, HEADLINE_KEYS, ["br_node_bytes"], ["sum"])
+    return _headline(spark, base_dir, where=lambda labelled: drop_null_keys(labelled, HEADLINE_KEYS))
 
 
 DROP_NULL_KEYS_SQL = f"""
@@ -129,11 +132,18 @@ LIMIT_RESULTS_SQL = f"SELECT * FROM ({_HEADLINE_RANKED_SQL}) WHERE position <= 5
 def multi_level_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily bytes at four levels -- node kind, user group, data tier, total -- in one pass.
 
-    One grouping-sets aggregate: each row is expanded once per level before the
-    partial aggregate, so the input is scanned once for all levels.
+    One scan: rows are combined per label source first, then one grouping-sets
+    aggregate expands each combination once per level.
     """
+    # Rows are first combined per (instant, group id, node id, dataset name); the
+    # labels and the four levels are computed over those combinations.
+    per_source = (
+        inputs.snapshots(spark, base_dir)
+        .groupBy("now_sec", "br_user_group_id", "node_id", "dataset_name")
+        .agg(F.sum(F.col("br_node_bytes").cast("bigint")).alias("_bytes"))
+    )
     df = enrich(
-        inputs.snapshots(spark, base_dir),
+        per_source,
         inputs.user_groups(spark, base_dir),
         inputs.storage_nodes(spark, base_dir),
         columns=["br_user_group", "node_kind", "now", "data_tier"],
@@ -146,7 +156,7 @@ def multi_level_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
         "br_user_group",
         "data_tier",
     ).agg(
-        F.sum(F.col("br_node_bytes").cast("bigint")).alias("sum_br_node_bytes"),
+        F.sum("_bytes").alias("sum_br_node_bytes"),
         F.grouping_id().alias("_gid"),
     )
     level = (
@@ -176,8 +186,12 @@ FROM e GROUP BY day
 
 def custodial_occupancy_by_kind(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily bytes split by custodial flag and node kind (only the node lookup is joined)."""
-    df = enrich(inputs.snapshots(spark, base_dir), nodes=inputs.storage_nodes(spark, base_dir), columns=["node_kind", "now"])
-    return aggregate(df, ["now", "br_is_custiodial", "node_kind"], ["br_node_bytes"], ["sum"])
+    return aggregate_labelled(
+        inputs.snapshots(spark, base_dir),
+        ["now", "br_is_custiodial", "node_kind"],
+        ["br_node_bytes"],
+        nodes=inputs.storage_nodes(spark, base_dir),
+    )
 
 
 CUSTODIAL_OCCUPANCY_BY_KIND_SQL = f"""

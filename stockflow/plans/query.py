@@ -15,8 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.operators import delta
-from stockflow.operators.enrich import derived_needed, enrich
-from stockflow.operators.stock import aggregate, filter_equals
+from stockflow.operators.enrich import LABEL_SOURCES, derived_needed, enrich
+from stockflow.operators.stock import aggregate_labelled, filter_equals
 from stockflow.schema import normalise_name
 from stockflow.sources import dump_range, sinks, snapshot_csv
 
@@ -84,11 +84,16 @@ def stock_query(
             history, basedir, fname, mode,
         )
     df = load_history(spark, basedir, fname, fromdate, todate, history, mode)
-    names = [*keys, *([filt[0]] if filt else [])]
-    df = _labelled(df, names, groups, nodes)
-    if filt:
+    where, where_labels = None, []
+    if filt and normalise_name(filt[0]) in LABEL_SOURCES:
+        field, value = filt
+        where, where_labels = (lambda labelled: filter_equals(labelled, field, value)), [field]
+    elif filt:
         df = filter_equals(df, filt[0], filt[1])
-    out = aggregate(df, keys, results, aggregations, order=order, ascending=asc, limit=limit)
+    out = aggregate_labelled(
+        df, keys, results, aggregations, groups, nodes, where=where, where_labels=where_labels,
+        order=order, ascending=asc, limit=limit,
+    )
     if fout:
         path = sinks.write_run(out, fout, now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), header)
         return sinks.read_csv_result(spark, path, out.schema, header)

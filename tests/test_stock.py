@@ -146,3 +146,19 @@ def test_duplicate_lookup_ids_are_rejected(spark):
     g, _ = _lookups(spark, [(10, "a"), (10, "b")], [(1, "N1", "Disk", "t")])
     with pytest.raises(DuplicateIdError):
         user_groups(g)
+
+
+@pytest.mark.parametrize("functions", [["sum"], ["count"], ["min"], ["max"], ["mean"], ["first"]])
+def test_labelled_aggregate_equals_per_row_labels(spark, odd, functions):
+    import os
+
+    from stockflow.operators.stock import aggregate_labelled
+
+    hist = spark.read.parquet(os.path.join(odd, "replica_snapshots.parquet"))
+    g = user_groups(spark.read.parquet(os.path.join(odd, "user_groups.parquet")))
+    n = storage_nodes(spark.read.parquet(os.path.join(odd, "storage_nodes.parquet")))
+    keys = ["now", "node_kind", "br_user_group", "data_tier", "br_is_custodial"]
+    measures = ["br_xfer_bytes", "br_node_files"]
+    two_stage = aggregate_labelled(hist, keys, measures, functions, g, n)
+    per_row = aggregate(enrich(hist, g, n, columns=["now", "node_kind", "br_user_group", "data_tier"]), keys, measures, functions)
+    assert sorted(map(tuple, two_stage.collect()), key=str) == sorted(map(tuple, per_row.collect()), key=str)
