@@ -15,6 +15,7 @@ from stockflow.functions.calendar import snapshot_day
 from stockflow.functions.dataset_names import data_tier as data_tier_of
 from stockflow.operators import delta
 from stockflow.operators.delta import Calendar
+from stockflow.operators.enrich import label_node_kind
 from stockflow.operators.stock import top_rows
 from stockflow.plans import inputs
 
@@ -142,6 +143,23 @@ def vanished_replicas(spark: SparkSession, base_dir: str) -> DataFrame:
     return delta.vanished_replicas(df, _calendar(df, 1))
 
 
+def custodial_losses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Custodial replicas on tape nodes that are gone the next day, with the bytes they held.
+
+    A replica counts on a day when it has a custodial row on a node of kind MSS
+    that day and no row at all on the following day (the last day of the
+    history is never followed); the bytes are those of its latest such row.  These are the disappearances that most
+    likely mean lost data rather than a planned clean-up of a disk copy.
+    """
+    df = inputs.snapshots(spark, base_dir)
+    cal = _calendar(df, 1)
+    gone = delta.vanished_replicas(df, cal)
+    tape = label_node_kind(df.filter(F.col("br_is_custodial") == "y"), inputs.storage_nodes(spark, base_dir))
+    held = delta.latest_in_interval(tape.filter(F.col("node_kind") == "MSS"), "br_node_bytes", cal)
+    lost = held.join(gone, [*delta.REPLICA, "g"], "left_semi")
+    return lost.select(*delta.REPLICA, F.col("now").alias("last_day"), F.col("m").alias("br_node_bytes"))
+
+
 def project_measure(spark: SparkSession, base_dir: str) -> DataFrame:
     """Snapshot rows narrowed to replica key, day and stored bytes."""
     return delta.project_measure(inputs.snapshots(spark, base_dir), "br_node_bytes")
@@ -292,6 +310,26 @@ WHERE g < (SELECT max(g) FROM p)
   AND NOT EXISTS (SELECT 1 FROM p b WHERE b.block_name = a.block_name AND b.node_name = a.node_name AND b.g = a.g + 1)
 """
 
+CUSTODIAL_LOSSES_SQL = """
+WITH d AS (SELECT *, DATE '1970-01-01' + CAST(floor(now_sec / 86400) AS INTEGER) AS day FROM replica_snapshots),
+span AS (SELECT max(day) AS t FROM d),
+present AS (SELECT DISTINCT block_name, node_name, day FROM d),
+tape AS (
+  SELECT d.* FROM d JOIN storage_nodes n ON d.node_id = n.node_id
+  WHERE d.br_is_custodial = 'y' AND n.node_kind = 'MSS'),
+latest AS (
+  SELECT block_name, node_name, day, m FROM (
+    SELECT block_name, node_name, day, CAST(br_node_bytes AS BIGINT) AS m,
+           row_number() OVER (PARTITION BY block_name, node_name, day
+                              ORDER BY now_sec DESC, CAST(br_node_bytes AS BIGINT) DESC NULLS LAST) AS rn
+    FROM tape) WHERE rn = 1)
+SELECT l.block_name, l.node_name, l.day AS last_day, l.m AS br_node_bytes
+FROM latest l, span
+WHERE l.day < span.t
+  AND NOT EXISTS (SELECT 1 FROM present p
+                  WHERE p.block_name = l.block_name AND p.node_name = l.node_name AND p.day = l.day + 1)
+"""
+
 PROJECT_MEASURE_SQL = """
 SELECT block_name, node_name, DATE '1970-01-01' + CAST(floor(now_sec / 86400) AS INTEGER) AS "now",
        CAST(br_node_bytes AS BIGINT) AS br_node_bytes
