@@ -5,6 +5,10 @@ computed arithmetically so that the session time zone never matters.
 Intervals are consecutive N-day buckets anchored at a start date: interval
 ``g`` (1-based) runs from ``start + (g-1)*N`` to ``start + g*N - 1``, and the
 last interval is cut at the end date.
+
+Each formula is written once as SQL text (the ``*_sql`` builders, which take
+SQL expressions for their inputs) and wrapped as a Column; building a plan
+from SQL text needs far fewer round trips to the JVM than composing Columns.
 """
 
 from __future__ import annotations
@@ -20,13 +24,29 @@ SECONDS_PER_DAY = 86400
 DATE_IN_NAME_PATTERN = r"(\d{4}-\d{2}-\d{2})"
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def _date(day: dt.date) -> str:
+    return f"DATE'{day.isoformat()}'"
+
+
+def snapshot_day_sql(now_sec: str = "now_sec") -> str:
+    return f"date_from_unix_date(CAST(floor({now_sec} / {SECONDS_PER_DAY}) AS INT))"
+
+
+def interval_number_sql(day: str, start: dt.date, n_days: int) -> str:
+    return f"CAST(floor(datediff({day}, {_date(start)}) / {int(n_days)}) + 1 AS INT)"
+
+
+def interval_start_sql(g: str, start: dt.date, n_days: int) -> str:
+    return f"date_add({_date(start)}, CAST(({g} - 1) * {int(n_days)} AS INT))"
+
+
+def interval_end_sql(g: str, start: dt.date, end: dt.date, n_days: int) -> str:
+    return f"least(date_add({_date(start)}, CAST({g} * {int(n_days)} - 1 AS INT)), {_date(end)})"
 
 
-def snapshot_day(now_sec: Column | str = "now_sec") -> Column:
+def snapshot_day(now_sec: str = "now_sec") -> Column:
     """UTC calendar date of epoch seconds, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(_col(now_sec) / SECONDS_PER_DAY).cast("int"))
+    return F.expr(snapshot_day_sql(now_sec))
 
 
 def epoch_day(day: dt.date) -> int:
@@ -43,22 +63,22 @@ def day_bounds_sec(start: dt.date, end: dt.date) -> tuple[float, float]:
     return float(epoch_day(start) * SECONDS_PER_DAY), float((epoch_day(end) + 1) * SECONDS_PER_DAY)
 
 
-def interval_number(day: Column | str, start: dt.date, n_days: int) -> Column:
-    """1-based number of the ``n_days``-day interval holding ``day``."""
-    return (F.floor(F.datediff(_col(day), F.lit(start)) / F.lit(n_days)) + 1).cast("int")
+def interval_number(day: str, start: dt.date, n_days: int) -> Column:
+    """1-based number of the ``n_days``-day interval holding ``day`` (a SQL expression)."""
+    return F.expr(interval_number_sql(day, start, n_days))
 
 
-def interval_start(g: Column | str, start: dt.date, n_days: int) -> Column:
-    """First day of interval ``g``."""
-    return F.date_add(F.lit(start), ((_col(g) - 1) * n_days).cast("int"))
+def interval_start(g: str, start: dt.date, n_days: int) -> Column:
+    """First day of interval ``g`` (a SQL expression)."""
+    return F.expr(interval_start_sql(g, start, n_days))
 
 
-def interval_end(g: Column | str, start: dt.date, end: dt.date, n_days: int) -> Column:
-    """Last day of interval ``g``; the final interval is cut at ``end``."""
-    return F.least(F.date_add(F.lit(start), (_col(g) * n_days - 1).cast("int")), F.lit(end))
+def interval_end(g: str, start: dt.date, end: dt.date, n_days: int) -> Column:
+    """Last day of interval ``g`` (a SQL expression); the final interval is cut at ``end``."""
+    return F.expr(interval_end_sql(g, start, end, n_days))
 
 
-def dir_date(name: Column | str) -> Column:
-    """The first YYYY-MM-DD date written in a name, or NULL if none is valid."""
-    text = F.regexp_extract(_col(name), DATE_IN_NAME_PATTERN, 1)
-    return F.when(text != "", F.try_to_date(text, "yyyy-MM-dd"))
+def dir_date(name: str) -> Column:
+    """The first YYYY-MM-DD date written in a name column, or NULL if none is valid."""
+    text = f"regexp_extract({name}, '{DATE_IN_NAME_PATTERN}', 1)"
+    return F.expr(f"CASE WHEN {text} <> '' THEN try_to_date({text}, 'yyyy-MM-dd') END")

@@ -34,21 +34,27 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.calendar import (
     day_bounds_sec,
     interval_end,
+    interval_end_sql,
     interval_number,
+    interval_number_sql,
     interval_start,
     snapshot_day,
+    snapshot_day_sql,
 )
 from stockflow.functions.signs import gain, loss
 from stockflow.schema import MEASURES, normalise_name
 
 REPLICA = ["block_name", "node_name"]
 
+# The window over one replica's intervals, in SQL.
+_BY_REPLICA = "OVER (PARTITION BY block_name, node_name ORDER BY g)"
+
 
 @dataclass(frozen=True)
 class Calendar:
@@ -69,15 +75,21 @@ class Calendar:
         """G, the number of the last interval."""
         return (self.end - self.start).days // self.n_days + 1
 
-    def number(self, day: Column | str) -> Column:
+    def number(self, day: str) -> Column:
         return interval_number(day, self.start, self.n_days)
 
-    def first_day(self, g: Column | str) -> Column:
+    def first_day(self, g: str) -> Column:
         return interval_start(g, self.start, self.n_days)
 
-    def last_day(self, g: Column | str) -> Column:
+    def last_day(self, g: str) -> Column:
         return interval_end(g, self.start, self.end, self.n_days)
 
+    def number_sql(self, day: str) -> str:
+        return interval_number_sql(day, self.start, self.n_days)
+
+    def last_day_sql(self, g: str) -> str:
+        return interval_end_sql(g, self.start, self.end, self.n_days)
+
 
 def _measure(measure: str) -> str:
     m = normalise_name(measure)
@@ -100,8 +112,8 @@ def observations(df: DataFrame, measure: str, cal: Calendar, combine_copies: boo
     """
     m = _measure(measure)
     lo, hi = day_bounds_sec(cal.start, cal.end)
-    rows = df.filter((F.col("now_sec") >= lo) & (F.col("now_sec") < hi))
-    narrow = rows.select(*REPLICA, "now_sec", F.col(m).cast("bigint").alias("m"))
+    rows = df.where(f"now_sec >= {lo!r} AND now_sec < {hi!r}")
+    narrow = rows.selectExpr("block_name", "node_name", "now_sec", f"CAST(`{m}` AS BIGINT) AS m")
     return narrow if combine_copies else narrow.repartition(*REPLICA)
 
 
@@ -111,11 +123,11 @@ def latest_in_interval(df: DataFrame, measure: str, cal: Calendar, combine_copie
     Latest means highest ``now_sec``, then highest measure (NULL lowest), so
     two dumps on one day resolve to the later one and copies change nothing.
     """
-    obs = observations(df, measure, cal, combine_copies).withColumn("g", cal.number(snapshot_day("now_sec")))
-    latest = obs.groupBy(*REPLICA, "g").agg(F.max(F.struct("now_sec", "m")).alias("_latest"))
-    return latest.select(
-        *REPLICA, "g", snapshot_day("_latest.now_sec").alias("now"), F.col("_latest.m").alias("m")
+    obs = observations(df, measure, cal, combine_copies).selectExpr(
+        "*", f"{cal.number_sql(snapshot_day_sql('now_sec'))} AS g"
     )
+    latest = obs.groupBy(*REPLICA, "g").agg(F.expr("max(struct(now_sec, m))").alias("_latest"))
+    return latest.selectExpr(*REPLICA, "g", f"{snapshot_day_sql('_latest.now_sec')} AS now", "_latest.m AS m")
 
 
 def closing_values(df: DataFrame, measure: str, cal: Calendar, combine_copies: bool = True) -> DataFrame:
@@ -125,8 +137,7 @@ def closing_values(df: DataFrame, measure: str, cal: Calendar, combine_copies: b
     day, else 0; a NULL measure on the last day stays NULL.
     """
     latest = latest_in_interval(df, measure, cal, combine_copies)
-    v = F.when(F.col("now") == cal.last_day("g"), F.col("m")).otherwise(F.lit(0).cast("bigint"))
-    return latest.select(*REPLICA, "g", v.alias("v"))
+    return latest.selectExpr(*REPLICA, "g", f"CASE WHEN now = {cal.last_day_sql('g')} THEN m ELSE CAST(0 AS BIGINT) END AS v")
 
 
 def replica_changes(closing: DataFrame, cal: Calendar) -> DataFrame:
@@ -138,18 +149,16 @@ def replica_changes(closing: DataFrame, cal: Calendar) -> DataFrame:
     ``lead`` finds the gaps that need a tombstone.  The tombstone row is
     emitted by the same pass, so no union or second window is needed.
     """
-    w = Window.partitionBy(*REPLICA).orderBy("g")
-    g, v = F.col("g"), F.col("v")
-    prev = F.when(F.lag("g").over(w) == g - 1, F.lag("v").over(w)).otherwise(F.lit(0).cast("bigint"))
-    nxt = F.lead("g").over(w)
-    gap = (g < F.lit(cal.last)) & (nxt.isNull() | (nxt != g + 1))
-    framed = closing.select(*REPLICA, "g", "v", (v - prev).alias("d"), gap.alias("_gap"))
-    seen = F.struct(g.alias("g"), v.alias("v"), F.col("d").alias("d"), F.lit(False).alias("tombstone"))
-    gone = F.struct(
-        (g + 1).alias("g"), F.lit(0).cast("bigint").alias("v"), (-v).alias("d"), F.lit(True).alias("tombstone")
+    framed = closing.selectExpr(
+        *REPLICA,
+        "g",
+        "v",
+        f"v - CASE WHEN lag(g) {_BY_REPLICA} = g - 1 THEN lag(v) {_BY_REPLICA} ELSE CAST(0 AS BIGINT) END AS d",
+        f"g < {cal.last} AND coalesce(lead(g) {_BY_REPLICA} <> g + 1, true) AS _gap",
     )
-    rows = F.when(F.col("_gap"), F.array(seen, gone)).otherwise(F.array(seen))
-    return framed.select(*REPLICA, F.inline(rows))
+    seen = "named_struct('g', g, 'v', v, 'd', d, 'tombstone', false)"
+    gone = "named_struct('g', g + 1, 'v', CAST(0 AS BIGINT), 'd', -v, 'tombstone', true)"
+    return framed.selectExpr(*REPLICA, f"inline(CASE WHEN _gap THEN array({seen}, {gone}) ELSE array({seen}) END)")
 
 
 def replica_deltas(df: DataFrame, measure: str, cal: Calendar, combine_copies: bool = True) -> DataFrame:
@@ -183,7 +192,7 @@ def label_flow(changes: DataFrame, cal: Calendar, label: Column, name: str) -> D
     """
     split = changes.select(label.alias(name), "g", gain("d").alias("p"), loss("d").alias("n"))
     totals = split.groupBy(name, "g").agg(F.sum("p").alias("delta_plus"), F.sum("n").alias("delta_minus"))
-    return totals.select(name, cal.last_day("g").alias("date"), "delta_plus", "delta_minus")
+    return totals.selectExpr(f"`{name}`", f"{cal.last_day_sql('g')} AS date", "delta_plus", "delta_minus")
 
 
 def node_flow(changes: DataFrame, cal: Calendar) -> DataFrame:
@@ -213,6 +222,6 @@ def vanished_replicas(df: DataFrame, cal: Calendar) -> DataFrame:
     """
     lo, hi = day_bounds_sec(cal.start, cal.end)
     rows = df.filter((F.col("now_sec") >= lo) & (F.col("now_sec") < hi))
-    present = rows.select(*REPLICA, cal.number(snapshot_day("now_sec")).alias("g")).distinct()
+    present = rows.selectExpr(*REPLICA, f"{cal.number_sql(snapshot_day_sql('now_sec'))} AS g").distinct()
     following = present.select(*REPLICA, (F.col("g") - 1).alias("g"))
     return present.filter(F.col("g") < cal.last).join(following, [*REPLICA, "g"], "left_anti")
