@@ -80,5 +80,6 @@ def interval_end(g: str, start: dt.date, end: dt.date, n_days: int) -> Column:
 
 def dir_date(name: str) -> Column:
     """The first YYYY-MM-DD date written in a name column, or NULL if none is valid."""
-    text = f"regexp_extract({name}, '{DATE_IN_NAME_PATTERN}', 1)"
+    pattern = DATE_IN_NAME_PATTERN.replace("\\", "\\\\")  # backslashes escaped for a SQL string literal
+    text = f"regexp_extract({name}, '{pattern}', 1)"
     return F.expr(f"CASE WHEN {text} <> '' THEN try_to_date({text}, 'yyyy-MM-dd') END")
