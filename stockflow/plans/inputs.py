@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.functions.calendar import day_bounds_sec
-from stockflow.sources import lookups, tables
+from stockflow.sources import lookups as lookup_tables
+from stockflow.sources import tables
 
 
 def snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -16,11 +17,16 @@ def snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def user_groups(spark: SparkSession, base_dir: str) -> DataFrame:
-    return lookups.user_groups(tables.read_user_groups(spark, base_dir))
+    return lookup_tables.user_groups(tables.read_user_groups(spark, base_dir))
 
 
 def storage_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return lookups.storage_nodes(tables.read_storage_nodes(spark, base_dir))
+    return lookup_tables.storage_nodes(tables.read_storage_nodes(spark, base_dir))
+
+
+def lookups(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The user-group and node lookups, both checked in one pass."""
+    return lookup_tables.user_groups_and_nodes(tables.read_user_groups(spark, base_dir), tables.read_storage_nodes(spark, base_dir))
 
 
 def day_span(df: DataFrame) -> tuple[dt.date, dt.date] | None:

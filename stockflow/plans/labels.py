@@ -112,7 +112,8 @@ SELECT now_sec, block_name, node_name, node_id, node_kind FROM enriched
 
 def _enriched(spark: SparkSession, base_dir: str) -> DataFrame:
     df = inputs.snapshots(spark, base_dir).select(*SNAPSHOT_COLUMNS)
-    return enrich(df, inputs.user_groups(spark, base_dir), inputs.storage_nodes(spark, base_dir))
+    groups, nodes = inputs.lookups(spark, base_dir)
+    return enrich(df, groups, nodes)
 
 
 def enrich_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:

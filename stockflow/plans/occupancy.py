@@ -29,13 +29,14 @@ HEADLINE_KEYS = ["node_kind", "br_user_group", "data_tier", "acquisition_era"]
 
 def _headline(spark: SparkSession, base_dir: str, rows: DataFrame | None = None, day: bool = False, where=None) -> DataFrame:
     keys = (["now"] if day else []) + HEADLINE_KEYS
+    groups, nodes = inputs.lookups(spark, base_dir)
     return aggregate_labelled(
         inputs.snapshots(spark, base_dir) if rows is None else rows,
         keys,
         ["br_node_bytes"],
         ["sum"],
-        inputs.user_groups(spark, base_dir),
-        inputs.storage_nodes(spark, base_dir),
+        groups,
+        nodes,
         where=where,
     )
 
@@ -142,12 +143,9 @@ def multi_level_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
         .groupBy("now_sec", "br_user_group_id", "node_id", "dataset_name")
         .agg(F.sum(F.col("br_node_bytes").cast("bigint")).alias("_bytes"))
     )
-    df = enrich(
-        per_source,
-        inputs.user_groups(spark, base_dir),
-        inputs.storage_nodes(spark, base_dir),
-        columns=["br_user_group", "node_kind", "now", "data_tier"],
-    ).withColumnRenamed("now", "day")
+    groups, nodes = inputs.lookups(spark, base_dir)
+    df = enrich(per_source, groups, nodes, columns=["br_user_group", "node_kind", "now", "data_tier"])
+    df = df.withColumnRenamed("now", "day")
     # grouping_id bits are (day, node_kind, br_user_group, data_tier); a set bit is a rolled-up key.
     out = df.groupingSets(
         [["day", "node_kind"], ["day", "br_user_group"], ["day", "data_tier"], ["day"]],

@@ -32,8 +32,29 @@ def prepare_lookup(df: DataFrame, id_col: str, value_cols: list[str], what: str)
     At most ``BROADCAST_MAX_ROWS + 1`` ids are read; within that bound the ids
     are checked on the driver and the lookup is broadcast.
     """
-    narrow = df.select(id_col, *value_cols)
     ids = [r[0] for r in df.select(id_col).limit(BROADCAST_MAX_ROWS + 1).collect()]
+    return _checked(df, id_col, value_cols, what, ids)
+
+
+def prepare_lookups(specs: list[tuple[DataFrame, str, list[str], str]]) -> list[DataFrame]:
+    """Prepare several lookups with one bounded read of all their ids.
+
+    ``specs`` holds (lookup, id column, value columns, name) per lookup; each
+    lookup's ids are limited separately, so a large one cannot hide another's.
+    """
+    tagged = None
+    for i, (df, id_col, _, _) in enumerate(specs):
+        part = df.select(F.lit(i).alias("_lookup"), F.col(id_col).cast("string").alias("_id")).limit(
+            BROADCAST_MAX_ROWS + 1
+        )
+        tagged = part if tagged is None else tagged.unionByName(part)
+    ids: dict[int, list] = {i: [] for i in range(len(specs))}
+    for r in tagged.collect() if tagged is not None else []:
+        ids[r[0]].append(r[1])
+    return [_checked(df, id_col, value_cols, what, ids[i]) for i, (df, id_col, value_cols, what) in enumerate(specs)]
+
+
+def _checked(df: DataFrame, id_col: str, value_cols: list[str], what: str, ids: list) -> DataFrame:
     if len(ids) > BROADCAST_MAX_ROWS:
         return one_row_per_id(df, id_col, value_cols)
     seen: set = set()
@@ -41,7 +62,7 @@ def prepare_lookup(df: DataFrame, id_col: str, value_cols: list[str], what: str)
     if repeated or None in seen:
         shown = ", ".join(str(i) for i in repeated[:5]) or "NULL"
         raise DuplicateIdError(f"{what} lookup repeats id {shown}")
-    return F.broadcast(narrow)
+    return F.broadcast(df.select(id_col, *value_cols))
 
 
 def one_row_per_id(df: DataFrame, id_col: str, value_cols: list[str]) -> DataFrame:
@@ -58,14 +79,24 @@ def duplicate_guard(id_col: Column, copies: Column, what: str) -> Column:
     )
 
 
+GROUP_SPEC = ("user_group_id", ["user_group_name"], "user group")
+NODE_SPEC = ("node_id", ["node_name", "node_kind", "node_technology"], "node")
+
+
+def user_groups_and_nodes(groups: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both lookups ready to join, checked with one Spark job."""
+    g, n = prepare_lookups([(groups, *GROUP_SPEC), (nodes, *NODE_SPEC)])
+    return g, n
+
+
 def user_groups(df: DataFrame) -> DataFrame:
     """User-group lookup ready to join: (user_group_id, user_group_name[, _copies])."""
-    return prepare_lookup(df, "user_group_id", ["user_group_name"], "user group")
+    return prepare_lookup(df, *GROUP_SPEC)
 
 
 def storage_nodes(df: DataFrame) -> DataFrame:
     """Node lookup ready to join: (node_id, node_name, node_kind, node_technology[, _copies])."""
-    return prepare_lookup(df, "node_id", ["node_name", "node_kind", "node_technology"], "node")
+    return prepare_lookup(df, *NODE_SPEC)
 
 
 def read_lookup_csv(spark: SparkSession, path: str, kind: str) -> DataFrame:

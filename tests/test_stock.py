@@ -162,3 +162,28 @@ def test_labelled_aggregate_equals_per_row_labels(spark, odd, functions):
     two_stage = aggregate_labelled(hist, keys, measures, functions, g, n)
     per_row = aggregate(enrich(hist, g, n, columns=["now", "node_kind", "br_user_group", "data_tier"]), keys, measures, functions)
     assert sorted(map(tuple, two_stage.collect()), key=str) == sorted(map(tuple, per_row.collect()), key=str)
+
+
+def test_lookups_checked_together(spark):
+    from stockflow.sources.lookups import user_groups_and_nodes
+
+    g, n = _lookups(spark, [(10, "a"), (11, "b")], [(1, "N1", "Disk", "t"), (1, "N1b", "MSS", "t")])
+    with pytest.raises(DuplicateIdError, match="node lookup repeats id 1"):
+        user_groups_and_nodes(g, n)
+
+
+def test_large_lookups_are_joined_without_broadcast(spark, rows, monkeypatch):
+    from stockflow.sources import lookups as lookup_module
+
+    monkeypatch.setattr(lookup_module, "BROADCAST_MAX_ROWS", 1)
+    g, n = _lookups(spark, [(10, "soft qcd"), (11, "ops")], [(1, "N1", "Disk", "t"), (2, "N2", "MSS", "t")])
+    groups, nodes = lookup_module.user_groups_and_nodes(g, n)
+    assert "_copies" in groups.columns and "_copies" in nodes.columns
+    out = enrich(rows, groups, nodes, columns=["br_user_group", "node_kind"]).collect()
+    assert {(r.block_name, r.br_user_group, r.node_kind) for r in out} == {
+        ("b1", "soft qcd", "Disk"), ("b2", "null", "MSS"), ("b3", "ops", "MSS"), ("b4", "soft qcd", "null"),
+    }
+    dup_g, _ = _lookups(spark, [(10, "x"), (10, "y")], [(1, "N1", "Disk", "t")])
+    repeated = lookup_module.user_groups(dup_g)
+    with pytest.raises(Exception, match="user group lookup repeats id 10"):
+        label_user_group(rows.filter("br_user_group_id = 10"), repeated).collect()
