@@ -39,6 +39,7 @@ HISTORY = T.StructType(
         T.StructField("day", T.DateType(), True),
     ]
 )
+DAYS = T.StructType([T.StructField("day", T.DateType(), True), T.StructField("batch_id", T.LongType(), True)])
 RESULT = T.StructType(
     [
         T.StructField("node_name", T.StringType(), True),
@@ -59,7 +60,7 @@ def update_days(
     """Fold one batch of delivery rows into the state; returns the days recomputed."""
     if measure not in MEASURES:
         raise ValueError(f"unknown measure {measure!r}")
-    history_dir, results_dir = f"{state_dir}/history", f"{state_dir}/results"
+    history_dir, results_dir, days_dir = f"{state_dir}/history", f"{state_dir}/results", f"{state_dir}/days"
     narrow = batch.select(
         "block_name", "node_name", "now_sec", F.col(measure).cast("bigint").alias("m"), snapshot_day("now_sec").alias("day")
     )
@@ -69,8 +70,11 @@ def update_days(
         return []
     if len(touched) > MAX_DAYS_PER_BATCH:
         raise ValueError("a micro-batch touched more days than can be recomputed at once")
+    # The days each batch saw, kept apart: the span comes from this small table
+    # instead of a pass over the whole history.
+    write_batch(spark.createDataFrame([(d,) for d in sorted(touched)], "day date"), batch_id, days_dir)
+    first, last = read_batches(spark, days_dir, DAYS).agg(F.min("day"), F.max("day")).first()
     history = read_batches(spark, history_dir, HISTORY)
-    first, last = history.agg(F.min("day"), F.max("day")).first()
     one = dt.timedelta(days=1)
     affected = sorted(d for d in touched | {t + one for t in touched} if first <= d <= last)
     needed = sorted(set(affected) | {d - one for d in affected if d > first})
