@@ -1,13 +1,16 @@
 """Stock jobs: stored bytes by user group, tier, era and node kind, and variants.
 
 The headline question is how many bytes each user group holds, split by data
-tier, acquisition era and node kind.  Every job enriches only the labels it
-groups on, then runs one partial + final aggregate whose shuffle carries a
-handful of short label columns, whatever the input size.
+tier, acquisition era and node kind.  Every job labels only what it groups on:
+rows are first combined per label source (dataset name, node and group ids,
+instant), the combinations are labelled, and a final aggregate whose shuffle
+carries a handful of short label columns produces the result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +30,14 @@ from stockflow.plans.oracle_fragments import DAY_SQL, ENRICHED_CTE
 HEADLINE_KEYS = ["node_kind", "br_user_group", "data_tier", "acquisition_era"]
 
 
-def _headline(spark: SparkSession, base_dir: str, rows: DataFrame | None = None, day: bool = False, where=None) -> DataFrame:
+def _headline(
+    spark: SparkSession,
+    base_dir: str,
+    rows: DataFrame | None = None,
+    day: bool = False,
+    where: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Total br_node_bytes by the headline keys (and the day), over ``rows`` or the whole history."""
     keys = (["now"] if day else []) + HEADLINE_KEYS
     groups, nodes = inputs.lookups(spark, base_dir)
     return aggregate_labelled(
