@@ -294,3 +294,56 @@ SELECT day, CASE WHEN rep.node_id IS NULL THEN 'null' ELSE n.node_kind END AS no
        CAST(sum(bytes) AS BIGINT) AS stored_bytes, CAST(count(*) AS BIGINT) AS n_replicas
 FROM rep LEFT JOIN storage_nodes n ON rep.node_id = n.node_id GROUP BY ALL
 """
+
+
+def replica_copies_by_tier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replication overhead per data tier in the latest dump: copies per block, stored vs unique bytes.
+
+    Uses the rows of the history's latest dump instant.  Per tier: distinct
+    blocks, replicas (block and node), mean copies per block, bytes stored over
+    all replicas and unique bytes (each block's size once).  Rows are reduced
+    per replica, then per block, before the tier label is derived.
+    """
+    rows = inputs.latest_day_rows(inputs.snapshots(spark, base_dir))
+    latest = rows.agg(F.max("now_sec")).first()[0]
+    dump = rows.filter(F.col("now_sec") == F.lit(latest))
+    replicas = dump.groupBy("block_name", "node_name").agg(
+        F.max(F.col("br_node_bytes").cast("bigint")).alias("stored"),
+        F.max(F.col("block_bytes").cast("bigint")).alias("size"),
+        F.max("dataset_name").alias("dataset_name"),
+    )
+    blocks = replicas.groupBy("block_name").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.sum("stored").alias("stored"),
+        F.max("size").alias("size"),
+        F.max("dataset_name").alias("dataset_name"),
+    )
+    tiered = enrich(blocks, columns=["data_tier"])
+    return tiered.groupBy("data_tier").agg(
+        F.count(F.lit(1)).alias("n_blocks"),
+        F.sum("copies").alias("n_replicas"),
+        (F.sum("copies") / F.count(F.lit(1))).alias("copies_per_block"),
+        F.sum("stored").alias("stored_bytes"),
+        F.sum("size").alias("unique_bytes"),
+    )
+
+
+REPLICA_COPIES_BY_TIER_SQL = f"""
+WITH d AS (SELECT *, {DAY_SQL} AS day FROM replica_snapshots),
+dump AS (SELECT * FROM d WHERE now_sec = (SELECT max(now_sec) FROM d)),
+rep AS (
+  SELECT block_name, node_name, max(CAST(br_node_bytes AS BIGINT)) AS stored,
+         max(CAST(block_bytes AS BIGINT)) AS size, max(dataset_name) AS dataset_name
+  FROM dump GROUP BY block_name, node_name),
+blk AS (
+  SELECT block_name, count(*) AS copies, sum(stored) AS stored, max(size) AS size, max(dataset_name) AS dataset_name
+  FROM rep GROUP BY block_name),
+t AS (
+  SELECT *, CASE WHEN dataset_name IS NULL THEN NULL ELSE coalesce(nullif(
+    regexp_extract(dataset_name, '^/([^/]*)/([^/^-]*)-([^/]*)/([^/]*)$', 4), ''), 'null') END AS data_tier
+  FROM blk)
+SELECT data_tier, CAST(count(*) AS BIGINT) AS n_blocks, CAST(sum(copies) AS BIGINT) AS n_replicas,
+       CAST(sum(copies) AS DOUBLE) / count(*) AS copies_per_block,
+       CAST(sum(stored) AS BIGINT) AS stored_bytes, CAST(sum(size) AS BIGINT) AS unique_bytes
+FROM t GROUP BY data_tier
+"""
