@@ -107,3 +107,22 @@ def approx_size_quantiles(df: DataFrame, accuracy: int = 10000) -> DataFrame:
     return sized.groupBy("node_kind").agg(q.alias("_q")).select(
         "node_kind", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p99")
     )
+
+
+def arrival_latency(df: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per node: how long after a block's creation its replica there was created.
+
+    Each replica (block, node) contributes one latency, ``min(replica_time_create)
+    - min(block_time_create)`` in hours, when both are known.  The median and 90th
+    percentile are approximate (rank error at most ``1/accuracy`` of the replicas)
+    so that a node holding a large share of the replicas is summarised by a
+    bounded sketch rather than held in one task.
+    """
+    per_replica = df.groupBy("block_name", "node_name").agg(
+        ((F.min("replica_time_create") - F.min("block_time_create")) / F.lit(3600.0)).alias("_hours")
+    )
+    known = per_replica.filter(F.col("_hours").isNotNull())
+    q = F.percentile_approx("_hours", F.array(F.lit(0.5), F.lit(0.9)), accuracy)
+    return known.groupBy("node_name").agg(F.count(F.lit(1)).alias("n_replicas"), q.alias("_q")).select(
+        "node_name", "n_replicas", F.col("_q")[0].alias("median_hours"), F.col("_q")[1].alias("p90_hours")
+    )

@@ -166,3 +166,8 @@ def approx_replica_size_quantiles(spark: SparkSession, base_dir: str) -> DataFra
     """Approximate median and 99th percentile of replica size per node kind on the latest day."""
     rows = inputs.latest_day_rows(inputs.snapshots(spark, base_dir))
     return history.approx_size_quantiles(label_node_kind(rows, inputs.storage_nodes(spark, base_dir)))
+
+
+def replica_arrival_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per node: approximate median and 90th-percentile hours from block creation to replica creation."""
+    return history.arrival_latency(inputs.snapshots(spark, base_dir))

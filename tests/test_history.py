@@ -93,3 +93,21 @@ def test_dedupe_job_writes_a_table_each_run(spark, sf001):
     a = sorted(quality.dedupe_deliveries(spark, sf001).collect())
     b = sorted(quality.dedupe_deliveries(spark, sf001).collect())
     assert a == b
+
+
+def test_arrival_latency_ranks(snaps):
+    est = {r.node_name: r for r in history.arrival_latency(snaps).collect()}
+    per_replica = snaps.groupBy("block_name", "node_name").agg(
+        ((F.min("replica_time_create") - F.min("block_time_create")) / 3600.0).alias("h")
+    ).filter(F.col("h").isNotNull()).collect()
+    values: dict[str, list[float]] = {}
+    for r in per_replica:
+        values.setdefault(r.node_name, []).append(r.h)
+    assert set(est) == set(values)
+    for node, vs in values.items():
+        vs.sort()
+        n = len(vs)
+        assert est[node].n_replicas == n
+        for q, got in ((0.5, est[node].median_hours), (0.9, est[node].p90_hours)):
+            lo, hi = sum(v < got for v in vs), sum(v <= got for v in vs)
+            assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
