@@ -25,6 +25,8 @@ JOBS = [
     labels.enrich_snapshot,
     quality.lookup_id_check,
     quality.dataset_replica_count,
+    quality.replica_arrival_latency,
+    occupancy.replica_copies_by_tier,
 ]
 
 
