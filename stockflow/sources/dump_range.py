@@ -11,6 +11,7 @@ scan, rather than one scan per dump.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,25 +47,44 @@ def select_entries(listing: DataFrame, start: dt.date, end: dt.date) -> DataFram
     return dated.filter(F.col("day").between(F.lit(start), F.lit(end)))
 
 
+# Scheme and authority of a URI ("hdfs://host:8020", "file:"), to compare bare paths.
+_URI_PREFIX = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+
+
 def list_entries(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The children of ``base_dir`` as (entry_name, path, entry_type), via the Hadoop file system.
+    """The children of ``base_dir`` that hold data, as (entry_name, path, entry_type).
 
-    Only the directory's own listing is read, on the driver; unfinished copies
-    (``._COPYING_``) and hidden names (leading ``_`` or ``.``) are left out.
+    Files are found with Spark's own file index (the ``binaryFile`` source,
+    selecting paths only, so no content is read); hidden names (leading ``_`` or
+    ``.``) are skipped by it, and unfinished copies (``._COPYING_``) are left
+    out.  An entry is the first path segment under ``base_dir``: a directory
+    ('d') if files lie below it, else a file ('f').
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(base_dir)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        raise FileNotFoundError(base_dir)
-    rows = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith(("_", ".")) or name.endswith("._COPYING_"):
-            continue
-        rows.append((name, st.getPath().toString(), "d" if st.isDirectory() else "f"))
-    return spark.createDataFrame(rows, LISTING_COLUMNS)
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(base_dir)
+        .select(F.regexp_replace("path", _URI_PREFIX, "").alias("_file"))
+    )
+    base = re.sub(_URI_PREFIX, "", base_dir).rstrip("/") + "/"
+    rest = F.substring(F.col("_file"), len(base) + 1, 1 << 30)
+    name = F.substring_index(rest, "/", 1)
+    entries = files.filter(F.col("_file").startswith(base)).select(
+        name.alias("entry_name"),
+        F.concat(F.lit(base_dir.rstrip("/") + "/"), name).alias("path"),
+        F.when(F.instr(rest, "/") > 0, F.lit("d")).otherwise(F.lit("f")).alias("entry_type"),
+    )
+    return entries.distinct().filter(~F.col("entry_name").endswith("._COPYING_"))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).limit(0).collect()
+        return True
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return False
+        raise
 
 
 def read_range(
@@ -75,6 +95,8 @@ def read_range(
     An existing directory with no matching dump gives an empty DataFrame with
     the full snapshot schema.
     """
+    if not _exists(spark, base_dir):
+        raise FileNotFoundError(base_dir)
     chosen = select_entries(list_entries(spark, base_dir), start, end).select("path").collect()
     paths = [r.path for r in chosen]
     if not paths:

@@ -107,6 +107,10 @@ def test_read_range_chooses_by_name_date(spark, scratch_dir):
     assert empty.count() == 0 and empty.columns == SNAPSHOT_COLUMNS
     with pytest.raises(ValueError):
         dump_range.read_range(spark, base, dt.date(2016, 7, 10), dt.date(2016, 7, 9))
+    with pytest.raises(FileNotFoundError):
+        dump_range.read_range(spark, os.path.join(scratch_dir, "absent"), dt.date(2016, 7, 9), dt.date(2016, 7, 10))
+    listed = {(r.entry_name, r.entry_type) for r in dump_range.list_entries(spark, base).collect()}
+    assert ("loose-2016-07-10.csv", "f") in listed and ("time=2016-07-09_03h00m00s", "d") in listed
     assert dump_range.default_range(None, dt.date(2016, 7, 10), dt.date(2016, 7, 12)) == (
         dt.date(2016, 7, 12),
         dt.date(2016, 7, 10),
