@@ -182,3 +182,15 @@ def test_lookup_csvs(spark, scratch_dir):
     nodes = lookups.storage_nodes(lookups.read_lookup_csv(spark, nodes_csv, "node"))
     assert {r.user_group_name for r in groups.collect()} == {"ops", "soft qcd"}
     assert {(r.node_id, r.node_kind) for r in nodes.collect()} == {(2, "MSS"), (5, "Disk")}
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_parsing_does_not_depend_on_ansi_mode(spark, ansi):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        lines = _lines(spark, [_with(GOOD, 8, "12.5"), _with(GOOD, 8, "12.0"), _with(GOOD, 8, " 7 ")])
+        got = [r.block_files for r in snapshot_csv.parse_lines(lines).collect()]
+        assert got == [None, 12, 7]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
