@@ -59,9 +59,10 @@ def _checked(df: DataFrame, id_col: str, value_cols: list[str], what: str, ids:
         return one_row_per_id(df, id_col, value_cols)
     seen: set = set()
     repeated = sorted({i for i in ids if i in seen or seen.add(i)}, key=str)
-    if repeated or None in seen:
-        shown = ", ".join(str(i) for i in repeated[:5]) or "NULL"
-        raise DuplicateIdError(f"{what} lookup repeats id {shown}")
+    if repeated:
+        raise DuplicateIdError(f"{what} lookup repeats id {', '.join(str(i) for i in repeated[:5])}")
+    if None in seen:
+        raise DuplicateIdError(f"{what} lookup has a NULL id")
     return F.broadcast(df.select(id_col, *value_cols))
 
 
