@@ -187,3 +187,9 @@ def test_large_lookups_are_joined_without_broadcast(spark, rows, monkeypatch):
     repeated = lookup_module.user_groups(dup_g)
     with pytest.raises(Exception, match="user group lookup repeats id 10"):
         label_user_group(rows.filter("br_user_group_id = 10"), repeated).collect()
+
+
+def test_null_lookup_id_is_rejected(spark):
+    g, _ = _lookups(spark, [(None, "nobody"), (3, "ops")], [(1, "N1", "Disk", "t")])
+    with pytest.raises(DuplicateIdError, match="has a NULL id"):
+        user_groups(g)
