@@ -67,12 +67,14 @@ def stock_query(
     todate: dt.date | None = None,
     mode: str = "PERMISSIVE",
     interval: int = 1,
+    on_unknown: str = "fail",
 ) -> DataFrame:
     """Group the selected snapshots by ``keys`` and aggregate ``results``.
 
     ``filt`` is a (field, value) pair applied after labelling.  With ``fout``
     the result is written into a new run-stamped folder under it and the
-    written rows are returned.  Naming the aggregation ``delta`` runs
+    written rows are returned.  ``on_unknown="null"`` labels ids missing from
+    a lookup ``'null'`` instead of failing.  Naming the aggregation ``delta`` runs
     :func:`delta_query` instead (one result, both dates, ``interval`` days);
     keys and order do not apply to it.
     """
@@ -91,7 +93,7 @@ def stock_query(
     elif filt:
         df = filter_equals(df, filt[0], filt[1])
     out = aggregate_labelled(
-        df, keys, results, aggregations, groups, nodes, where=where, where_labels=where_labels,
+        df, keys, results, aggregations, groups, nodes, on_unknown, where=where, where_labels=where_labels,
         order=order, ascending=asc, limit=limit,
     )
     if fout:
