@@ -31,10 +31,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.llm.spans import Chunk, chunks, mix, windows
+from stockflow.llm.spans import CHUNK_BYTES, Chunk, chunks, mix, windows
 from stockflow.runtime import job_dir
 from stockflow.sources.tables import read_table
 
@@ -155,21 +156,26 @@ def _candidates(texts: DataFrame) -> DataFrame:
 
 def overlaps(left: pa.Array, right: pa.Array) -> np.ndarray:
     """Weighted Jaccard similarity of the shingle multisets of each pair of texts."""
-    n = len(left)
-    out = np.zeros(n)
-    turns = pa.array(np.arange(2 * n).reshape(2, n).T.reshape(-1))
-    both = pa.concat_arrays([left.cast(pa.large_string()), right.cast(pa.large_string())]).take(turns)
-    for at in range(0, n, 200):
-        for chunk in chunks(both.slice(2 * at, 400), 1 << 62):
-            doc, key, count = shingles(chunk)
-            pair, pairs = doc // 2, len(chunk) // 2
-            total = np.bincount(pair, weights=count, minlength=pairs)
-            mixed = key ^ mix(pair.astype(np.uint64) + np.uint64(1))
-            order = np.argsort(mixed)
-            same = np.flatnonzero(mixed[order][1:] == mixed[order][:-1])
-            x, y = order[same], order[same + 1]
-            smaller = np.bincount(pair[x], weights=np.minimum(count[x], count[y]), minlength=pairs)
-            out[at : at + pairs] = smaller / np.maximum(total - smaller, 1)
+    left, right = left.cast(pa.large_string()), right.cast(pa.large_string())
+    size = np.cumsum(pc.add(pc.binary_length(left), pc.binary_length(right)).to_numpy())
+    out, at = np.zeros(len(left)), 0
+    while at < len(left):
+        # As many pairs as fit a chunk, so that long texts do not add up.
+        done = size[at - 1] if at else 0
+        to = max(at + 1, int(np.searchsorted(size, done + CHUNK_BYTES, "right")))
+        turns = pa.array(np.arange(2 * (to - at)).reshape(2, -1).T.reshape(-1))
+        both = pa.concat_arrays([left.slice(at, to - at), right.slice(at, to - at)]).take(turns)
+        (chunk,) = chunks(both, 1 << 62)
+        doc, key, count = shingles(chunk)
+        pair = doc // 2
+        total = np.bincount(pair, weights=count, minlength=to - at)
+        mixed = key ^ mix(pair.astype(np.uint64) + np.uint64(1))
+        order = np.argsort(mixed)
+        same = np.flatnonzero(mixed[order][1:] == mixed[order][:-1])
+        x, y = order[same], order[same + 1]
+        smaller = np.bincount(pair[x], weights=np.minimum(count[x], count[y]), minlength=to - at)
+        out[at:to] = smaller / np.maximum(total - smaller, 1)
+        at = to
     return out
 
 
