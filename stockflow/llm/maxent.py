@@ -30,6 +30,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockflow.llm.batches import bound_batches
 from stockflow.llm.spans import Chunk, chunks, mix
 from stockflow.runtime import job_dir
 from stockflow.sources.tables import read_table
@@ -48,7 +49,7 @@ _END_HASH = np.uint64(0xE2D)
 _SIZES = (_START + 1, _START + 1, _START + 1, PAIRS)
 _OFFSETS = np.concatenate([[0], np.cumsum(_SIZES)])
 _ENDING_CLASSES = CLASSES - OWN_CLASS - 1
-_BLOCK = 1 << 15
+_BLOCK = 1 << 13
 
 
 def tokens(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -115,13 +116,22 @@ def _features(place: np.ndarray, endings: np.ndarray, docs: np.ndarray) -> np.nd
     return np.stack([*back, pair], axis=1) + _OFFSETS[:4]
 
 
-def _probabilities(features: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    scores = bias + weights[features[:, 0]]
+def _odds(features: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unnormalised class probabilities of each token, and their sums."""
+    scores = np.take(weights, features[:, 0], axis=0, mode="clip")
+    more = np.empty_like(scores)
     for k in (1, 2, 3):
-        scores += weights[features[:, k]]
-    np.exp(scores - scores.max(axis=1, keepdims=True), out=scores)
-    scores /= scores.sum(axis=1, keepdims=True)
-    return scores
+        scores += np.take(weights, features[:, k], axis=0, out=more, mode="clip")
+    scores += bias
+    # Weights are log ratios of counts, so single precision holds their exponentials; the limit guards other weights.
+    np.exp(np.minimum(scores, 80, out=scores), out=scores)
+    return scores, scores @ np.ones(scores.shape[1], scores.dtype)
+
+
+def _probabilities(features: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    odds, total = _odds(features, weights, bias)
+    odds *= (1 / total)[:, None]
+    return odds
 
 
 def _word_counts(docs: DataFrame, text_column: str) -> DataFrame:
@@ -189,7 +199,7 @@ def _class_counts(docs: DataFrame, text_column: str, words: Broadcast, model: Br
                         order = np.argsort(some[:, k], kind="stable")
                         column = some[order, k]
                         first = np.flatnonzero(np.diff(column, prepend=-1))
-                        expected[column[first]] += np.add.reduceat(likely[order], first, axis=0)
+                        expected[column[first]] += np.add.reduceat(np.take(likely, order, axis=0, mode="clip"), first, axis=0)
         used = np.flatnonzero(observed.reshape(-1, CLASSES).any(axis=1))
         both = np.concatenate([observed.reshape(-1, CLASSES)[used], expected[used]], axis=1).astype(np.float32)
         yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(c) for c in both.T)], names=["feature", *names])
@@ -237,8 +247,8 @@ def _scored(docs: DataFrame, id_column: str, text_column: str, words: Broadcast,
                 actual, features = _classes(place, endings, hashes), _features(place, endings, doc)
                 chance = np.empty(len(actual))
                 for at in range(0, len(actual), _BLOCK):
-                    likely = _probabilities(features[at : at + _BLOCK], *model.value)
-                    chance[at : at + _BLOCK] = likely[np.arange(len(likely)), actual[at : at + _BLOCK]]
+                    odds, total = _odds(features[at : at + _BLOCK], *model.value)
+                    chance[at : at + _BLOCK] = odds[np.arange(len(odds)), actual[at : at + _BLOCK]] / total
                 known = place >= 0
                 log_count = np.where(known, words.value.log_counts[place] if len(words.value.log_counts) else 0, 0)
                 others = np.concatenate([[0], np.cumsum(np.bincount(doc[~known], minlength=n))]).astype(np.int32)
@@ -312,6 +322,7 @@ def held_out(id_column: str = "doc_id") -> Column:
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language-model scores of every document, learned from the documents that are not held out."""
+    bound_batches(spark)
     found = score_texts(spark, read_table(spark, tables_dir, "documents"), ~held_out())
     return found.select(
         F.col("key").alias("doc_id"), held_out("key").alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
