@@ -25,12 +25,13 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockflow.llm.batches import bound_batches
 from stockflow.llm.byte_tokens import SPLIT, ranks, vocabulary_path
 from stockflow.sources.tables import read_table
 
 _NONE = np.int32(0x7FFFFFFF)
 _NO_TOKEN = 0xFFFFF
-_BATCH_CHARS = 16 << 20
+_BATCH_CHARS = 8 << 20
 
 _SPLIT = regex.compile(SPLIT)
 # The pattern cuts before every space that follows a visible character, so texts
@@ -226,36 +227,46 @@ def encode_texts(texts: list[str], vocabulary: str) -> Iterator[bytes]:
         at = to
 
 
-def encode_documents(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``key`` (the id) and ``ids`` (little-endian 32-bit integers) of each row of ``docs``."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = encode_texts([t or "" for t in batch.column(1).to_pylist()], vocabulary)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["key", "ids"])
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """The batches in groups of about _BATCH_CHARS bytes."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= _BATCH_CHARS:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
 
-    kind = docs.schema[id_column].dataType.simpleString()
-    rows = docs.select(F.col(id_column).alias("key"), F.col(text_column).cast("string").alias("text"))
-    return rows.mapInArrow(run, f"key {kind}, ids binary")
 
+def encode_documents(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``key`` (the id), ``ids`` (little-endian 32-bit integers) and ``decoded`` (the bytes they stand for) of each row.
 
-def decode_documents(encoded: DataFrame, vocabulary: str) -> DataFrame:
-    """Adds ``decoded`` (the bytes of the text) to the rows of ``encode_documents``."""
+    What is not selected from the result costs little; encoding and decoding
+    share one pass, so that texts travel to Python once.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [merges(vocabulary).decode(ids) for ids in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.binary())], names=["key", "ids", "decoded"])
+        # Words repeat between batches, so several are encoded together.
+        for held in _gathered(batches):
+            ids = encode_texts([t or "" for batch in held for t in batch.column(1).to_pylist()], vocabulary)
+            for batch in held:
+                found = list(islice(ids, len(batch)))
+                decoded = pa.array([merges(vocabulary).decode(x) for x in found], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary()), decoded], names=["key", "ids", "decoded"])
 
-    kind = encoded.schema["key"].dataType.simpleString()
-    return encoded.select("key", "ids").mapInArrow(run, f"key {kind}, ids binary, decoded binary")
+    kind = docs.schema[id_column].dataType.simpleString()
+    rows = docs.select(F.col(id_column).alias("key"), F.col(text_column).cast("string").alias("text"))
+    return rows.mapInArrow(run, f"key {kind}, ids binary, decoded binary")
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document and digests of its ids and of the text they decode to."""
+    bound_batches(spark)
     vocabulary = vocabulary_path("byte_bpe_multi_50k.tiktoken")
-    decoded = decode_documents(encode_documents(read_table(spark, tables_dir, "documents"), vocabulary), vocabulary)
-    return decoded.select(
+    encoded = encode_documents(read_table(spark, tables_dir, "documents"), vocabulary)
+    return encoded.select(
         F.col("key").alias("doc_id"),
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
