@@ -50,9 +50,6 @@ RESULT = T.StructType(
     ]
 )
 
-# Largest number of days one micro-batch may recompute with a broadcast day list.
-MAX_DAYS_PER_BATCH = 100_000
-
 
 def update_days(
     spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str, measure: str = "br_node_bytes"
@@ -65,18 +62,19 @@ def update_days(
         "block_name", "node_name", "now_sec", F.col(measure).cast("bigint").alias("m"), snapshot_day("now_sec").alias("day")
     )
     write_batch(narrow, batch_id, history_dir, ["day"])
-    touched = {r.day for r in narrow.select("day").distinct().limit(MAX_DAYS_PER_BATCH + 1).collect()}
+    touched = {r.day for r in narrow.select("day").distinct().collect()}
     if not touched:
         return []
-    if len(touched) > MAX_DAYS_PER_BATCH:
-        raise ValueError("a micro-batch touched more days than can be recomputed at once")
     # The days each batch saw, kept apart: the span comes from this small table
     # instead of a pass over the whole history.
     write_batch(spark.createDataFrame([(d,) for d in sorted(touched)], "day date"), batch_id, days_dir)
     first, last = read_batches(spark, days_dir, DAYS).agg(F.min("day"), F.max("day")).first()
+    # The day after the last one seen before was out of the span until now.
+    earlier = read_batches(spark, days_dir, DAYS).where(F.col("batch_id") < batch_id).agg(F.max("day")).first()[0]
     history = read_batches(spark, history_dir, HISTORY)
     one = dt.timedelta(days=1)
-    affected = sorted(d for d in touched | {t + one for t in touched} if first <= d <= last)
+    changed = touched | ({earlier} if earlier else set())
+    affected = sorted(d for d in changed | {t + one for t in changed} if first <= d <= last)
     needed = sorted(set(affected) | {d - one for d in affected if d > first})
     rows = history.filter(F.col("day").isin(needed)).withColumnRenamed("m", measure)
     result = node_delta(rows, measure, first, last, 1).filter(F.col("date").isin(affected))

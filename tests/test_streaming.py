@@ -77,3 +77,10 @@ def test_node_delta_survives_restart_and_late_days(spark, scratch_dir, deliverie
     got, history = _run_two_phases(spark, scratch_dir, deliveries, stream_delta.start, stream_delta.current)
     want = node_delta(history, "br_node_bytes", DAY0, DAY0 + dt.timedelta(days=5), 1)
     assert Counter(got.collect()) == Counter(want.collect())
+
+
+def test_node_delta_reports_departures_on_a_day_without_a_dump(spark, scratch_dir):
+    deliveries = [[(0, 0, 0), (1, 1, 1)], [(3, 3, 3)]]
+    got, history = _run_two_phases(spark, scratch_dir, deliveries, stream_delta.start, stream_delta.current)
+    want = node_delta(history, "br_node_bytes", DAY0, DAY0 + dt.timedelta(days=3), 1)
+    assert Counter(got.collect()) == Counter(want.collect())
