@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+# Text comes back as it was: edge spaces stay, and quotes are doubled so that backslashes are plain.
+_EXACT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+
+
 def write_csv(df: DataFrame, path: str, header: bool = False) -> str:
     """Write ``df`` as CSV; fails if ``path`` exists.
 
@@ -21,13 +25,15 @@ def write_csv(df: DataFrame, path: str, header: bool = False) -> str:
     kinds of missing remain distinct when the result is read back with the
     default null token.  Each part file carries its own header line.
     """
-    df.write.mode("errorifexists").option("header", str(bool(header)).lower()).csv(path)
+    df.write.mode("errorifexists").options(header=bool(header), **_EXACT).csv(path)
     return path
 
 
 def read_csv_result(spark: SparkSession, path: str, schema: T.StructType, header: bool = False) -> DataFrame:
     """Read back a written CSV result with its schema (empty fields are NULL)."""
-    return spark.read.schema(schema).option("header", str(bool(header)).lower()).csv(path)
+    # An unquoted empty field reads as the null token, a quoted one as empty text.
+    exact = _EXACT | {"nullValue": "\x00", "emptyValue": "", "multiLine": True}
+    return spark.read.schema(schema).options(header=bool(header), **exact).csv(path)
 
 
 def _children(spark: SparkSession, root: str) -> list[str]:
