@@ -4,8 +4,6 @@ Lookups are joined by id as many-to-one left joins, so the row count never
 changes.  A NULL id gives the label ``'null'``.  An id missing from its lookup
 fails the job with a message naming the id -- but only if the label is used,
 because the check is an expression inside the plan, not a separate pass.
-A lookup reduced to one row per id (see :mod:`stockflow.sources.lookups`)
-also fails the job when a row uses an id the lookup repeats.
 ``on_unknown="null"`` labels such rows ``'null'`` instead.
 """
 
@@ -19,7 +17,6 @@ from pyspark.sql import functions as F
 from stockflow.functions.calendar import snapshot_day
 from stockflow.functions.dataset_names import label, name_parts
 from stockflow.schema import DERIVED_COLUMNS, MISSING_LABEL
-from stockflow.sources.lookups import COPIES
 
 
 def _lookup_label(
@@ -34,11 +31,10 @@ def _lookup_label(
 ) -> DataFrame:
     if on_unknown not in ("fail", "null"):
         raise ValueError("on_unknown must be 'fail' or 'null'")
-    has_copies = COPIES in lookup.columns
     side = lookup.selectExpr(
         f"CAST(`{lookup_id}` AS BIGINT) AS _lk_id",
         f"`{lookup_value}` AS _lk_value",
-        f"CAST({'`' + COPIES + '`' if has_copies else '1'} AS BIGINT) AS _lk_copies",
+        "true AS _lk_known",
     )
     joined = df.join(side, F.col(fact_id) == F.col("_lk_id"), "left")
     fid = f"`{fact_id}`"
@@ -46,10 +42,9 @@ def _lookup_label(
         unknown = f"raise_error(concat('unknown {what} id ', CAST({fid} AS STRING)))"
     else:
         unknown = f"'{MISSING_LABEL}'"
-    repeated = f"raise_error(concat('{what} lookup repeats id ', CAST({fid} AS STRING)))"
     label_sql = (
-        f"CASE WHEN {fid} IS NULL THEN '{MISSING_LABEL}' WHEN _lk_copies IS NULL THEN {unknown} "
-        f"WHEN _lk_copies > 1 THEN {repeated} ELSE _lk_value END"
+        f"CASE WHEN {fid} IS NULL THEN '{MISSING_LABEL}' WHEN _lk_known IS NULL THEN {unknown} "
+        "ELSE _lk_value END"
     )
     keep = [c for c in df.columns if c != out_col]
     return joined.select(*keep, F.expr(label_sql).alias(out_col))

@@ -25,6 +25,17 @@ from stockflow.schema import FUNCTIONS, MEASURES, MISSING_LABEL, normalise_name
 FIRST_LAST_ORDER = ("now_sec", "block_name", "node_name")
 
 
+def _every_row(condition: Column) -> Column:
+    """The condition, evaluated on every row.
+
+    A label holds the check for ids missing from its lookup.  From a plain
+    condition on the label Spark may conclude that unmatched rows cannot pass and
+    drop them in the join, unchecked; from one that looks random it concludes
+    nothing.
+    """
+    return F.when(F.rand(0) >= 0, condition)
+
+
 def filter_equals(df: DataFrame, field: str, value: object) -> DataFrame:
     """Keep rows whose ``field`` equals ``value`` (exact, case-sensitive).
 
@@ -33,7 +44,7 @@ def filter_equals(df: DataFrame, field: str, value: object) -> DataFrame:
     """
     name = normalise_name(field)
     dtype = df.schema[name].dataType
-    return df.filter(F.col(name) == F.lit(value).try_cast(dtype))
+    return df.filter(_every_row(F.col(name) == F.lit(value).try_cast(dtype)))
 
 
 def drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -44,7 +55,7 @@ def drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
         if df.schema[k].dataType.typeName() == "string":
             c = c & (F.col(k) != F.lit(MISSING_LABEL))
         cond = c if cond is None else cond & c
-    return df if cond is None else df.filter(cond)
+    return df if cond is None else df.filter(_every_row(cond))
 
 
 def _measure_expr(fn: str, measure: str) -> Column:

@@ -1,83 +1,42 @@
 """The user-group and node lookups.
 
-Both are small dimension tables keyed by a unique id; a repeated id would
-multiply snapshot rows in a join.  Preparing a lookup reads at most
-``BROADCAST_MAX_ROWS + 1`` of its ids.  Within that bound the ids are checked
-for repeats on the driver and the lookup is broadcast, so the main job joins
-it without a shuffle.  A larger lookup is instead reduced to one row per id
-inside the plan, carrying its number of copies (using an id with copies
-fails the job), and joined by shuffle.
+Both are dimension tables keyed by a unique id; a repeated id would multiply
+snapshot rows in a join, and a NULL id never matches.  Preparing a lookup finds
+such ids with one aggregation and fails if there are any, whatever the lookup's
+size.  How a lookup is joined is left to Spark, which knows its size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockflow.schema import NODE_SCHEMA, USER_GROUP_SCHEMA
 
-COPIES = "_copies"
-
-# Largest lookup, in rows, that is checked on the driver and broadcast.
-BROADCAST_MAX_ROWS = 100_000
-
-
 class DuplicateIdError(ValueError):
     """A lookup holds the same id twice, or a NULL id."""
 
 
-def prepare_lookup(df: DataFrame, id_col: str, value_cols: list[str], what: str) -> DataFrame:
-    """A lookup ready to join: broadcast when small and checked, else reduced per id.
-
-    At most ``BROADCAST_MAX_ROWS + 1`` ids are read; within that bound the ids
-    are checked on the driver and the lookup is broadcast.
-    """
-    ids = [r[0] for r in df.select(id_col).limit(BROADCAST_MAX_ROWS + 1).collect()]
-    return _checked(df, id_col, value_cols, what, ids)
+LookupSpec = tuple[DataFrame, str, list[str], str]
 
 
-def prepare_lookups(specs: list[tuple[DataFrame, str, list[str], str]]) -> list[DataFrame]:
-    """Prepare several lookups with one bounded read of all their ids.
+def prepare_lookups(specs: list[LookupSpec]) -> list[DataFrame]:
+    """Check the ids of several lookups with one Spark job; returns their columns to join.
 
-    ``specs`` holds (lookup, id column, value columns, name) per lookup; each
-    lookup's ids are limited separately, so a large one cannot hide another's.
+    ``specs`` holds (lookup, id column, value columns, name) per lookup.
     """
-    tagged = None
-    for i, (df, id_col, _, _) in enumerate(specs):
-        part = df.select(F.lit(i).alias("_lookup"), F.col(id_col).cast("string").alias("_id")).limit(
-            BROADCAST_MAX_ROWS + 1
-        )
-        tagged = part if tagged is None else tagged.unionByName(part)
-    ids: dict[int, list] = {i: [] for i in range(len(specs))}
-    for r in tagged.collect() if tagged is not None else []:
-        ids[r[0]].append(r[1])
-    return [_checked(df, id_col, value_cols, what, ids[i]) for i, (df, id_col, value_cols, what) in enumerate(specs)]
-
-
-def _checked(df: DataFrame, id_col: str, value_cols: list[str], what: str, ids: list) -> DataFrame:
-    if len(ids) > BROADCAST_MAX_ROWS:
-        return one_row_per_id(df, id_col, value_cols)
-    seen: set = set()
-    repeated = sorted({i for i in ids if i in seen or seen.add(i)}, key=str)
-    if repeated:
-        raise DuplicateIdError(f"{what} lookup repeats id {', '.join(str(i) for i in repeated[:5])}")
-    if None in seen:
+    ids = [df.select(F.lit(what).alias("what"), F.col(id_col).cast("string").alias("id")) for df, id_col, _, what in specs]
+    counted = reduce(DataFrame.unionByName, ids).groupBy("what", "id").agg(F.count("*").alias("n"))
+    wrong = counted.where("id IS NULL OR n > 1").orderBy("what", "id").limit(5).collect()
+    if wrong:
+        what = wrong[0].what
+        repeated = [r.id for r in wrong if r.what == what and r.id is not None]
+        if repeated:
+            raise DuplicateIdError(f"{what} lookup repeats id {', '.join(repeated)}")
         raise DuplicateIdError(f"{what} lookup has a NULL id")
-    return F.broadcast(df.select(id_col, *value_cols))
-
-
-def one_row_per_id(df: DataFrame, id_col: str, value_cols: list[str]) -> DataFrame:
-    """Reduce a lookup to one row per id, with the number of rows that id had."""
-    return df.groupBy(id_col).agg(
-        *[F.max(c).alias(c) for c in value_cols], F.count(F.lit(1)).alias(COPIES)
-    )
-
-
-def duplicate_guard(id_col: Column, copies: Column, what: str) -> Column:
-    """An expression that fails the job when ``copies`` exceeds one."""
-    return F.when(
-        copies > 1, F.raise_error(F.concat(F.lit(f"{what} lookup repeats id "), id_col.cast("string")))
-    )
+    return [df.select(id_col, *value_cols) for df, id_col, value_cols, _ in specs]
 
 
 GROUP_SPEC = ("user_group_id", ["user_group_name"], "user group")
@@ -91,13 +50,13 @@ def user_groups_and_nodes(groups: DataFrame, nodes: DataFrame) -> tuple[DataFram
 
 
 def user_groups(df: DataFrame) -> DataFrame:
-    """User-group lookup ready to join: (user_group_id, user_group_name[, _copies])."""
-    return prepare_lookup(df, *GROUP_SPEC)
+    """User-group lookup ready to join: (user_group_id, user_group_name)."""
+    return prepare_lookups([(df, *GROUP_SPEC)])[0]
 
 
 def storage_nodes(df: DataFrame) -> DataFrame:
-    """Node lookup ready to join: (node_id, node_name, node_kind, node_technology[, _copies])."""
-    return prepare_lookup(df, *NODE_SPEC)
+    """Node lookup ready to join: (node_id, node_name, node_kind, node_technology)."""
+    return prepare_lookups([(df, *NODE_SPEC)])[0]
 
 
 def read_lookup_csv(spark: SparkSession, path: str, kind: str) -> DataFrame:
@@ -110,8 +69,9 @@ def lookup_listing(groups: DataFrame, nodes: DataFrame) -> DataFrame:
     """Both lookups as one table (lookup, id, name, kind); a repeated id fails the job."""
 
     def listed(df: DataFrame, kind: str, id_col: str, name_col: str, kind_col: str | None) -> DataFrame:
-        counted = df.withColumn(COPIES, F.count(F.lit(1)).over(Window.partitionBy(id_col)))
-        guard = duplicate_guard(F.col(id_col), F.col(COPIES), "group" if kind == "group" else "node")
+        counted = df.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy(id_col)))
+        repeats = F.concat(F.lit(f"{kind} lookup repeats id "), F.col(id_col).cast("string"))
+        guard = F.when(F.col("_copies") > 1, F.raise_error(repeats))
         return counted.select(
             F.lit(kind).alias("lookup"),
             F.col(id_col).cast("bigint").alias("id"),

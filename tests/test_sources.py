@@ -12,11 +12,14 @@ from stockflow.plans import maintenance
 from stockflow.schema import SNAPSHOT_COLUMNS
 from stockflow.sources import dump_range, lookups, sinks, snapshot_csv
 
-# A well-formed export line (values invented for the test).
-GOOD = (
-    "1466560216.000000000000000000000000000002,/Skim/Era2016B-v3/RECO,424242,y,1348765642.50834,null,"
-    "/Skim/Era2016B-v3/RECO#0a1b2c3d,3970074,1,862222,n,1353075127.37014,1353076085.29089,T1_XX_Harbour_MSS,2,n,"
-    "0,0,1,862222,1,862222,0,0,y,18,1353075127,1353336461.59835"
+# A well-formed export line, made up for the tests: every number is its own.
+GOOD = ",".join(
+    [
+        "1700000000.5", "/Harbour/Tide2023A-first/LOGS", "31", "n", "1690000001.25", "null",
+        "/Harbour/Tide2023A-first/LOGS#block-one", "77", "4", "5000", "y", "1690000002", "1690000003",
+        "T2_ZZ_Lighthouse_Disk", "9", "y", "1", "1100", "4", "5000", "3", "3900", "1", "1100", "n", "6",
+        "1690000004", "1690000005.75",
+    ]
 )
 
 
@@ -40,9 +43,9 @@ def test_parse_fields_and_nulls(spark):
     rows = parsed.collect()
     assert len(rows) == 2
     first = rows[0]
-    assert first.now_sec == pytest.approx(1466560216.0)
+    assert first.now_sec == pytest.approx(1700000000.5)
     assert first.dataset_time_update is None
-    assert first.replica_time_update == pytest.approx(1353336461.59835)
+    assert first.replica_time_update == pytest.approx(1690000005.75)
     assert rows[1].block_bytes == 1.5e9
     assert parsed.columns == SNAPSHOT_COLUMNS
 
@@ -53,9 +56,9 @@ def test_permissive_short_long_and_bad_fields(spark):
     bad = _with(GOOD, 21, "lots")
     whole = _with(GOOD, 8, "12.0")
     rows = snapshot_csv.parse_lines(_lines(spark, [short, long, bad, whole])).collect()
-    assert rows[0].br_node_files is None and rows[0].br_dest_bytes == 862222.0
-    assert rows[1].replica_time_update == pytest.approx(1353336461.59835)
-    assert rows[2].br_node_bytes is None and rows[2].node_name == "T1_XX_Harbour_MSS"
+    assert rows[0].br_node_files is None and rows[0].br_dest_bytes == 5000.0
+    assert rows[1].replica_time_update == pytest.approx(1690000005.75)
+    assert rows[2].br_node_bytes is None and rows[2].node_name == "T2_ZZ_Lighthouse_Disk"
     assert rows[3].block_files == 12
 
 
@@ -127,6 +130,21 @@ def test_csv_keeps_null_and_label_apart(spark, scratch_dir):
         sinks.write_csv(df, path, header=True)
 
 
+def test_csv_returns_texts_unchanged(spark, scratch_dir):
+    texts = [" /a ", "two\nlines", 'a "quote"', "back\\slash", "", "a,b", None, '"', "\t", "null"]
+    df = spark.createDataFrame([(t, i) for i, t in enumerate(texts)], "k string, v bigint")
+    path = os.path.join(scratch_dir, "exact")
+    sinks.write_csv(df, path)
+    back = sinks.read_csv_result(spark, path, df.schema)
+    assert [r.k for r in back.orderBy("v").collect()] == texts
+
+
+def test_only_decimal_and_exponent_text_is_a_number(spark):
+    texts = ["12d", "3f", "0x1p3", "1.5E3", ".5", "7.", "NaN"]
+    rows = snapshot_csv.parse_lines(_lines(spark, [_with(GOOD, 9, t) for t in texts])).collect()
+    assert [r.block_bytes for r in rows] == [None, None, None, 1500.0, 0.5, 7.0, None]
+
+
 def test_run_history_numbers_runs_within_the_day(spark, scratch_dir):
     root = os.path.join(scratch_dir, "runs")
     clock = dt.datetime(2016, 7, 10, 8, 5, 9)

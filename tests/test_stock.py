@@ -172,21 +172,22 @@ def test_lookups_checked_together(spark):
         user_groups_and_nodes(g, n)
 
 
-def test_large_lookups_are_joined_without_broadcast(spark, rows, monkeypatch):
-    from stockflow.sources import lookups as lookup_module
-
-    monkeypatch.setattr(lookup_module, "BROADCAST_MAX_ROWS", 1)
-    g, n = _lookups(spark, [(10, "soft qcd"), (11, "ops")], [(1, "N1", "Disk", "t"), (2, "N2", "MSS", "t")])
-    groups, nodes = lookup_module.user_groups_and_nodes(g, n)
-    assert "_copies" in groups.columns and "_copies" in nodes.columns
-    out = enrich(rows, groups, nodes, columns=["br_user_group", "node_kind"]).collect()
-    assert {(r.block_name, r.br_user_group, r.node_kind) for r in out} == {
-        ("b1", "soft qcd", "Disk"), ("b2", "null", "MSS"), ("b3", "ops", "MSS"), ("b4", "soft qcd", "null"),
-    }
-    dup_g, _ = _lookups(spark, [(10, "x"), (10, "y")], [(1, "N1", "Disk", "t")])
-    repeated = lookup_module.user_groups(dup_g)
-    with pytest.raises(Exception, match="user group lookup repeats id 10"):
-        label_user_group(rows.filter("br_user_group_id = 10"), repeated).collect()
+def test_lookup_ids_are_checked_alike_at_any_size(spark):
+    many = spark.range(150_000).selectExpr("id AS user_group_id", "CAST(id AS STRING) AS user_group_name")
+    assert user_groups(many).count() == 150_000
+    for extra in (spark.range(5, 6), spark.range(1).selectExpr("CAST(NULL AS BIGINT) AS id")):
+        wrong = many.unionByName(extra.selectExpr("id AS user_group_id", "'x' AS user_group_name"))
+        with pytest.raises(DuplicateIdError):
+            user_groups(wrong)
+
+
+def test_unknown_ids_fail_although_the_filter_would_drop_them(spark, rows):
+    _, nodes = _lookups(spark, [], [(1, "N1", "Disk", "t")])
+    labelled = label_node_kind(rows, storage_nodes(nodes))
+    with pytest.raises(Exception, match="unknown node id 2"):
+        filter_equals(labelled, "node_kind", "Disk").collect()
+    with pytest.raises(Exception, match="unknown node id 2"):
+        drop_null_keys(labelled, ["node_kind"]).collect()
 
 
 def test_null_lookup_id_is_rejected(spark):
