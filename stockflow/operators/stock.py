@@ -175,7 +175,9 @@ def aggregate_labelled(
     the resulting combinations are labelled (names parsed, lookups probed) and
     aggregated again by the requested keys.  Sums, counts, minima, maxima and
     means combine exactly from the parts; ``first`` and ``last`` are computed
-    on labelled rows directly.
+    on labelled rows directly.  So are results per day: each dump has its own
+    instant, so combining by instant and dataset name would leave most rows and
+    shuffle them with their long names.
 
     ``where`` filters the labelled rows (it may read the keys and the labels
     named in ``where_labels``) before the final aggregate.
@@ -184,7 +186,7 @@ def aggregate_labelled(
     pairs = pair_functions(measures, functions)
     wanted = list(dict.fromkeys([*ks, *(normalise_name(w) for w in where_labels)]))
     derived = derived_needed(wanted)
-    if any(f not in _DECOMPOSABLE for f, _ in pairs):
+    if "now" in wanted or any(f not in _DECOMPOSABLE for f, _ in pairs):
         labelled = enrich(df, groups, nodes, derived, on_unknown)
         labelled = where(labelled) if where else labelled
         return aggregate(labelled, keys, measures, functions, order, ascending, limit)

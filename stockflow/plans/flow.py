@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.calendar import snapshot_day
@@ -61,16 +61,15 @@ def node_delta_xfer_interval3(spark: SparkSession, base_dir: str) -> DataFrame:
     return delta.node_delta(df, "br_xfer_bytes", dt.date(2025, 3, 3), dt.date(2025, 3, 19), 3)
 
 
-def largest_user_group(df: DataFrame) -> object:
-    """Id of the user group holding the most stored bytes over the history (ties: smallest id).
+def largest_user_group(df: DataFrame, groups: DataFrame) -> object:
+    """Id of the user group in ``groups`` holding the most stored bytes over the history (ties: smallest id).
 
     One aggregate per group id, combined map-side; only the winning id
     reaches the driver.
     """
-    totals = df.filter(F.col("br_user_group_id").isNotNull()).groupBy("br_user_group_id").agg(
-        F.sum(F.col("br_node_bytes").cast("bigint")).alias("_bytes")
-    )
-    best = totals.orderBy(F.col("_bytes").desc_nulls_last(), F.col("br_user_group_id")).limit(1).collect()
+    totals = df.groupBy("br_user_group_id").agg(F.sum(F.col("br_node_bytes").cast("bigint")).alias("_bytes"))
+    known = totals.join(groups.select(F.col("user_group_id").alias("br_user_group_id")), "br_user_group_id", "left_semi")
+    best = known.orderBy(F.col("_bytes").desc_nulls_last(), F.col("br_user_group_id")).limit(1).collect()
     return best[0][0] if best else None
 
 
@@ -83,7 +82,8 @@ def node_delta_by_user_group(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     df = inputs.snapshots(spark, base_dir)
     cal = _calendar(df, 1)
-    mine = df.filter(F.col("br_user_group_id") == F.lit(largest_user_group(df)))
+    largest = largest_user_group(df, inputs.user_groups(spark, base_dir))
+    mine = df.filter(F.col("br_user_group_id") == F.lit(largest))
     return delta.node_delta(mine, "br_node_bytes", cal.start, cal.end, 1)
 
 
@@ -144,19 +144,23 @@ def vanished_replicas(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def custodial_losses(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Custodial replicas on tape nodes that are gone the next day, with the bytes they held.
+    """Custodial replicas on tape nodes that the next dumps no longer hold, with the bytes they held.
 
     A replica counts on a day when it has a custodial row on a node of kind MSS
-    that day and no row at all on the following day (the last day of the
-    history is never followed); the bytes are those of its latest such row.  These are the disappearances that most
-    likely mean lost data rather than a planned clean-up of a disk copy.
+    that day and no row at all on the next day that has a dump (a day without
+    one says nothing, and the last day is never followed); the bytes are those
+    of its latest such row.  These are the disappearances that most likely mean
+    lost data rather than a planned clean-up of a disk copy.
     """
     df = inputs.snapshots(spark, base_dir)
-    cal = _calendar(df, 1)
-    gone = delta.vanished_replicas(df, cal)
     tape = label_node_kind(df.filter(F.col("br_is_custodial") == "y"), inputs.storage_nodes(spark, base_dir))
-    held = delta.latest_in_interval(tape.filter(F.col("node_kind") == "MSS"), "br_node_bytes", cal)
-    lost = held.join(gone, [*delta.REPLICA, "g"], "left_semi")
+    held = delta.latest_in_interval(tape.filter(F.col("node_kind") == "MSS"), "br_node_bytes", _calendar(df, 1))
+    present = df.select(*delta.REPLICA, snapshot_day("now_sec").alias("_next")).distinct()
+    days = df.select(snapshot_day("now_sec").alias("now")).distinct()
+    # One row per day of the history, so it is small enough to broadcast.
+    following = F.broadcast(days.select("now", F.lead("now").over(Window.orderBy("now")).alias("_next")))
+    followed = held.join(following, "now").filter(F.col("_next").isNotNull())
+    lost = followed.join(present, [*delta.REPLICA, "_next"], "left_anti")
     return lost.select(*delta.REPLICA, F.col("now").alias("last_day"), F.col("m").alias("br_node_bytes"))
 
 
@@ -258,8 +262,8 @@ NODE_DELTA_BY_USER_GROUP_SQL = _flow_sql(
     "br_node_bytes",
     1,
     _NODE_TOTALS,
-    rows="br_user_group_id = (SELECT br_user_group_id FROM replica_snapshots WHERE br_user_group_id IS NOT NULL "
-    "GROUP BY 1 ORDER BY sum(CAST(br_node_bytes AS BIGINT)) DESC NULLS LAST, 1 LIMIT 1)",
+    rows="br_user_group_id = (SELECT br_user_group_id FROM replica_snapshots "
+    "WHERE br_user_group_id IN (SELECT user_group_id FROM user_groups) GROUP BY 1 ORDER BY sum(CAST(br_node_bytes AS BIGINT)) DESC NULLS LAST, 1 LIMIT 1)",
 )
 LATEST_IN_INTERVAL_SQL = _flow_sql("br_node_bytes", 3, 'SELECT block_name, node_name, g, day AS "now", m FROM latest')
 INTERVAL_CLOSING_VALUE_SQL = _flow_sql("br_node_bytes", 3, "SELECT block_name, node_name, g, v FROM closing")
@@ -312,7 +316,7 @@ WHERE g < (SELECT max(g) FROM p)
 
 CUSTODIAL_LOSSES_SQL = """
 WITH d AS (SELECT *, DATE '1970-01-01' + CAST(floor(now_sec / 86400) AS INTEGER) AS day FROM replica_snapshots),
-span AS (SELECT max(day) AS t FROM d),
+days AS (SELECT day, lead(day) OVER (ORDER BY day) AS next_day FROM (SELECT DISTINCT day FROM d)),
 present AS (SELECT DISTINCT block_name, node_name, day FROM d),
 tape AS (
   SELECT d.* FROM d JOIN storage_nodes n ON d.node_id = n.node_id
@@ -324,10 +328,10 @@ latest AS (
                               ORDER BY now_sec DESC, CAST(br_node_bytes AS BIGINT) DESC NULLS LAST) AS rn
     FROM tape) WHERE rn = 1)
 SELECT l.block_name, l.node_name, l.day AS last_day, l.m AS br_node_bytes
-FROM latest l, span
-WHERE l.day < span.t
+FROM latest l JOIN days USING (day)
+WHERE next_day IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM present p
-                  WHERE p.block_name = l.block_name AND p.node_name = l.node_name AND p.day = l.day + 1)
+                  WHERE p.block_name = l.block_name AND p.node_name = l.node_name AND p.day = days.next_day)
 """
 
 PROJECT_MEASURE_SQL = """

@@ -1,25 +1,29 @@
 """Maintained tables: ingesting raw exports and keeping a daily occupancy table.
 
-Both are idempotent.  Ingestion replaces the rows of each dump it loads
-(dynamic partition overwrite by ``dump_dir``), so rerunning it, or restarting
-it after a stop, leaves one copy of every dump.  The daily table is stored
-partitioned by day, and each refresh recomputes and replaces exactly the days
-touched by the deliveries that landed since the last refresh -- so a late
-delivery rewrites its own day, and the table after any sequence of refreshes
-equals the table built in one go.
+Both can be rerun, or restarted after a stop.  Ingestion replaces each dump it
+loads: a report names the run whose rows count for each dump, so nothing of an
+earlier delivery remains even where the new one has no good, or no bad, lines.
+The daily table is stored partitioned by day and remembers up to which landing
+time it is complete.  Each refresh recomputes and replaces exactly the days
+touched by the deliveries that landed since -- so a late delivery rewrites its
+own day, and the table after any sequence of refreshes equals the table built in
+one go.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stockflow.functions.calendar import snapshot_day
+from stockflow.functions.calendar import day_bounds_sec, snapshot_day
 from stockflow.operators.stock import aggregate_labelled
-from stockflow.runtime import checkpoint_root
 from stockflow.schema import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
 from stockflow.sources.snapshot_csv import classify_lines
 
@@ -30,6 +34,7 @@ KEPT_SCHEMA = T.StructType(
     + [
         T.StructField("file_name", T.StringType(), True),
         T.StructField("line_no", T.LongType(), True),
+        T.StructField("run", T.StringType(), True),
         T.StructField("dump_dir", T.StringType(), True),
     ]
 )
@@ -39,6 +44,15 @@ QUARANTINE_SCHEMA = T.StructType(
         T.StructField("line_no", T.LongType(), True),
         T.StructField("line", T.StringType(), True),
         T.StructField("reason", T.StringType(), True),
+        T.StructField("run", T.StringType(), True),
+        T.StructField("dump_dir", T.StringType(), True),
+    ]
+)
+REPORT_SCHEMA = T.StructType(
+    [
+        T.StructField("kept", T.LongType(), True),
+        T.StructField("quarantined", T.LongType(), True),
+        T.StructField("run", T.StringType(), True),
         T.StructField("dump_dir", T.StringType(), True),
     ]
 )
@@ -53,34 +67,50 @@ def _replace_partitions(df: DataFrame, path: str, column: str) -> None:
     )
 
 
-def ingest_lines(lines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
-    """Parse raw lines; append good rows to the snapshot table and bad ones to quarantine.
+def ingest_lines(lines: DataFrame, root: str) -> DataFrame:
+    """Parse raw lines into the snapshot table and the quarantine table under ``root``.
 
-    The lines are classified once and checkpointed (into the session's
-    checkpoint folder), so the two writes and the report read the classified
-    lines instead of parsing them again.  Returns one row per dump with the
-    kept and quarantined line counts.
+    Returns the stored report of this run: kept and quarantined lines per dump.
+    The report is written last; a dump whose run stopped before that has no
+    rows until ingestion is run again.
     """
-    checkpoint_root(lines.sparkSession)
-    classified = classify_lines(lines).checkpoint(eager=True)
-    kept = classified.filter(F.col("reason").isNull()).select(*SNAPSHOT_COLUMNS, "file_name", "line_no", "dump_dir")
-    bad = classified.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason", "dump_dir")
-    _replace_partitions(kept, table_path, "dump_dir")
-    _replace_partitions(bad, quarantine_path, "dump_dir")
-    return classified.groupBy("dump_dir").agg(
-        F.count(F.when(F.col("reason").isNull(), 1)).alias("kept"),
-        F.count(F.when(F.col("reason").isNotNull(), 1)).alias("quarantined"),
+    spark, run = lines.sparkSession, uuid.uuid4().hex
+    classified = classify_lines(lines).withColumn("run", F.lit(run))
+    kept, bad = classified.filter(F.col("reason").isNull()), classified.filter(F.col("reason").isNotNull())
+    _replace_partitions(kept.select(*KEPT_SCHEMA.fieldNames()), f"{root}/snapshots", "dump_dir")
+    _replace_partitions(bad.select(*QUARANTINE_SCHEMA.fieldNames()), f"{root}/quarantine", "dump_dir")
+    written = (
+        spark.read.schema(KEPT_SCHEMA).parquet(f"{root}/snapshots").select("run", "dump_dir", F.lit(1).alias("good"))
+        .unionByName(
+            spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{root}/quarantine").select("run", "dump_dir", F.lit(0).alias("good"))
+        )
+        .filter(F.col("run") == run)
     )
+    counts = written.groupBy("run", "dump_dir").agg(
+        F.sum("good").alias("kept"), F.sum(1 - F.col("good")).alias("quarantined")
+    )
+    _replace_partitions(counts.select(*REPORT_SCHEMA.fieldNames()), f"{root}/report", "dump_dir")
+    return read_report(spark, root).filter(F.col("run") == run).select("dump_dir", "kept", "quarantined")
+
+
+def read_report(spark: SparkSession, root: str) -> DataFrame:
+    """For each ingested dump the run that loaded it last, with its kept and quarantined lines."""
+    return spark.read.schema(REPORT_SCHEMA).parquet(f"{root}/report")
 
 
-def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
+def _current(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:
+    rows = spark.read.schema(schema).parquet(f"{root}/{table}")
+    return rows.join(read_report(spark, root).select("dump_dir", "run"), ["dump_dir", "run"], "left_semi")
+
+
+def read_ingested(spark: SparkSession, root: str) -> DataFrame:
     """The ingested snapshot rows: 28 fields plus dump_dir, file_name, line_no."""
-    df = spark.read.schema(KEPT_SCHEMA).parquet(table_path)
-    return df.select(*SNAPSHOT_COLUMNS, *LINE_KEY)
+    return _current(spark, root, "snapshots", KEPT_SCHEMA).select(*SNAPSHOT_COLUMNS, *LINE_KEY)
 
 
-def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path)
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The lines set aside, with the reason."""
+    return _current(spark, root, "quarantine", QUARANTINE_SCHEMA).select(*LINE_KEY, "line", "reason")
 
 
 DAILY_KEYS = ["day", "node_kind", "br_user_group", "data_tier", "acquisition_era"]
@@ -103,35 +133,50 @@ def daily_occupancy(history: DataFrame, groups: DataFrame, nodes: DataFrame) ->
     return out.withColumnRenamed("now", "day")
 
 
+def complete_until(spark: SparkSession, root: str) -> int | None:
+    """Landing time (microseconds since 1970) up to which the daily table is complete; None for a new table."""
+    try:
+        return spark.read.schema("landed bigint").parquet(f"{root}/refreshes").agg(F.max("landed")).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def _on_days(days: list[dt.date]) -> Column:
+    """Rows of the given days as ranges of ``now_sec``, which reach the file scan."""
+    spans: list[list[dt.date]] = []
+    for day in sorted(days):
+        if spans and (day - spans[-1][1]).days == 1:
+            spans[-1][1] = day
+        else:
+            spans.append([day, day])
+    bounds = [day_bounds_sec(first, last) for first, last in spans]
+    return reduce(or_, [(F.col("now_sec") >= lo) & (F.col("now_sec") < hi) for lo, hi in bounds])
+
+
 def refresh_daily_occupancy(
-    history: DataFrame,
-    groups: DataFrame,
-    nodes: DataFrame,
-    table_path: str,
-    landed_after: dt.datetime | None,
-    landed_until: dt.datetime,
+    history: DataFrame, groups: DataFrame, nodes: DataFrame, root: str, landed_until: dt.datetime
 ) -> int:
-    """Recompute and replace the days touched by deliveries landed in (landed_after, landed_until].
+    """Bring the daily table under ``root`` up to the deliveries landed by ``landed_until``.
 
-    Each touched day is rebuilt from every delivery of that day landed by
-    ``landed_until``.  Returns the number of days replaced.
+    Each day touched since the last refresh is rebuilt from every delivery of
+    that day landed by ``landed_until``.  Returns the number of days replaced.
     """
+    spark = history.sparkSession
+    done = complete_until(spark, root)
     seen = history.filter(F.col("loaded_at") <= F.lit(landed_until))
-    new = seen if landed_after is None else seen.filter(F.col("loaded_at") > F.lit(landed_after))
-    touched = new.select(snapshot_day("now_sec").alias("day")).distinct()
-    n_days = touched.count()
-    if n_days == 0:
-        return 0
-    rows = seen.withColumn("_day", snapshot_day("now_sec")).join(
-        F.broadcast(touched.withColumnRenamed("day", "_day")) if n_days <= 100_000 else touched.withColumnRenamed("day", "_day"),
-        "_day",
-        "left_semi",
-    ).drop("_day")
-    out = daily_occupancy(rows, groups, nodes)
-    _replace_partitions(out.select(*DAILY_SCHEMA.fieldNames()), table_path, "day")
-    return n_days
-
-
-def read_daily_occupancy(spark: SparkSession, table_path: str) -> DataFrame:
-    df = spark.read.schema(DAILY_SCHEMA).parquet(table_path)
+    new = seen if done is None else seen.filter(F.col("loaded_at") > F.timestamp_micros(F.lit(done)))
+    touched = [r.day for r in new.select(snapshot_day("now_sec").alias("day")).distinct().dropna().collect()]
+    if touched:
+        out = daily_occupancy(seen.filter(_on_days(touched)), groups, nodes)
+        _replace_partitions(out.select(*DAILY_SCHEMA.fieldNames()), f"{root}/days", "day")
+    landed = F.unix_micros(F.lit(landed_until)).alias("landed")
+    spark.range(1).select(landed).write.mode("append").parquet(f"{root}/refreshes")
+    return len(touched)
+
+
+def read_daily_occupancy(spark: SparkSession, root: str) -> DataFrame:
+    """The daily table under ``root``."""
+    df = spark.read.schema(DAILY_SCHEMA).parquet(f"{root}/days")
     return df.select(*DAILY_KEYS, "sum_br_node_bytes")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.calendar import snapshot_day
@@ -143,19 +143,13 @@ LIMIT_RESULTS_SQL = f"SELECT * FROM ({_HEADLINE_RANKED_SQL}) WHERE position <= 5
 def multi_level_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily bytes at four levels -- node kind, user group, data tier, total -- in one pass.
 
-    One scan: rows are combined per label source first, then one grouping-sets
-    aggregate expands each combination once per level.
+    One scan: rows are totalled per combination of labels first, then one
+    grouping-sets aggregate expands each combination once per level.
     """
-    # Rows are first combined per (instant, group id, node id, dataset name); the
-    # labels and the four levels are computed over those combinations.
-    per_source = (
-        inputs.snapshots(spark, base_dir)
-        .groupBy("now_sec", "br_user_group_id", "node_id", "dataset_name")
-        .agg(F.sum(F.col("br_node_bytes").cast("bigint")).alias("_bytes"))
-    )
     groups, nodes = inputs.lookups(spark, base_dir)
-    df = enrich(per_source, groups, nodes, columns=["br_user_group", "node_kind", "now", "data_tier"])
-    df = df.withColumnRenamed("now", "day")
+    keys = ["now", "node_kind", "br_user_group", "data_tier"]
+    df = aggregate_labelled(inputs.snapshots(spark, base_dir), keys, ["br_node_bytes"], ["sum"], groups, nodes)
+    df = df.withColumnRenamed("now", "day").withColumnRenamed("sum_br_node_bytes", "_bytes")
     # grouping_id bits are (day, node_kind, br_user_group, data_tier); a set bit is a rolled-up key.
     out = df.groupingSets(
         [["day", "node_kind"], ["day", "br_user_group"], ["day", "data_tier"], ["day"]],
@@ -269,19 +263,19 @@ def node_kind_daily_stock(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Summing every dump of a span gives byte-days; this report takes, for each
     day, only its latest dump, and counts each replica once however often it
-    was delivered.  The latest instant per day comes from a small aggregate
-    (one row per day) joined back by instant.
+    was delivered.  Every dump is totalled first; choosing the latest of a day
+    then takes a few rows per dump.
     """
-    rows = inputs.snapshots(spark, base_dir)
-    latest = rows.groupBy(snapshot_day("now_sec").alias("day")).agg(F.max("now_sec").alias("now_sec"))
-    chosen = rows.join(latest.select("now_sec"), "now_sec", "left_semi")
-    replicas = chosen.groupBy("now_sec", "block_name", "node_name").agg(
+    replicas = inputs.snapshots(spark, base_dir).groupBy("block_name", "node_name", "now_sec").agg(
         F.max(F.col("br_node_bytes").cast("bigint")).alias("bytes"), F.max("node_id").alias("node_id")
     )
     labelled = enrich(replicas, nodes=inputs.storage_nodes(spark, base_dir), columns=["node_kind"])
-    return labelled.groupBy(snapshot_day("now_sec").alias("day"), "node_kind").agg(
+    dumps = labelled.groupBy("now_sec", "node_kind").agg(
         F.sum("bytes").alias("stored_bytes"), F.count(F.lit(1)).alias("n_replicas")
     )
+    dated = dumps.withColumn("day", snapshot_day("now_sec"))
+    latest = dated.withColumn("_latest", F.max("now_sec").over(Window.partitionBy("day")))
+    return latest.filter("now_sec = _latest").select("day", "node_kind", "stored_bytes", "n_replicas")
 
 
 NODE_KIND_DAILY_STOCK_SQL = f"""

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.operators import delta
 from stockflow.operators.enrich import LABEL_SOURCES, derived_needed, enrich
-from stockflow.operators.stock import aggregate_labelled, filter_equals
-from stockflow.schema import normalise_name
+from stockflow.operators.stock import aggregate_labelled, drop_null_keys, filter_equals
+from stockflow.schema import KEYS, normalise_name
 from stockflow.sources import dump_range, sinks, snapshot_csv
 
 
@@ -68,13 +68,15 @@ def stock_query(
     mode: str = "PERMISSIVE",
     interval: int = 1,
     on_unknown: str = "fail",
+    hide_missing: bool = False,
 ) -> DataFrame:
     """Group the selected snapshots by ``keys`` and aggregate ``results``.
 
     ``filt`` is a (field, value) pair applied after labelling.  With ``fout``
     the result is written into a new run-stamped folder under it and the
     written rows are returned.  ``on_unknown="null"`` labels ids missing from
-    a lookup ``'null'`` instead of failing.  Naming the aggregation ``delta`` runs
+    a lookup ``'null'`` instead of failing; ``hide_missing`` leaves out groups
+    with a missing key.  Naming the aggregation ``delta`` runs
     :func:`delta_query` instead (one result, both dates, ``interval`` days);
     keys and order do not apply to it.
     """
@@ -85,15 +87,20 @@ def stock_query(
             spark, results[0], fromdate, todate, interval, filt, groups, nodes, fout, header, now,
             history, basedir, fname, mode,
         )
+    for name in [*keys, *(filt or [])[:1]]:
+        if normalise_name(name) not in KEYS:
+            raise ValueError(f"unknown key {name!r}; expected one of {KEYS}")
     df = load_history(spark, basedir, fname, fromdate, todate, history, mode)
-    where, where_labels = None, []
-    if filt and normalise_name(filt[0]) in LABEL_SOURCES:
-        field, value = filt
-        where, where_labels = (lambda labelled: filter_equals(labelled, field, value)), [field]
-    elif filt:
-        df = filter_equals(df, filt[0], filt[1])
+    on_label = filt is not None and normalise_name(filt[0]) in LABEL_SOURCES
+    if filt and not on_label:
+        df = filter_equals(df, *filt)
+
+    def where(labelled: DataFrame) -> DataFrame:
+        chosen = filter_equals(labelled, *filt) if on_label else labelled
+        return drop_null_keys(chosen, keys) if hide_missing else chosen
+
     out = aggregate_labelled(
-        df, keys, results, aggregations, groups, nodes, on_unknown, where=where, where_labels=where_labels,
+        df, keys, results, aggregations, groups, nodes, on_unknown, where=where, where_labels=[filt[0]] if on_label else [],
         order=order, ascending=asc, limit=limit,
     )
     if fout:

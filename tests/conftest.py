@@ -12,7 +12,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["replica_snapshots", "snapshot_lines", "user_groups", "storage_nodes", "dump_listing"]
+TABLES = ["replica_snapshots", "snapshot_lines", "user_groups", "storage_nodes", "dump_listing", "group_quotas"]
 
 
 def data_root() -> str:

@@ -159,16 +159,31 @@ def test_run_history_numbers_runs_within_the_day(spark, scratch_dir):
 
 def test_ingest_twice_keeps_one_copy(spark, scratch_dir, sf001):
     lines = spark.read.parquet(os.path.join(sf001, "snapshot_lines.parquet"))
-    table, quarantine = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "q")
-    report1 = sorted(maintenance.ingest_lines(lines, table, quarantine).collect())
-    first = sorted(maintenance.read_ingested(spark, table).collect())
-    report2 = sorted(maintenance.ingest_lines(lines, table, quarantine).collect())
-    second = sorted(maintenance.read_ingested(spark, table).collect())
+    root = os.path.join(scratch_dir, "ingested")
+    report1 = sorted(maintenance.ingest_lines(lines, root).collect())
+    first = sorted(maintenance.read_ingested(spark, root).collect())
+    report2 = sorted(maintenance.ingest_lines(lines, root).collect())
+    second = sorted(maintenance.read_ingested(spark, root).collect())
     assert first == second and report1 == report2
     kept = sum(r.kept for r in report1)
     bad = sum(r.quarantined for r in report1)
     assert kept == len(first) and kept + bad == lines.count()
-    assert maintenance.read_quarantine(spark, quarantine).count() == bad
+    assert maintenance.read_quarantine(spark, root).count() == bad
+
+
+def test_redelivery_leaves_no_line_of_the_delivery_before(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "redelivered")
+
+    def counts(texts):
+        (report,) = maintenance.ingest_lines(_lines(spark, texts), root).collect()
+        stored = maintenance.read_ingested(spark, root).count(), maintenance.read_quarantine(spark, root).count()
+        assert stored == (report.kept, report.quarantined)
+        return stored
+
+    assert counts([GOOD, "cut off"]) == (1, 1)
+    assert counts([GOOD, GOOD]) == (2, 0)
+    assert counts(["cut off"]) == (0, 1)
+    assert maintenance.read_report(spark, root).count() == 1
 
 
 def test_daily_table_refresh_equals_one_build(spark, scratch_dir, odd):
@@ -179,10 +194,9 @@ def test_daily_table_refresh_equals_one_build(spark, scratch_dir, odd):
     n = storage_nodes(spark.read.parquet(os.path.join(odd, "storage_nodes.parquet")))
     landings = sorted({r.loaded_at for r in hist.select("loaded_at").distinct().collect()})
     path = os.path.join(scratch_dir, "daily")
-    previous = None
     for until in landings[::15] + [landings[-1]]:
-        maintenance.refresh_daily_occupancy(hist, g, n, path, previous, until)
-        previous = until
+        maintenance.refresh_daily_occupancy(hist, g, n, path, until)
+    assert maintenance.refresh_daily_occupancy(hist, g, n, path, landings[-1]) == 0
     incremental = Counter(maintenance.read_daily_occupancy(spark, path).collect())
     whole = maintenance.daily_occupancy(hist, g, n).select(*maintenance.DAILY_KEYS, "sum_br_node_bytes")
     assert incremental == Counter(whole.collect())
