@@ -17,6 +17,12 @@ others, form a class.
    bucket of n texts costs at most 2n pairs.
 3. The shingle multisets of each pair are compared exactly.
 4. Links are contracted to classes in rounds of joins, each round stored.
+5. Buckets that still hold several classes get HUBS other texts to compare with,
+   chosen anew for every bucket and round.  Only texts of other classes whose
+   signatures agree well enough are compared, so groups of copies cost nothing
+   here.  This goes on until a round finds no link.
+   Buckets of up to about 40 differing texts are settled this way; in larger ones
+   a link that meets no hub in any shared bucket can stay unseen.
 
 Exact copies are one text from the first step on, whatever their number.
 
@@ -32,7 +38,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockflow.llm.batches import bound_batches
@@ -45,6 +51,9 @@ SIMILARITY = 0.8
 BANDS = 25
 BAND_ROWS = 5
 SLOTS = BANDS * BAND_ROWS
+HUBS = 16
+#: Slots in which signatures of linked texts agree at least: three standard errors below the expected number.
+AGREEING = int(SLOTS * SIMILARITY - 3 * (SLOTS * SIMILARITY * (1 - SIMILARITY)) ** 0.5)
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -120,7 +129,7 @@ def signatures(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sketch(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """key, content (hash of the text) and bands of every document."""
+    """key, content (hash of the text), bands and slots (a byte of each signature slot) of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,13 +141,15 @@ def _sketch(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
                     band = mix(band * _STEP + rows[:, :, k])
                 ends = np.concatenate([[0], np.cumsum(some * BANDS)]).astype(np.int32)
                 bands = pa.ListArray.from_arrays(pa.array(ends), pa.array(band[some].reshape(-1).view(np.int64)))
+                slots = pa.array([row.tobytes() for row in found.astype(np.uint8)], pa.binary())
                 part = batch.slice(chunk.first, len(chunk))
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), bands], names=["key", "content", "bands"])
+                columns = [part.column(0), part.column(1), bands, slots]
+                yield pa.RecordBatch.from_arrays(columns, names=["key", "content", "bands", "slots"])
 
     kind = docs.schema[id_column].dataType.simpleString()
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     rows = docs.select(F.col(id_column).alias("key"), content_hash(text).alias("content"), text.alias("text"))
-    return rows.mapInArrow(run, f"key {kind}, content binary, bands array<bigint>")
+    return rows.mapInArrow(run, f"key {kind}, content binary, bands array<bigint>, slots binary")
 
 
 def content_hash(text):
@@ -155,6 +166,36 @@ def _candidates(texts: DataFrame) -> DataFrame:
     return near.select(F.explode(hubs).alias("hub"), F.col("content").alias("member")).distinct()
 
 
+def _mixed_buckets(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """(band, content, component, slots) of the texts in buckets that hold several classes and have uncompared pairs."""
+    named = texts.join(labels.withColumnRenamed("node", "content"), "content", "left")
+    named = named.withColumn("component", F.coalesce("component", "content"))
+    members = named.select("content", "component", F.explode("bands").alias("band"))
+    classes_in = members.groupBy("band").agg(
+        F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")
+    )
+    # Up to three texts, the first and last one have met all others.
+    mixed = classes_in.where("n > 3 and low < high").select("band")
+    return members.join(mixed, "band", "left_semi").join(named.select("content", "slots"), "content")
+
+
+def _further_candidates(members: DataFrame, turn: int) -> DataFrame:
+    """Pairs (hub, member) of different classes with similar signatures, for HUBS texts of every bucket."""
+    order = Window.partitionBy("band").orderBy(F.xxhash64("content", "band", F.lit(turn)), "content")
+    hubs = members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= HUBS)
+    hubs = hubs.select("band", F.col("content").alias("hub"), F.col("component").alias("other"), F.col("slots").alias("hub_slots"))
+    both = members.join(hubs, "band").where("component <> other")
+    both = both.select(F.least("hub", "content").alias("hub"), F.greatest("hub", "content").alias("member"), "hub_slots", "slots")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, SLOTS) for i in (2, 3))
+            near = pa.array((x == y).sum(axis=1) >= AGREEING)
+            yield batch.select([0, 1]).filter(near)
+
+    return both.mapInArrow(run, "hub binary, member binary").distinct()
+
+
 def overlaps(left: pa.Array, right: pa.Array) -> np.ndarray:
     """Weighted Jaccard similarity of the shingle multisets of each pair of texts."""
     left, right = left.cast(pa.large_string()), right.cast(pa.large_string())
@@ -240,12 +281,33 @@ def classes(
     folder = job_dir(spark, "near_duplicates", fresh=True)
     _sketch(docs, id_column, text_column).write.parquet(f"{folder}/sketches")
     sketches = spark.read.parquet(f"{folder}/sketches")
-    _candidates(sketches.groupBy("content").agg(F.first("bands").alias("bands"))).write.parquet(f"{folder}/pairs")
+    signed = sketches.groupBy("content").agg(F.first("bands").alias("bands"), F.first("slots").alias("slots"))
+    _candidates(signed).write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     texts = docs.select(content_hash(text).alias("content"), text.alias("text")).groupBy("content").agg(F.first("text").alias("text"))
     _links(pairs, texts).write.parquet(f"{folder}/links")
     labels = components(spark, spark.read.parquet(f"{folder}/links"))
+    turn = 0
+    while True:
+        turn += 1
+        _mixed_buckets(signed, labels).write.parquet(f"{folder}/mixed-{turn}")
+        mixed = spark.read.parquet(f"{folder}/mixed-{turn}")
+        if mixed.isEmpty():
+            break
+        if turn == 1:
+            # Only texts of mixed buckets can still gain links.
+            unsettled = mixed.select("content").distinct()
+            texts.join(unsettled, "content", "left_semi").write.parquet(f"{folder}/texts")
+            texts = spark.read.parquet(f"{folder}/texts")
+            signed.join(unsettled, "content", "left_semi").write.parquet(f"{folder}/signed")
+            signed = spark.read.parquet(f"{folder}/signed")
+        _further_candidates(mixed, turn).write.parquet(f"{folder}/pairs-{turn}")
+        _links(spark.read.parquet(f"{folder}/pairs-{turn}"), texts).write.parquet(f"{folder}/links-{turn}")
+        links = spark.read.parquet(f"{folder}/links-{turn}")
+        if links.isEmpty():
+            break
+        labels = components(spark, links.union(labels.select("node", "component")))
     counted = sketches.groupBy("content").agg(F.min("key").alias("key"), F.count("*").alias("n"))
     counted = counted.join(labels.withColumnRenamed("node", "content"), "content", "left")
     counted = counted.withColumn("component", F.coalesce("component", "content"))
