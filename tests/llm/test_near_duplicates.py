@@ -40,8 +40,7 @@ def corpus():
     return [*texts, "one two", "one  two", "two one", "a b c d e", None, "", "", "x " * 500, "x " * 480]
 
 
-def test_classes_match_all_pairs(spark):
-    texts = corpus()
+def all_pairs_classes(texts):
     parent = list(range(len(texts)))
 
     def root(i):
@@ -54,13 +53,32 @@ def test_classes_match_all_pairs(spark):
             if (a or "") == (texts[j] or "") or similarity(a, texts[j]) >= 0.8:
                 x, y = root(i), root(j)
                 parent[max(x, y)] = min(x, y)
+    return {i: root(i) for i in range(len(texts))}
+
+
+def found_classes(rows, labelled):
+    return {r.key: r.class_id for r in rows.join(labelled, "content").collect()}
+
+
+def test_classes_match_all_pairs(spark):
+    texts = corpus()
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
-    rows, labelled = nd.classes(spark, docs)
-    got = {r.key: r.class_id for r in rows.join(labelled, "content").collect()}
-    assert got == {i: root(i) for i in range(len(texts))}
+    got = found_classes(*nd.classes(spark, docs))
+    assert got == all_pairs_classes(texts)
     assert sorted(r.doc_id for r in nd.keep_one(spark, docs).collect()) == sorted(set(got.values()))
 
 
+def test_links_between_texts_that_are_no_hubs(spark):
+    # Edits of one text share all buckets, though few of them are similar enough to each other.
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(200)]
+    texts = [" ".join(changed(base, rng, 3)) for _ in range(100)]
+    expected = all_pairs_classes(texts)
+    assert 10 < len(set(expected.values())) < 100
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert found_classes(*nd.classes(spark, docs)) == expected
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = random.Random(3)
     pairs = []
