@@ -21,8 +21,8 @@ others, form a class.
    chosen anew for every bucket and round.  Only texts of other classes whose
    signatures agree well enough are compared, so groups of copies cost nothing
    here.  This goes on until a round finds no link.
-   Buckets of up to about 40 differing texts are settled this way; in larger ones
-   a link that meets no hub in any shared bucket can stay unseen.
+   A link that meets no hub in any shared bucket stays unseen; that is unlikely
+   in buckets of a few dozen texts and more likely in larger ones.
 
 Exact copies are one text from the first step on, whatever their number.
 
