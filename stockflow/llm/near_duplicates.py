@@ -17,12 +17,12 @@ others, form a class.
    bucket of n texts costs at most 2n pairs.
 3. The shingle multisets of each pair are compared exactly.
 4. Links are contracted to classes in rounds of joins, each round stored.
-5. Buckets that still hold several classes get HUBS other texts to compare with,
-   chosen anew for every bucket and round.  Only texts of other classes whose
-   signatures agree well enough are compared, so groups of copies cost nothing
-   here.  This goes on until a round finds no link.
-   A link that meets no hub in any shared bucket stays unseen; that is unlikely
-   in buckets of a few dozen texts and more likely in larger ones.
+5. In buckets that still hold several classes every text meets every text of the
+   other classes.  Signatures are compared first, in memory, and only pairs that
+   agree well enough are compared exactly.  A first turn takes the best partner of
+   each text, which joins most classes; the second turn takes all pairs left, so
+   that no link inside a bucket stays unseen.  Groups of copies and settled
+   classes cost nothing here.
 
 Exact copies are one text from the first step on, whatever their number.
 
@@ -38,7 +38,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.llm.batches import bound_batches
@@ -51,7 +51,9 @@ SIMILARITY = 0.8
 BANDS = 25
 BAND_ROWS = 5
 SLOTS = BANDS * BAND_ROWS
-HUBS = 16
+#: Texts of a bucket that one task holds on each side; larger buckets are compared block by block.
+BLOCK = 32_768
+_TILE = 512
 #: Slots in which signatures of linked texts agree at least: three standard errors below the expected number.
 AGREEING = int(SLOTS * SIMILARITY - 3 * (SLOTS * SIMILARITY * (1 - SIMILARITY)) ** 0.5)
 
@@ -167,7 +169,7 @@ def _candidates(texts: DataFrame) -> DataFrame:
 
 
 def _mixed_buckets(texts: DataFrame, labels: DataFrame) -> DataFrame:
-    """(band, content, component, slots) of the texts in buckets that hold several classes and have uncompared pairs."""
+    """(band, n, content, component, slots) of the texts in buckets of n texts that hold several classes and have uncompared pairs."""
     named = texts.join(labels.withColumnRenamed("node", "content"), "content", "left")
     named = named.withColumn("component", F.coalesce("component", "content"))
     members = named.select("content", "component", F.explode("bands").alias("band"))
@@ -175,25 +177,70 @@ def _mixed_buckets(texts: DataFrame, labels: DataFrame) -> DataFrame:
         F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")
     )
     # Up to three texts, the first and last one have met all others.
-    mixed = classes_in.where("n > 3 and low < high").select("band")
-    return members.join(mixed, "band", "left_semi").join(named.select("content", "slots"), "content")
-
-
-def _further_candidates(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs (hub, member) of different classes with similar signatures, for HUBS texts of every bucket."""
-    order = Window.partitionBy("band").orderBy(F.xxhash64("content", "band", F.lit(turn)), "content")
-    hubs = members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= HUBS)
-    hubs = hubs.select("band", F.col("content").alias("hub"), F.col("component").alias("other"), F.col("slots").alias("hub_slots"))
-    both = members.join(hubs, "band").where("component <> other")
-    both = both.select(F.least("hub", "content").alias("hub"), F.greatest("hub", "content").alias("member"), "hub_slots", "slots")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, SLOTS) for i in (2, 3))
-            near = pa.array((x == y).sum(axis=1) >= AGREEING)
-            yield batch.select([0, 1]).filter(near)
-
-    return both.mapInArrow(run, "hub binary, member binary").distinct()
+    mixed = classes_in.where("n > 3 and low < high").select("band", "n")
+    return members.join(mixed, "band").join(named.select("content", "slots"), "content")
+
+
+def agreeing(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """In how many slots each signature of ``x`` agrees with each of ``y``; both hold one row per slot."""
+    total = np.zeros((x.shape[1], y.shape[1]), np.uint8)
+    same = np.empty(total.shape, bool)
+    for a, b in zip(x, y, strict=True):
+        np.equal(a[:, None], b, out=same)
+        total += same.view(np.uint8)
+    return total
+
+
+def _similar(table: pa.Table, nearest: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers of the pairs of different classes with similar signatures, between two blocks or within one."""
+    block = table["block"].to_numpy()
+    component = table["component"].combine_chunks().dictionary_encode().indices.to_numpy()
+    slots = np.frombuffer(b"".join(table["slots"].to_pylist()), np.uint8).reshape(-1, SLOTS)
+    # Classes stand together, so that tiles of a single one are passed over.
+    order = np.lexsort((component, block))
+    component, slots = component[order], np.ascontiguousarray(slots[order].T)
+    middle = int(np.searchsorted(block[order], block.max()))
+    within = middle == 0
+    for i in range(0, len(order) if within else middle, _TILE):
+        left = slice(i, min(i + _TILE, len(order) if within else middle))
+        for j in range(i if within else middle, len(order), _TILE):
+            right = slice(j, j + _TILE)
+            other = component[left, None] != component[right]
+            if not other.any():
+                continue
+            found = agreeing(slots[:, left], slots[:, right]) * other
+            near = found >= AGREEING
+            if nearest:
+                near &= (found == found.max(axis=1, keepdims=True)) | (found == found.max(axis=0))
+            elif within and i == j:
+                near = np.triu(near)
+            x, y = np.nonzero(near)
+            if nearest:
+                # One partner each is enough.
+                some = np.union1d(np.unique(x, return_index=True)[1], np.unique(y, return_index=True)[1])
+                x, y = x[some], y[some]
+            yield order[x + i], order[y + j]
+
+
+def _further_candidates(members: DataFrame, nearest: bool) -> DataFrame:
+    """Pairs (hub, member) of different classes in a bucket with similar signatures; with ``nearest``, at least the best of each text."""
+    blocks = F.ceil(F.col("n") / BLOCK)
+    rows = members.select("band", "content", "component", "slots", F.pmod(F.xxhash64("content"), blocks).alias("block"), blocks.alias("blocks"))
+    # Each block meets every other one and itself.
+    rows = rows.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    rows = rows.select("band", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "content", "component", "slots", "block")
+
+    def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches)
+        if key[1] != key[2] and len(pc.unique(table["block"])) < 2:
+            return
+        content = table["content"].combine_chunks()
+        for x, y in _similar(table, nearest):
+            a, b = content.take(pa.array(x)), content.take(pa.array(y))
+            first = pc.less(a, b)
+            yield pa.RecordBatch.from_arrays([pc.if_else(first, a, b), pc.if_else(first, b, a)], names=["hub", "member"])
+
+    return rows.groupBy("band", "low", "high").applyInArrow(run, "hub binary, member binary").distinct()
 
 
 def overlaps(left: pa.Array, right: pa.Array) -> np.ndarray:
@@ -288,26 +335,23 @@ def classes(
     texts = docs.select(content_hash(text).alias("content"), text.alias("text")).groupBy("content").agg(F.first("text").alias("text"))
     _links(pairs, texts).write.parquet(f"{folder}/links")
     labels = components(spark, spark.read.parquet(f"{folder}/links"))
-    turn = 0
-    while True:
-        turn += 1
+    for turn, nearest in enumerate((True, False)):
         _mixed_buckets(signed, labels).write.parquet(f"{folder}/mixed-{turn}")
         mixed = spark.read.parquet(f"{folder}/mixed-{turn}")
         if mixed.isEmpty():
             break
-        if turn == 1:
+        if turn == 0:
             # Only texts of mixed buckets can still gain links.
             unsettled = mixed.select("content").distinct()
             texts.join(unsettled, "content", "left_semi").write.parquet(f"{folder}/texts")
             texts = spark.read.parquet(f"{folder}/texts")
             signed.join(unsettled, "content", "left_semi").write.parquet(f"{folder}/signed")
             signed = spark.read.parquet(f"{folder}/signed")
-        _further_candidates(mixed, turn).write.parquet(f"{folder}/pairs-{turn}")
+        _further_candidates(mixed, nearest).write.parquet(f"{folder}/pairs-{turn}")
         _links(spark.read.parquet(f"{folder}/pairs-{turn}"), texts).write.parquet(f"{folder}/links-{turn}")
         links = spark.read.parquet(f"{folder}/links-{turn}")
-        if links.isEmpty():
-            break
-        labels = components(spark, links.union(labels.select("node", "component")))
+        if not links.isEmpty():
+            labels = components(spark, links.union(labels.select("node", "component")))
     counted = sketches.groupBy("content").agg(F.min("key").alias("key"), F.count("*").alias("n"))
     counted = counted.join(labels.withColumnRenamed("node", "content"), "content", "left")
     counted = counted.withColumn("component", F.coalesce("component", "content"))

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from stockflow.llm import near_duplicates as nd
 from stockflow.llm.spans import chunks
 
 
+@cache
 def shingle_counts(text):
     words = (text or "").split()
     if len(words) < 5:
@@ -68,13 +71,25 @@ def test_classes_match_all_pairs(spark):
     assert sorted(r.doc_id for r in nd.keep_one(spark, docs).collect()) == sorted(set(got.values()))
 
 
+def test_no_link_inside_a_bucket_is_lost(spark, monkeypatch):
+    # One bucket for all texts, few of them similar, and small blocks, so that it spans several.
+    sketch = nd._sketch
+    monkeypatch.setattr(nd, "_sketch", lambda *a: sketch(*a).withColumn("bands", F.array(F.lit(1).cast("long"))))
+    monkeypatch.setattr(nd, "BLOCK", 100, raising=False)
+    rng = random.Random(8)
+    texts = [" ".join(f"t{i}w{k}" for k in range(100)) for i in range(300)]
+    texts += [" ".join(changed(text.split(), rng, 1)) for text in texts[:5]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert found_classes(*nd.classes(spark, docs)) == {i: i if i < 300 else i - 300 for i in range(305)}
+
+
 def test_links_between_texts_that_are_no_hubs(spark):
     # Edits of one text share all buckets, though few of them are similar enough to each other.
     rng = random.Random(5)
     base = [f"w{i}" for i in range(200)]
-    texts = [" ".join(changed(base, rng, 3)) for _ in range(100)]
+    texts = [" ".join(changed(base, rng, 3)) for _ in range(250)]
     expected = all_pairs_classes(texts)
-    assert 10 < len(set(expected.values())) < 100
+    assert 10 < len(set(expected.values())) < 250
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert found_classes(*nd.classes(spark, docs)) == expected
 
