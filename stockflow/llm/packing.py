@@ -170,13 +170,13 @@ def pack(spark: SparkSession, pieces: DataFrame, capacity: int = CAPACITY) -> Da
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document of the table set, packed."""
+    """Where each piece of every document of the table set stands in the packed sequences, with a checksum of its token ids."""
     bound_batches(spark)
-    return pack_texts(spark, read_table(spark, tables_dir, "documents"))
+    packed = pack_texts(spark, read_table(spark, tables_dir, "documents"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def pack_texts(spark: SparkSession, docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """Where each piece of each document stands in the packed sequences, with a checksum of its token ids."""
+    """The token ids of each piece of each document, with its place in the packed sequences."""
     pieces = tokenise(docs, vocabulary or vocabulary_path("byte_bpe_50k.tiktoken"))
-    checked = pieces.select(F.col("key").alias("doc_id"), "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack(spark, checked)
+    return pack(spark, pieces.withColumnRenamed("key", "doc_id"))

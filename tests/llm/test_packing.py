@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-import zlib
 from collections import defaultdict
 from itertools import combinations_with_replacement
 
@@ -31,7 +30,7 @@ def test_pieces_hold_the_tokens_of_the_published_tokeniser(spark):
         found = sorted(pieces[i], key=lambda r: r.piece)
         assert [r.piece for r in found] == list(range(len(found)))
         assert sum(r.length for r in found) == len(ids) and len(found) == -(-len(ids) // 2048)
-        assert all(zlib.crc32(ids[r.start : r.start + r.length].tobytes()) == r.ids_crc32 for r in found)
+        assert all(ids[r.start : r.start + r.length].tobytes() == bytes(r.ids) for r in found)
     for placed in sequences.values():
         end = 0
         for offset, length in sorted(placed):
