@@ -52,13 +52,16 @@ def learn(labelled: DataFrame, text_column: str = "text", lang_column: str = "la
     first by a hash of the text, and at most SAMPLE_CHARS characters of each.
     """
     rows = labelled.select(F.col(lang_column).alias("lang"), F.col(text_column).alias("text")).dropna()
-    counts = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
+    # Copies of a text are sampled as one, so the share to sample follows from the number of different texts.
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 40))
+    copies = rows.groupBy("lang", place.alias("place")).count()
+    found = copies.groupBy("lang").agg(F.sum("count").alias("n"), F.count("*").alias("texts")).collect()
+    counts = {r.lang: r.n for r in found}
     if not counts:
         return {}
     # Thin out by hash first, so that only about as many texts as needed are ordered.
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 40))
     share = F.lit(0)
-    for lang, n in counts.items():
+    for lang, n in ((r.lang, r.texts) for r in found):
         share = F.when(F.col("lang") == lang, min(1 << 40, int(4 * SAMPLE_DOCUMENTS / n * (1 << 40)))).otherwise(share)
     sampled = (
         rows.select("lang", place.alias("place"), F.substring("text", 1, SAMPLE_CHARS).alias("text"), share.alias("share"))

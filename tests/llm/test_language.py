@@ -39,6 +39,11 @@ def test_odd_rows(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 1, 3, 5, 6]
 
 
+def test_copies_do_not_crowd_out_other_texts(spark):
+    rows = spark.range(200_000).selectExpr("if(id < 10, concat('word', char(97 + id)), 'copy') as text", "'xx' as lang")
+    assert set(language.learn(rows)["xx"].split()) == {b"copy", *(b"word%c" % (97 + i) for i in range(10))}
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "some words", None)], "doc_id long, text string, lang string")
     assert language.learn(docs) == {}
