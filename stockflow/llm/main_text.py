@@ -4,7 +4,8 @@ All pages of a host are merged into one tree of presentation: a node is a path o
 elements with their classes.  A node shown alike on every page, with the same
 content, belongs to the site and not to the page.  Its importance combines the
 entropy of its layouts with how much of its content is its own; branches of low
-importance are cut from every page.  Elements that name their purpose (menus,
+importance are cut from every page, but for those that hold nearly all of its text.
+Pages of a host with the same texts and layouts count once.  Elements that name their purpose (menus,
 forms, adverts, reader comments) are cut without counting, which also serves hosts
 with few pages.
 
@@ -12,7 +13,7 @@ The tree is never built in one place: nodes are counted by host and path, and
 only the paths to cut come back to the pages.
 
 Defined cases: null or empty html gives an empty text; pages without a usable url
-share one nameless host; repeated rows are pages of their own; markup that is never
+share one nameless host; repeated rows each get their text; markup that is never
 closed ends with the page.
 """
 
@@ -23,6 +24,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +36,7 @@ from stockflow.sources.tables import read_table
 
 MIN_PAGES = 10
 MIN_IMPORTANCE = 0.15
+NEARLY_ALL = 0.9
 
 _BLOCKS = set(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6"
@@ -135,16 +138,18 @@ def blocks(html: str) -> tuple[list[tuple[str, tuple[int, ...], bool]], dict[int
     return out, layouts
 
 
-def _node_rows(host: str, html: str) -> Iterator[tuple[str, int, bool, int]]:
-    """host, path, whether it counts a layout, and the hash of the layout or content; once per page each."""
+def _nodes(html: str) -> list[tuple[int, bool, int]]:
+    """path, whether it counts a layout, and the hash of the layout or content, of every style node of a page."""
     found, layouts = blocks(html)
     content = defaultdict(list)
     for text, paths, _ in found:
         for path in paths:
             content[path].append(text)
+    out = []
     for path, texts in content.items():
-        yield host, path, False, xxhash.xxh64_intdigest("\n".join(texts)) >> 1
-        yield host, path, True, xxhash.xxh64_intdigest(" ".join(layouts.get(path, ()))) >> 1
+        out.append((path, False, xxhash.xxh64_intdigest("\n".join(texts)) >> 1))
+        out.append((path, True, xxhash.xxh64_intdigest(" ".join(layouts.get(path, ()))) >> 1))
+    return out
 
 
 _HOST = r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)"
@@ -155,19 +160,24 @@ def low_branches(pages: DataFrame, url_column: str = "url", html_column: str = "
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = defaultdict(int)
+            different = {}
             for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                for row in _node_rows(host, html or ""):
-                    counts[row] += 1
-            columns = list(zip(*counts, strict=True)) or [[], [], [], []]
-            kinds = [pa.string(), pa.int64(), pa.bool_(), pa.int64()]
-            arrays = [pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)]
-            yield pa.RecordBatch.from_arrays([*arrays, pa.array(counts.values(), pa.int64())], names=["host", "path", "layout", "hash", "n"])
+                nodes = _nodes(html or "")
+                different[host, xxhash.xxh128_digest(repr(nodes))] = nodes
+            hosts, pages = zip(*different, strict=True) if different else ((), ())
+            path, layout, digest = zip(*(n for nodes in different.values() for n in nodes), strict=True) if any(different.values()) else ((), (), ())
+            ends = np.cumsum([0, *map(len, different.values())]).astype(np.int32)
+            nodes = pa.StructArray.from_arrays([pa.array(path, pa.int64()), pa.array(layout, pa.bool_()), pa.array(digest, pa.int64())], names=["path", "layout", "hash"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hosts, pa.string()), pa.array(pages, pa.binary()), pa.ListArray.from_arrays(pa.array(ends), nodes)], names=["host", "page", "nodes"]
+            )
 
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_column).cast("string"), F.lit("")), _HOST, 1))
     rows = pages.select(host.alias("host"), F.col(html_column).cast("string").alias("html"))
-    seen = rows.mapInArrow(run, "host string, path bigint, layout boolean, hash bigint, n bigint")
-    seen = seen.groupBy("host", "path", "layout", "hash").agg(F.sum("n").alias("n"))
+    seen = rows.mapInArrow(run, "host string, page binary, nodes array<struct<path:bigint,layout:boolean,hash:bigint>>")
+    # Copies of a page say nothing about what its site repeats.
+    seen = seen.groupBy("host", "page").agg(F.first("nodes").alias("nodes")).select("host", F.inline("nodes"))
+    seen = seen.groupBy("host", "path", "layout", "hash").agg(F.count("*").alias("n"))
     # Over m pages, a layout or content on n of them adds n/m * log_m(n) to what its node shares between pages.
     nodes = seen.groupBy("host", "path", "layout").agg(F.sum("n").alias("m"), F.sum(F.col("n") * F.log("n")).alias("shared"))
     own = (1 - F.col("shared") / (F.col("m") * F.log("m"))).alias("own")
@@ -178,7 +188,14 @@ def low_branches(pages: DataFrame, url_column: str = "url", html_column: str = "
 
 def page_text(html: str, cut: set[int]) -> str:
     """The blocks of a page outside the cut branches, one per line; only those in the article if it has one."""
-    found = [(text, article) for text, paths, article in blocks(html)[0] if cut.isdisjoint(paths)]
+    whole = blocks(html)[0]
+    held = defaultdict(int)
+    for text, paths, _ in whole:
+        for path in cut.intersection(paths):
+            held[path] += len(text)
+    most = NEARLY_ALL * sum(len(text) for text, _, _ in whole)
+    cut = {path for path, n in held.items() if n < most}
+    found = [(text, article) for text, paths, article in whole if cut.isdisjoint(paths)]
     if any(article for _, article in found):
         found = [f for f in found if f[1]]
     return "\n".join(text for text, _ in found)

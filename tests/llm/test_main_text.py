@@ -30,3 +30,19 @@ def test_site_branches_are_cut_where_pages_agree(spark):
     want = [(i, f"text number {i}\nsecond text number {i}") for i in [0, *range(30)]]
     assert got == [*want, (99, "Welcome to our site\nalone\nsecond alone\nCall us"), (100, "")]
     assert main_text.extract(spark, pages.limit(0)).count() == 0
+
+
+def test_copies_of_a_page_do_not_empty_a_host(spark):
+    page = "<body><div class=top>Welcome to our site</div><div class=text><p>{0}</p><p>second {0}</p></div></body>"
+    rows = [(i, "http://copies.example/", page.format("the same text")) for i in range(300)]
+    rows += [(i, "http://mixed.example/", page.format("copy" if i < 600 else f"text number {i}")) for i in range(300, 630)]
+    got = {r.key: r.text for r in main_text.extract(spark, spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {got[i] for i in range(300)} == {"Welcome to our site\nthe same text\nsecond the same text"}
+    assert {got[i] for i in range(300, 600)} == {"copy\nsecond copy"}
+    assert all(got[i] == f"text number {i}\nsecond text number {i}" for i in range(600, 630))
+
+
+def test_branch_with_nearly_all_text_stays():
+    html = "<body><p>" + "word " * 50 + "</p></body>"
+    everything = {path for _, paths, _ in main_text.blocks(html)[0] for path in paths}
+    assert main_text.page_text(html, everything) == " ".join(["word"] * 50)
