@@ -7,7 +7,8 @@ entropy of its layouts with how much of its content is its own; branches of low
 importance are cut from every page, but for those that hold nearly all of its text.
 Pages of a host with the same texts and layouts count once.  Elements that name their purpose (menus,
 forms, adverts, reader comments) are cut without counting, which also serves hosts
-with few pages.
+with few pages.  A class or id is only a hint: it counts if all its words speak of
+clutter or its place, and an element that holds most of the page's text stays.
 
 The tree is never built in one place: nodes are counted by host and path, and
 only the paths to cut come back to the pages.
@@ -22,6 +23,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 
 import numpy as np
@@ -52,6 +54,12 @@ _CUT_NAMES = set(
     " share sharing social related recommended widget toolbar pagination search login".split()
 )
 _HEADER_NAMES = {"header", "masthead"}
+_COMMENT_NAMES = {"comment", "comments"}
+# Words that say where or how an element stands, not what it holds.
+_PLACE_NAMES = set(
+    "site page main global primary secondary top bottom left right header inner outer box bar list item items link links button buttons icon icons"
+    " container wrapper wrap area section block slot unit form".split()
+)
 _CUT_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alert", "menu"}
 # An element of these kinds ends when the next of its kind starts.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -63,23 +71,32 @@ _NAME = re.compile(r"[a-z]+")
 
 
 class Element:
-    """An open element: its place in the style tree, and whether it is cut or inside the article."""
+    """An open element: its place in the style tree, whether it is cut or inside the article, and the elements around it named like clutter."""
+
+    __slots__ = ("tag", "path", "cut", "article", "hints")
+
+    def __init__(self, tag: str, path: int, cut: bool, article: bool, hints: tuple[int, ...]):
+        self.tag, self.path, self.cut, self.article, self.hints = tag, path, cut, article, hints
 
-    __slots__ = ("tag", "path", "cut", "article", "layout")
 
-    def __init__(self, tag: str, path: int, cut: bool, article: bool):
-        self.tag, self.path, self.cut, self.article, self.layout = tag, path, cut, article, []
+@lru_cache(100_000)
+def _speaks_of(name: str, kind: str) -> bool:
+    """Whether a class or id as a whole names clutter, a header or comments."""
+    words, wanted = set(_NAME.findall(name)), {"clutter": _CUT_NAMES, "header": _HEADER_NAMES, "comments": _COMMENT_NAMES}[kind]
+    return bool(words & wanted) and words <= wanted | _PLACE_NAMES
 
 
-def _open(tag: str, attributes: str, parent: Element) -> Element:
+def _open(tag: str, attributes: str, parent: Element, number: int) -> Element:
     found = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _ATTRIBUTE.finditer(attributes)} if attributes else {}
-    names = set(_NAME.findall(f"{found.get('class', '')} {found.get('id', '')}"))
+    whole = f"{found.get('class', '')} {found.get('id', '')}"
+    names = set(_NAME.findall(whole))
     article = parent.article or tag in ("article", "main") or found.get("role") == "main"
     cut = parent.cut or tag in _CUT_TAGS or found.get("role") in _CUT_ROLES
-    if tag not in ("html", "body", "main") and not (tag == "article" and not names & {"comment", "comments"}):
-        cut = cut or bool(names & _CUT_NAMES) or not article and (tag == "header" or bool(names & _HEADER_NAMES))
+    cut = cut or tag == "header" and not article
+    kinds = () if tag in ("html", "body", "main") else ("comments",) if tag == "article" else ("clutter",) if article else ("clutter", "header")
+    hint = any(_speaks_of(name, kind) for name in whole.split() for kind in kinds)
     label = f"{tag}.{' '.join(sorted(names))}"
-    return Element(tag, xxhash.xxh64_intdigest(label, parent.path) >> 1, cut, article)
+    return Element(tag, xxhash.xxh64_intdigest(label, parent.path) >> 1, cut, article, (*parent.hints, number) if hint else parent.hints)
 
 
 def blocks(html: str) -> tuple[list[tuple[str, tuple[int, ...], bool]], dict[int, list[str]]]:
@@ -87,15 +104,15 @@ def blocks(html: str) -> tuple[list[tuple[str, tuple[int, ...], bool]], dict[int
 
     A block is its text, the paths from the root to it, and whether it stands in an article.
     """
-    root = Element("", 0, False, False)
-    stack, text, out, layouts = [root], [], [], defaultdict(list)
+    root = Element("", 0, False, False, ())
+    stack, text, out, children = [root], [], [], []
 
     def flush() -> None:
         if text:
             found = " ".join(unescape("".join(text)).split())
             text.clear()
             if found and not stack[-1].cut:
-                out.append((found, tuple(e.path for e in stack[1:]), stack[-1].article))
+                out.append((found, tuple(e.path for e in stack[1:]), stack[-1].article, stack[-1].hints))
 
     at = 0
     while match := _TOKEN.match(html, at):
@@ -114,6 +131,8 @@ def blocks(html: str) -> tuple[list[tuple[str, tuple[int, ...], bool]], dict[int
                     if stack[i].tag == tag:
                         if stack[i].cut and not stack[i - 1].cut:
                             text.clear()
+                        elif stack[-1].hints != stack[i - 1].hints:
+                            flush()
                         del stack[i:]
                         break
             elif tag not in _EMPTY:
@@ -128,14 +147,23 @@ def blocks(html: str) -> tuple[list[tuple[str, tuple[int, ...], bool]], dict[int
                     end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
                     at = end.end() if end else len(html)
                     continue
-                element = _open(tag, attributes, stack[-1])
-                if not element.cut:
-                    layouts[stack[-1].path].append(tag)
-                elif not stack[-1].cut:
+                element = _open(tag, attributes, stack[-1], at)
+                if element.cut != stack[-1].cut or element.hints != stack[-1].hints:
                     flush()
+                if not element.cut:
+                    children.append((stack[-1].path, tag, element.hints))
                 stack.append(element)
     flush()
-    return out, layouts
+    held = defaultdict(int)
+    for found, _, _, hints in out:
+        for hint in hints:
+            held[hint] += len(found)
+    half = sum(len(found) for found, *_ in out) / 2
+    layouts = defaultdict(list)
+    for path, tag, hints in children:
+        if all(held[hint] > half for hint in hints):
+            layouts[path].append(tag)
+    return [(found, paths, article) for found, paths, article, hints in out if all(held[hint] > half for hint in hints)], layouts
 
 
 def _nodes(html: str) -> list[tuple[int, bool, int]]:

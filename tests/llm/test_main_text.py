@@ -14,6 +14,14 @@ def test_named_clutter_markup_and_references():
     assert main_text.page_text(html, set()) == "A & B\nOne two three\ncafé xy\ni1\ni2\nlast"
 
 
+def test_clutter_words_in_names_of_articles():
+    body = "<p>The first paragraph of an article.</p><p>And a second one.</p>"
+    want = "The first paragraph of an article.\nAnd a second one."
+    for name in ("content has-sidebar", "article-body no-ads", "elementor-widget-text-editor", "widget"):
+        assert main_text.page_text(f'<div class="main-menu">Home</div><div class="{name}">{body}</div><div id=comments>First!</div>', set()) == want
+        assert main_text.page_text(f'<article><div class="{name}">{body}</div><b>x<span class=ad>Buy</b></article>', set()) == want + "\nx"
+
+
 def test_page_without_article():
     assert main_text.page_text("plain <b>te</b>xt &lt;x&gt;<div>more 1 < 2</div>", set()) == "plain text <x>\nmore 1 < 2"
     assert main_text.page_text("", set()) == ""
