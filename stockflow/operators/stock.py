@@ -4,7 +4,8 @@
 aggregate function to every measure, or one function per measure.  Each
 result column is named ``<function>_<measure>``.  Measures are whole numbers
 (bytes are stored as doubles), so they are cast to ``bigint`` before
-aggregating, which keeps totals past 2^53 exact.
+aggregating, which keeps totals past 2^53 exact.  With ``wide`` sums are decimals of
+up to 38 digits, for totals beyond 64 bits; they combine before the shuffle alike.
 
 Summing several days without ``now`` among the keys gives byte-days, not
 occupancy; restrict the input to one day for a true stock figure.
@@ -24,6 +25,9 @@ from stockflow.schema import FUNCTIONS, MEASURES, MISSING_LABEL, normalise_name
 # Rows are ordered by dump instant, then replica, for first and last.
 FIRST_LAST_ORDER = ("now_sec", "block_name", "node_name")
 
+# Type of sums that may exceed 64 bits.
+WIDE = "decimal(38,0)"
+
 
 def _every_row(condition: Column) -> Column:
     """The condition, evaluated on every row.
@@ -58,10 +62,15 @@ def drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df if cond is None else df.filter(_every_row(cond))
 
 
-def _measure_expr(fn: str, measure: str) -> Column:
+def _total(measure: str, wide: bool) -> Column:
+    x = F.col(measure).cast("bigint")
+    return F.sum(x.cast(WIDE)) if wide else F.sum(x)
+
+
+def _measure_expr(fn: str, measure: str, wide: bool = False) -> Column:
     x = F.col(measure).cast("bigint")
     if fn == "sum":
-        agg = F.sum(x)
+        agg = _total(measure, wide)
     elif fn == "count":
         agg = F.count(x)
     elif fn == "min":
@@ -69,7 +78,7 @@ def _measure_expr(fn: str, measure: str) -> Column:
     elif fn == "max":
         agg = F.max(x)
     elif fn == "mean":
-        agg = F.try_divide(F.sum(x).cast("double"), F.count(x))
+        agg = F.try_divide(_total(measure, wide).cast("double"), F.count(x))
     elif fn == "first":
         agg = F.min_by(x, F.struct(*[F.col(c) for c in FIRST_LAST_ORDER]))
     elif fn == "last":
@@ -129,6 +138,7 @@ def aggregate(
     order: Sequence[str] | None = None,
     ascending: Sequence[bool] | bool | None = None,
     limit: int | None = None,
+    wide: bool = False,
 ) -> DataFrame:
     """Group by ``keys`` and aggregate each measure with its function.
 
@@ -140,7 +150,7 @@ def aggregate(
     ks = [normalise_name(k) for k in keys]
     if not ks:
         raise ValueError("give at least one key")
-    exprs = [_measure_expr(f, m) for f, m in pair_functions(measures, functions)]
+    exprs = [_measure_expr(f, m, wide) for f, m in pair_functions(measures, functions)]
     out = df.groupBy(*ks).agg(*exprs)
     if order:
         out = out.orderBy(*sort_columns(out, order, ascending))
@@ -166,6 +176,7 @@ def aggregate_labelled(
     order: Sequence[str] | None = None,
     ascending: Sequence[bool] | bool | None = None,
     limit: int | None = None,
+    wide: bool = False,
 ) -> DataFrame:
     """Aggregate snapshot rows by keys that include derived labels.
 
@@ -189,13 +200,13 @@ def aggregate_labelled(
     if "now" in wanted or any(f not in _DECOMPOSABLE for f, _ in pairs):
         labelled = enrich(df, groups, nodes, derived, on_unknown)
         labelled = where(labelled) if where else labelled
-        return aggregate(labelled, keys, measures, functions, order, ascending, limit)
+        return aggregate(labelled, keys, measures, functions, order, ascending, limit, wide)
     sources = list(dict.fromkeys(s for k in wanted for s in LABEL_SOURCES.get(k, [k])))
     parts: dict[str, Column] = {}
     for f, m in pairs:
         x = F.col(m).cast("bigint")
         if f in ("sum", "mean"):
-            parts[f"_sum_{m}"] = F.sum(x)
+            parts[f"_sum_{m}"] = _total(m, wide)
         if f in ("count", "mean"):
             parts[f"_count_{m}"] = F.count(x)
         if f == "min":

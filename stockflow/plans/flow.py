@@ -21,10 +21,7 @@ from stockflow.plans import inputs
 
 
 def _calendar(df: DataFrame, n_days: int) -> Calendar:
-    span = inputs.day_span(df)
-    if span is None:
-        raise ValueError("the snapshot history is empty")
-    return Calendar(span[0], span[1], n_days)
+    return Calendar(*(inputs.day_span(df) or inputs.NO_DAYS), n_days)
 
 
 def node_delta(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -190,7 +187,8 @@ def interval_bucket(spark: SparkSession, base_dir: str) -> DataFrame:
 def interval_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
     """First and last day of each seven-day interval; the last is cut at the end date."""
     cal = _calendar(inputs.snapshots(spark, base_dir), 7)
-    g = spark.range(1, cal.last + 1).select(F.col("id").cast("int").alias("g"))
+    last = 0 if (cal.start, cal.end) == inputs.NO_DAYS else cal.last
+    g = spark.range(1, last + 1).select(F.col("id").cast("int").alias("g"))
     return g.select("g", cal.first_day("g").alias("start"), cal.last_day("g").alias("end"))
 
 

@@ -12,6 +12,10 @@ from stockflow.sources import lookups as lookup_tables
 from stockflow.sources import tables
 
 
+# A span for histories without rows, on which nothing happens.
+NO_DAYS = (dt.date(1970, 1, 1), dt.date(1970, 1, 1))
+
+
 def snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.read_snapshots(spark, base_dir)
 

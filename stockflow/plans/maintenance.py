@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from stockflow.functions.calendar import day_bounds_sec, snapshot_day
 from stockflow.operators.stock import aggregate_labelled
 from stockflow.schema import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
+from stockflow.sources.folders import children
 from stockflow.sources.snapshot_csv import classify_lines
 
 LINE_KEY = ["dump_dir", "file_name", "line_no"]
@@ -177,6 +178,8 @@ def refresh_daily_occupancy(
 
 
 def read_daily_occupancy(spark: SparkSession, root: str) -> DataFrame:
-    """The daily table under ``root``."""
+    """The daily table under ``root``; empty before the first delivery."""
+    if children(spark, f"{root}/days") is None:
+        return spark.createDataFrame([], DAILY_SCHEMA).select(*DAILY_KEYS, "sum_br_node_bytes")
     df = spark.read.schema(DAILY_SCHEMA).parquet(f"{root}/days")
     return df.select(*DAILY_KEYS, "sum_br_node_bytes")

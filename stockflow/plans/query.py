@@ -30,8 +30,12 @@ def load_history(
     history: DataFrame | None = None,
     mode: str = "PERMISSIVE",
     today: dt.date | None = None,
+    margin: int = 0,
 ) -> DataFrame:
-    """Snapshot rows from a loaded DataFrame, one export (``fname``) or the dated dumps of ``basedir``."""
+    """Snapshot rows from a loaded DataFrame, one export (``fname``) or the dated dumps of ``basedir``.
+
+    ``margin`` reads dumps named up to so many days before and after the dates too.
+    """
     if history is not None:
         return history
     if fname:
@@ -39,7 +43,9 @@ def load_history(
     if not basedir:
         raise ValueError("give history, fname or basedir")
     start, end = dump_range.default_range(fromdate, todate, today or dt.datetime.now(dt.timezone.utc).date())
-    return dump_range.read_range(spark, basedir, start, end, mode)
+    spare = dt.timedelta(days=margin)
+    dump_range.check_range(start, end)
+    return dump_range.read_range(spark, basedir, start - spare, end + spare, mode)
 
 
 def _labelled(df: DataFrame, names: Sequence[str], groups: DataFrame | None, nodes: DataFrame | None) -> DataFrame:
@@ -69,6 +75,7 @@ def stock_query(
     interval: int = 1,
     on_unknown: str = "fail",
     hide_missing: bool = False,
+    wide: bool = False,
 ) -> DataFrame:
     """Group the selected snapshots by ``keys`` and aggregate ``results``.
 
@@ -76,7 +83,7 @@ def stock_query(
     the result is written into a new run-stamped folder under it and the
     written rows are returned.  ``on_unknown="null"`` labels ids missing from
     a lookup ``'null'`` instead of failing; ``hide_missing`` leaves out groups
-    with a missing key.  Naming the aggregation ``delta`` runs
+    with a missing key; ``wide`` gives sums as decimals, for totals beyond 64 bits.  Naming the aggregation ``delta`` runs
     :func:`delta_query` instead (one result, both dates, ``interval`` days);
     keys and order do not apply to it.
     """
@@ -101,7 +108,7 @@ def stock_query(
 
     out = aggregate_labelled(
         df, keys, results, aggregations, groups, nodes, on_unknown, where=where, where_labels=[filt[0]] if on_label else [],
-        order=order, ascending=asc, limit=limit,
+        order=order, ascending=asc, limit=limit, wide=wide,
     )
     if fout:
         path = sinks.write_run(out, fout, now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), header)
@@ -128,10 +135,11 @@ def delta_query(
 ) -> DataFrame:
     """Gross arrivals and departures of ``result`` per node and ``interval``-day period.
 
-    The dates bound both the dumps read and the calendar; the filter runs
-    before the flow is computed.
+    The dates bound the days on which dumps were taken.  A dump taken shortly before
+    midnight can lie in a folder named after the next day, so folders one day off are
+    read as well.  The filter runs before the flow is computed.
     """
-    df = load_history(spark, basedir, fname, fromdate, todate, history, mode)
+    df = load_history(spark, basedir, fname, fromdate, todate, history, mode, margin=1)
     if filt:
         df = filter_equals(_labelled(df, [filt[0]], groups, nodes), filt[0], filt[1])
     out = delta.node_delta(df, result, fromdate, todate, interval)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from stockflow.functions import snapshot_day
 from stockflow.operators import history
 from stockflow.operators.enrich import label_node_kind
-from stockflow.plans import files, quality
+from stockflow.plans import accounts, files, flow, lifecycle, quality
+from stockflow.schema import HISTORY_SCHEMA
 from stockflow.sources import lookups
 
 
@@ -111,3 +112,15 @@ def test_arrival_latency_ranks(snaps):
         for q, got in ((0.5, est[node].median_hours), (0.9, est[node].p90_hours)):
             lo, hi = sum(v < got for v in vs), sum(v <= got for v in vs)
             assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
+
+
+def test_jobs_over_an_empty_history(spark, scratch_dir, sf001):
+    for table in ("user_groups", "storage_nodes"):
+        spark.read.parquet(f"{sf001}/{table}.parquet").write.parquet(f"{scratch_dir}/{table}.parquet")
+    spark.createDataFrame([], HISTORY_SCHEMA).write.parquet(f"{scratch_dir}/replica_snapshots.parquet")
+    jobs = [
+        flow.node_delta, flow.interval_bounds, flow.vanished_replicas, flow.custodial_losses, flow.top_nodes_by_growth,
+        files.delta_report, files.daily_occupancy_table, accounts.storage_accounting, lifecycle.replica_change_history,
+    ]
+    for job in jobs:
+        assert job(spark, scratch_dir).count() == 0, job.__name__

@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import types as T
 
 from stockflow.plans import maintenance
 from stockflow.schema import SNAPSHOT_COLUMNS
@@ -157,6 +159,30 @@ def test_run_history_numbers_runs_within_the_day(spark, scratch_dir):
     assert other_day.endswith("2016-07-11_08h05m09s_execution_1")
 
 
+def test_runs_started_together_get_different_numbers(spark, scratch_dir):
+    clock = dt.datetime(2016, 7, 10, 8, 5, 9)
+    with ThreadPoolExecutor(6) as pool:
+        names = list(pool.map(lambda _: sinks.claim_run(spark, scratch_dir, clock), range(12)))
+    assert sorted(int(name.rsplit("_", 1)[1]) for name in names) == list(range(1, 13))
+
+
+def test_entries_count_their_rows(spark):
+    listing = spark.createDataFrame(
+        [("dump-2025-03-02", "/d/2", "d"), ("dump-2025-03-03", "/d/3", "d"), ("notes", "/d/n", "f")], dump_range.LISTING_COLUMNS
+    )
+    rows = spark.createDataFrame([("dump-2025-03-02",)] * 3 + [("dump-2025-03-09",)], "dump_dir string")
+    chosen = dump_range.select_entries(listing, dt.date(2025, 3, 1), dt.date(2025, 3, 4))
+    assert {(r.entry_name, r.n_rows) for r in dump_range.count_rows(chosen, rows).collect()} == {("dump-2025-03-02", 3), ("dump-2025-03-03", 0)}
+    none = dump_range.count_rows(dump_range.select_entries(listing, dt.date(2024, 1, 1), dt.date(2024, 1, 1)), rows)
+    assert none.count() == 0 and none.columns == ["entry_name", "path", "day", "n_rows"]
+
+
+def test_csv_with_carriage_returns_in_texts(spark, scratch_dir):
+    rows = [("a\rb",), ("c\r\nd",), ("e",), ("\r",), ("f\ng",)]
+    path = sinks.write_csv(spark.createDataFrame(rows, "k string").coalesce(1), os.path.join(scratch_dir, "returns"))
+    assert sorted(tuple(r) for r in sinks.read_csv_result(spark, path, T.StructType([T.StructField("k", T.StringType())])).collect()) == sorted(rows)
+
+
 def test_ingest_twice_keeps_one_copy(spark, scratch_dir, sf001):
     lines = spark.read.parquet(os.path.join(sf001, "snapshot_lines.parquet"))
     root = os.path.join(scratch_dir, "ingested")
