@@ -11,7 +11,6 @@ scan, rather than one scan per dump.
 from __future__ import annotations
 
 import datetime as dt
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from pyspark.sql import types as T
 
 from stockflow.functions.calendar import dir_date
 from stockflow.schema import SNAPSHOT_SCHEMA
+from stockflow.sources.folders import children
 from stockflow.sources.snapshot_csv import read_snapshot_csv
 
 LISTING_COLUMNS = T.StructType(
@@ -47,44 +47,28 @@ def select_entries(listing: DataFrame, start: dt.date, end: dt.date) -> DataFram
     return dated.filter(F.col("day").between(F.lit(start), F.lit(end)))
 
 
-# Scheme and authority of a URI ("hdfs://host:8020", "file:"), to compare bare paths.
-_URI_PREFIX = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+def count_rows(entries: DataFrame, rows: DataFrame) -> DataFrame:
+    """``entries`` with n_rows: how many of ``rows`` have the entry as their ``dump_dir``, 0 if none has."""
+    names = [r.entry_name for r in entries.select("entry_name").collect()]  # one per dump of the range
+    counted = rows.where(F.col("dump_dir").isin(names)).groupBy(F.col("dump_dir").alias("entry_name")).agg(F.count("*").alias("n_rows"))
+    return entries.join(counted, "entry_name", "left").select(*entries.columns, F.coalesce("n_rows", F.lit(0)).alias("n_rows"))
 
 
 def list_entries(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The children of ``base_dir`` that hold data, as (entry_name, path, entry_type).
+    """What lies directly in ``base_dir``, as (entry_name, path, entry_type 'd' or 'f').
 
-    Files are found with Spark's own file index (the ``binaryFile`` source,
-    selecting paths only, so no content is read); hidden names (leading ``_`` or
-    ``.``) are skipped by it, and unfinished copies (``._COPYING_``) are left
-    out.  An entry is the first path segment under ``base_dir``: a directory
-    ('d') if files lie below it, else a file ('f').
+    Hidden names (leading ``_`` or ``.``) and unfinished copies (``._COPYING_``) are
+    left out.  Nothing below the entries is listed.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(base_dir)
-        .select(F.regexp_replace("path", _URI_PREFIX, "").alias("_file"))
-    )
-    base = re.sub(_URI_PREFIX, "", base_dir).rstrip("/") + "/"
-    rest = F.substring(F.col("_file"), len(base) + 1, 1 << 30)
-    name = F.substring_index(rest, "/", 1)
-    entries = files.filter(F.col("_file").startswith(base)).select(
-        name.alias("entry_name"),
-        F.concat(F.lit(base_dir.rstrip("/") + "/"), name).alias("path"),
-        F.when(F.instr(rest, "/") > 0, F.lit("d")).otherwise(F.lit("f")).alias("entry_type"),
-    )
-    return entries.distinct().filter(~F.col("entry_name").endswith("._COPYING_"))
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).limit(0).collect()
-        return True
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return False
-        raise
+    found = children(spark, base_dir)
+    if found is None:
+        raise FileNotFoundError(base_dir)
+    rows = [
+        (entry.name, f"{base_dir.rstrip('/')}/{entry.name}", "d" if entry.is_dir else "f")
+        for entry in found
+        if entry.name[0] not in "_." and not entry.name.endswith("._COPYING_")
+    ]
+    return spark.createDataFrame(rows, LISTING_COLUMNS)
 
 
 def read_range(
@@ -95,10 +79,7 @@ def read_range(
     An existing directory with no matching dump gives an empty DataFrame with
     the full snapshot schema.
     """
-    if not _exists(spark, base_dir):
-        raise FileNotFoundError(base_dir)
-    chosen = select_entries(list_entries(spark, base_dir), start, end).select("path").collect()
-    paths = [r.path for r in chosen]
+    paths = [r.path for r in select_entries(list_entries(spark, base_dir), start, end).collect()]  # one per dump of the range
     if not paths:
         return spark.createDataFrame([], SNAPSHOT_SCHEMA)
     return read_snapshot_csv(spark, paths, mode)

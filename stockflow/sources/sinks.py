@@ -3,7 +3,8 @@
 Every write refuses to replace existing output.  A run-stamped write puts
 each run's result in its own ``YYYY-mm-dd_HHhMMmSSs_execution_N`` folder under
 a root, where N is one more than the number of entries already in the root
-whose name holds the same date; the clock is passed in, never read inside.
+whose name holds the same date, or the next number that no other run has claimed;
+the clock is passed in, never read inside.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from stockflow.sources.folders import children, create_file
 
 # Text comes back as it was: edge spaces stay, and quotes are doubled so that backslashes are plain.
 _EXACT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
@@ -32,29 +34,26 @@ def write_csv(df: DataFrame, path: str, header: bool = False) -> str:
 def read_csv_result(spark: SparkSession, path: str, schema: T.StructType, header: bool = False) -> DataFrame:
     """Read back a written CSV result with its schema (empty fields are NULL)."""
     # An unquoted empty field reads as the null token, a quoted one as empty text.
-    exact = _EXACT | {"nullValue": "\x00", "emptyValue": "", "multiLine": True}
+    # Lines end as they are written, whatever line ends the texts hold.
+    exact = _EXACT | {"nullValue": "\x00", "emptyValue": "", "multiLine": True, "lineSep": "\n"}
     return spark.read.schema(schema).options(header=bool(header), **exact).csv(path)
 
 
-def _children(spark: SparkSession, root: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    return [st.getPath().getName() for st in fs.listStatus(path)]
+def claim_run(spark: SparkSession, root: str, now: dt.datetime) -> str:
+    """The next execution folder name under ``root`` for the clock reading ``now``, claimed for this run.
 
-
-def run_dir_name(spark: SparkSession, root: str, now: dt.datetime) -> str:
-    """The next execution folder name under ``root`` for the clock reading ``now``."""
+    A claim is a file that only one run can create, so runs started together get
+    different numbers.
+    """
     day = now.strftime("%Y-%m-%d")
-    n = 1 + sum(1 for name in _children(spark, root) if day in name)
+    n = 1 + sum(day in entry.name for entry in children(spark, root) or [])
+    while not create_file(spark, f"{root}/_claims/{day}_{n}"):
+        n += 1
     return f"{now.strftime('%Y-%m-%d_%Hh%Mm%Ss')}_execution_{n}"
 
 
 def write_run(df: DataFrame, root: str, now: dt.datetime, header: bool = False) -> str:
     """Write ``df`` as CSV into a new run-stamped folder under ``root``; returns its path."""
     spark = df.sparkSession
-    path = f"{root.rstrip('/')}/{run_dir_name(spark, root, now)}"
+    path = f"{root.rstrip('/')}/{claim_run(spark, root.rstrip('/'), now)}"
     return write_csv(df, path, header)
