@@ -18,10 +18,9 @@ others, form a class.
 3. The shingle multisets of each pair are compared exactly.
 4. Links are contracted to classes in rounds of joins, each round stored.
 5. In buckets that still hold several classes every text meets every text of the
-   other classes.  Signatures are compared first, in memory, and only pairs that
-   agree well enough are compared exactly.  A first turn takes the best partner of
-   each text, which joins most classes; the second turn takes all pairs left, so
-   that no link inside a bucket stays unseen.  Groups of copies and settled
+   other classes, again by its exact multiset.  Classes are joined on the way, and
+   texts of one class are not compared, so a bucket of n texts gives fewer than n
+   links, and no link inside a bucket stays unseen.  Groups of copies and settled
    classes cost nothing here.
 
 Exact copies are one text from the first step on, whatever their number.
@@ -51,11 +50,11 @@ SIMILARITY = 0.8
 BANDS = 25
 BAND_ROWS = 5
 SLOTS = BANDS * BAND_ROWS
-#: Texts of a bucket that one task holds on each side; larger buckets are compared block by block.
-BLOCK = 32_768
-_TILE = 512
-#: Slots in which signatures of linked texts agree at least: three standard errors below the expected number.
-AGREEING = int(SLOTS * SIMILARITY - 3 * (SLOTS * SIMILARITY * (1 - SIMILARITY)) ** 0.5)
+#: Bytes of shingles of a bucket that one task holds on each side; larger buckets are compared block by block.
+BLOCK_BYTES = 32 << 20
+#: Texts, and shingles that they share, in one comparison.
+_TILE = 256
+_SHARED = 4096
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -115,7 +114,7 @@ def _fill(best: np.ndarray, found: np.ndarray, doc: np.ndarray, key: np.ndarray,
 
 
 def signatures(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
-    """One row of SLOTS hashes per document, and which documents have any shingle."""
+    """One row of SLOTS hashes per document, and the number of its shingles."""
     n = len(chunk)
     doc, key, count = shingles(chunk)
     total = np.bincount(doc, weights=count, minlength=n)
@@ -127,31 +126,31 @@ def signatures(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
         _fill(best, found, doc[some], key[some], count[some], until)
         missing &= np.isinf(best.reshape(n, SLOTS)).any(axis=1)
         until = until * 2
-    return found.reshape(n, SLOTS), total > 0
+    return found.reshape(n, SLOTS), total.astype(np.int64)
 
 
 def _sketch(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """key, content (hash of the text), bands and slots (a byte of each signature slot) of every document."""
+    """key, content (hash of the text), bands and size (number of shingles) of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch.column(2)):
-                found, some = signatures(chunk)
+                found, size = signatures(chunk)
+                some = size > 0
                 rows = found.reshape(len(chunk), BANDS, BAND_ROWS)
                 band = np.arange(1, BANDS + 1, dtype=np.uint64) * np.ones((len(chunk), 1), np.uint64)
                 for k in range(BAND_ROWS):
                     band = mix(band * _STEP + rows[:, :, k])
                 ends = np.concatenate([[0], np.cumsum(some * BANDS)]).astype(np.int32)
                 bands = pa.ListArray.from_arrays(pa.array(ends), pa.array(band[some].reshape(-1).view(np.int64)))
-                slots = pa.array([row.tobytes() for row in found.astype(np.uint8)], pa.binary())
                 part = batch.slice(chunk.first, len(chunk))
-                columns = [part.column(0), part.column(1), bands, slots]
-                yield pa.RecordBatch.from_arrays(columns, names=["key", "content", "bands", "slots"])
+                columns = [part.column(0), part.column(1), bands, pa.array(size)]
+                yield pa.RecordBatch.from_arrays(columns, names=["key", "content", "bands", "size"])
 
     kind = docs.schema[id_column].dataType.simpleString()
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     rows = docs.select(F.col(id_column).alias("key"), content_hash(text).alias("content"), text.alias("text"))
-    return rows.mapInArrow(run, f"key {kind}, content binary, bands array<bigint>, slots binary")
+    return rows.mapInArrow(run, f"key {kind}, content binary, bands array<bigint>, size bigint")
 
 
 def content_hash(text):
@@ -168,79 +167,126 @@ def _candidates(texts: DataFrame) -> DataFrame:
     return near.select(F.explode(hubs).alias("hub"), F.col("content").alias("member")).distinct()
 
 
-def _mixed_buckets(texts: DataFrame, labels: DataFrame) -> DataFrame:
-    """(band, n, content, component, slots) of the texts in buckets of n texts that hold several classes and have uncompared pairs."""
-    named = texts.join(labels.withColumnRenamed("node", "content"), "content", "left")
-    named = named.withColumn("component", F.coalesce("component", "content"))
-    members = named.select("content", "component", F.explode("bands").alias("band"))
-    classes_in = members.groupBy("band").agg(
-        F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")
+def _multisets(texts: DataFrame) -> DataFrame:
+    """content and shingles: the multiset of each text as a set of hashes, a repeated shingle having one for each time."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in chunks(batch.column(1)):
+                doc, key, count = shingles(chunk)
+                turn = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                every = np.repeat(key, count) ^ mix(turn.astype(np.uint64))
+                ends = np.concatenate([[0], np.cumsum(np.bincount(doc, weights=count, minlength=len(chunk)))]).astype(np.int64)
+                rows = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(chunk), [None, pa.py_buffer(8 * ends), pa.py_buffer(every)])
+                contents = batch.column(0).slice(chunk.first, len(chunk))
+                yield pa.RecordBatch.from_arrays([contents, rows.cast(pa.binary())], names=["content", "shingles"])
+
+    return texts.select("content", "text").mapInArrow(run, "content binary, shingles binary")
+
+
+def _mixed_buckets(signed: DataFrame, labels: DataFrame) -> DataFrame:
+    """The texts of buckets that hold several classes and uncompared pairs: band, low, high, block, content and component.
+
+    A text is listed for every pair of blocks (low, high) in which it has to be
+    compared.  The largest class of a bucket has blocks of its own, which do not meet
+    each other.
+    """
+    named = signed.join(labels.withColumnRenamed("node", "content"), "content", "left")
+    named = named.select("content", F.coalesce("component", "content").alias("component"), (8 * F.col("size")).alias("bytes"), "bands")
+    members = named.select("content", "component", "bytes", F.explode("bands").alias("band"))
+    held = members.groupBy("band", "component").agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes"))
+    buckets = held.groupBy("band").agg(
+        F.sum("n").alias("n"), F.count("*").alias("classes"), F.sum("bytes").alias("all"), F.max(F.struct("bytes", "component")).alias("largest")
     )
     # Up to three texts, the first and last one have met all others.
-    mixed = classes_in.where("n > 3 and low < high").select("band", "n")
-    return members.join(mixed, "band").join(named.select("content", "slots"), "content")
-
-
-def agreeing(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """In how many slots each signature of ``x`` agrees with each of ``y``; both hold one row per slot."""
-    total = np.zeros((x.shape[1], y.shape[1]), np.uint8)
-    same = np.empty(total.shape, bool)
-    for a, b in zip(x, y, strict=True):
-        np.equal(a[:, None], b, out=same)
-        total += same.view(np.uint8)
-    return total
-
-
-def _similar(table: pa.Table, nearest: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row numbers of the pairs of different classes with similar signatures, between two blocks or within one."""
-    block = table["block"].to_numpy()
-    component = table["component"].combine_chunks().dictionary_encode().indices.to_numpy()
-    slots = np.frombuffer(b"".join(table["slots"].to_pylist()), np.uint8).reshape(-1, SLOTS)
-    # Classes stand together, so that tiles of a single one are passed over.
-    order = np.lexsort((component, block))
-    component, slots = component[order], np.ascontiguousarray(slots[order].T)
-    middle = int(np.searchsorted(block[order], block.max()))
-    within = middle == 0
-    for i in range(0, len(order) if within else middle, _TILE):
-        left = slice(i, min(i + _TILE, len(order) if within else middle))
-        for j in range(i if within else middle, len(order), _TILE):
-            right = slice(j, j + _TILE)
-            other = component[left, None] != component[right]
-            if not other.any():
-                continue
-            found = agreeing(slots[:, left], slots[:, right]) * other
-            near = found >= AGREEING
-            if nearest:
-                near &= (found == found.max(axis=1, keepdims=True)) | (found == found.max(axis=0))
-            elif within and i == j:
-                near = np.triu(near)
-            x, y = np.nonzero(near)
-            if nearest:
-                # One partner each is enough.
-                some = np.union1d(np.unique(x, return_index=True)[1], np.unique(y, return_index=True)[1])
-                x, y = x[some], y[some]
-            yield order[x + i], order[y + j]
-
-
-def _further_candidates(members: DataFrame, nearest: bool) -> DataFrame:
-    """Pairs (hub, member) of different classes in a bucket with similar signatures; with ``nearest``, at least the best of each text."""
-    blocks = F.ceil(F.col("n") / BLOCK)
-    rows = members.select("band", "content", "component", "slots", F.pmod(F.xxhash64("content"), blocks).alias("block"), blocks.alias("blocks"))
-    # Each block meets every other one and itself.
-    rows = rows.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    rows = rows.select("band", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "content", "component", "slots", "block")
+    mixed = buckets.where("n > 3 AND classes > 1").select(
+        "band",
+        F.col("largest.component").alias("main"),
+        F.ceil((F.col("all") - F.col("largest.bytes")) / BLOCK_BYTES).alias("others"),
+        F.ceil(F.col("largest.bytes") / BLOCK_BYTES).alias("mains"),
+    )
+    rows = members.join(mixed, "band").withColumn("is_main", F.col("component") == F.col("main"))
+    place = F.xxhash64("content")
+    block = F.when(F.col("is_main"), F.col("others") + F.pmod(place, F.col("mains"))).otherwise(F.pmod(place, F.col("others")))
+    met = F.col("others") + F.when(F.col("is_main"), 0).otherwise(F.col("mains"))
+    rows = rows.select("band", "content", "component", block.alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), met - 1)).alias("with"))
+    return rows.select("band", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "block", "content", "component")
+
+
+class _Texts:
+    """The shingles of a group of texts, and the classes found so far."""
+
+    def __init__(self, table: pa.Table):
+        shingles_of = table["shingles"].combine_chunks()
+        self.keys = np.frombuffer(b"".join(shingles_of.to_pylist()), np.uint64)
+        self.size = pc.binary_length(shingles_of).to_numpy() // 8
+        self.start = np.cumsum(self.size) - self.size
+        self.label = table["component"].combine_chunks().dictionary_encode().indices.to_numpy().copy()
+
+    def _of(self, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        size = self.size[texts]
+        row = np.repeat(np.arange(len(texts)), size)
+        return row, self.keys[np.arange(size.sum()) + np.repeat(self.start[texts] - (np.cumsum(size) - size), size)]
+
+    def similar(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Which texts on the left are linked to which on the right."""
+        (row, key), (column, other) = self._of(left), self._of(right)
+        shared = np.intersect1d(key, other)
+        both = np.zeros((len(left), len(right)), np.float32)
+        sides = []
+        for at, keys in ((row, key), (column, other)):
+            place = np.searchsorted(shared, keys)
+            known = np.flatnonzero(place < len(shared))
+            known = known[shared[place[known]] == keys[known]]
+            known = known[np.argsort(place[known])]
+            sides.append((at[known], place[known]))
+        for first in range(0, len(shared), _SHARED):
+            holds = []
+            for n, (at, place) in zip(both.shape, sides, strict=True):
+                a, b = np.searchsorted(place, [first, first + _SHARED])
+                part = np.zeros((n, min(_SHARED, len(shared) - first)), np.float32)
+                part[at[a:b], place[a:b] - first] = 1
+                holds.append(part)
+            both += holds[0] @ holds[1].T
+        return both >= (SIMILARITY - 1e-12) * (self.size[left][:, None] + self.size[right] - both)
+
+    def links(self, left: np.ndarray, right: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Links between the two sides that join two classes each; the classes are joined."""
+        apart = self.label[left][:, None] != self.label[right]
+        left, right = left[apart.any(axis=1)], right[apart.any(axis=0)]
+        if not len(left):
+            return
+        near = self.similar(left, right)
+        while True:
+            open_pairs = near & (self.label[left][:, None] != self.label[right])
+            some = np.flatnonzero(open_pairs.any(axis=1))
+            if not len(some):
+                return
+            for x, y in zip(left[some].tolist(), right[open_pairs[some].argmax(axis=1)].tolist(), strict=True):
+                if self.label[x] != self.label[y]:
+                    self.label[self.label == self.label[y]] = self.label[x]
+                    yield x, y
+
+
+def _links_inside(mixed: DataFrame, multisets: DataFrame) -> DataFrame:
+    """Links (a, b) that join the classes of each bucket."""
 
     def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        if key[1] != key[2] and len(pc.unique(table["block"])) < 2:
-            return
+        # Texts of one class stand together, so that most comparisons see few classes.
+        table = pa.Table.from_batches(batches).sort_by([("block", "ascending"), ("component", "ascending")])
+        texts, block = _Texts(table), table["block"].to_numpy()
+        one, two = np.flatnonzero(block == key[1].as_py()), np.flatnonzero(block == key[2].as_py())
+        found = [
+            link
+            for i in range(0, len(one), _TILE)
+            for j in range(i if key[1] == key[2] else 0, len(two), _TILE)
+            for link in texts.links(one[i : i + _TILE], two[j : j + _TILE])
+        ]
+        a, b = np.array(found, np.int64).reshape(-1, 2).T
         content = table["content"].combine_chunks()
-        for x, y in _similar(table, nearest):
-            a, b = content.take(pa.array(x)), content.take(pa.array(y))
-            first = pc.less(a, b)
-            yield pa.RecordBatch.from_arrays([pc.if_else(first, a, b), pc.if_else(first, b, a)], names=["hub", "member"])
+        yield pa.RecordBatch.from_arrays([content.take(pa.array(a)), content.take(pa.array(b))], names=["a", "b"])
 
-    return rows.groupBy("band", "low", "high").applyInArrow(run, "hub binary, member binary").distinct()
+    return mixed.join(multisets, "content").groupBy("band", "low", "high").applyInArrow(run, "a binary, b binary")
 
 
 def overlaps(left: pa.Array, right: pa.Array) -> np.ndarray:
@@ -328,28 +374,26 @@ def classes(
     folder = job_dir(spark, "near_duplicates", fresh=True)
     _sketch(docs, id_column, text_column).write.parquet(f"{folder}/sketches")
     sketches = spark.read.parquet(f"{folder}/sketches")
-    signed = sketches.groupBy("content").agg(F.first("bands").alias("bands"), F.first("slots").alias("slots"))
-    _candidates(signed).write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs")
+    signed = sketches.groupBy("content").agg(F.first("bands").alias("bands"), F.first("size").alias("size"))
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
-    texts = docs.select(content_hash(text).alias("content"), text.alias("text")).groupBy("content").agg(F.first("text").alias("text"))
-    _links(pairs, texts).write.parquet(f"{folder}/links")
-    labels = components(spark, spark.read.parquet(f"{folder}/links"))
-    for turn, nearest in enumerate((True, False)):
-        _mixed_buckets(signed, labels).write.parquet(f"{folder}/mixed-{turn}")
-        mixed = spark.read.parquet(f"{folder}/mixed-{turn}")
-        if mixed.isEmpty():
-            break
-        if turn == 0:
-            # Only texts of mixed buckets can still gain links.
-            unsettled = mixed.select("content").distinct()
-            texts.join(unsettled, "content", "left_semi").write.parquet(f"{folder}/texts")
-            texts = spark.read.parquet(f"{folder}/texts")
-            signed.join(unsettled, "content", "left_semi").write.parquet(f"{folder}/signed")
-            signed = spark.read.parquet(f"{folder}/signed")
-        _further_candidates(mixed, nearest).write.parquet(f"{folder}/pairs-{turn}")
-        _links(spark.read.parquet(f"{folder}/pairs-{turn}"), texts).write.parquet(f"{folder}/links-{turn}")
-        links = spark.read.parquet(f"{folder}/links-{turn}")
+    rows = docs.select(content_hash(text).alias("content"), text.alias("text"))
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    def texts_of(contents: DataFrame) -> DataFrame:
+        # Only texts that are compared move, and copies of one as one.
+        return rows.join(contents, "content", "left_semi").groupBy("content").agg(F.first("text").alias("text"))
+
+    pairs = stored(_candidates(signed), "pairs")
+    compared = stored(pairs.select(F.explode(F.array("hub", "member")).alias("content")).distinct(), "compared")
+    links = stored(_links(pairs, stored(texts_of(compared), "texts")), "links")
+    labels = components(spark, links)
+    mixed = stored(_mixed_buckets(signed, labels), "mixed")
+    if not mixed.isEmpty():
+        unsettled = stored(mixed.select("content").distinct(), "unsettled")
+        links = stored(_links_inside(mixed, stored(_multisets(texts_of(unsettled)), "multisets")), "links-inside")
         if not links.isEmpty():
             labels = components(spark, links.union(labels.select("node", "component")))
     counted = sketches.groupBy("content").agg(F.min("key").alias("key"), F.count("*").alias("n"))

@@ -75,7 +75,7 @@ def test_no_link_inside_a_bucket_is_lost(spark, monkeypatch):
     # One bucket for all texts, few of them similar, and small blocks, so that it spans several.
     sketch = nd._sketch
     monkeypatch.setattr(nd, "_sketch", lambda *a: sketch(*a).withColumn("bands", F.array(F.lit(1).cast("long"))))
-    monkeypatch.setattr(nd, "BLOCK", 100, raising=False)
+    monkeypatch.setattr(nd, "BLOCK_BYTES", 60_000)
     rng = random.Random(8)
     texts = [" ".join(f"t{i}w{k}" for k in range(100)) for i in range(300)]
     texts += [" ".join(changed(text.split(), rng, 1)) for text in texts[:5]]
