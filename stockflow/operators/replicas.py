@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockflow.functions.calendar import snapshot_day
+
 REPLICA = ["block_name", "node_name"]
 
 
@@ -29,6 +31,61 @@ def dump_numbers(history: DataFrame) -> DataFrame:
     )
 
 
+def latest_dumps(history: DataFrame) -> DataFrame:
+    """now_sec of every day's latest dump, its day, number (from 1) and next_day (NULL for the last): one row per day with dumps."""
+    days = history.select("now_sec").distinct().groupBy(snapshot_day("now_sec").alias("day")).agg(F.max("now_sec").alias("now_sec"))
+    in_order = Window.orderBy("day")
+    return days.select("now_sec", "day", F.row_number().over(in_order).alias("number"), F.lead("day").over(in_order).alias("next_day"))
+
+
+def daily_stock(history: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The replicas of every day's latest dump: block_name, node_name, day, number, next_day and ``columns``."""
+    latest = latest_dumps(history)
+    dumps = [r.now_sec for r in latest.select("now_sec").collect()]  # one per day; as values they reach the file scan
+    stock = first_landed(history.where(F.col("now_sec").isin(dumps)), columns)
+    return stock.join(F.broadcast(latest), "now_sec").select(*REPLICA, "day", "number", "next_day", *columns)
+
+
+def stays(history: DataFrame) -> DataFrame:
+    """How long replicas stay: first_number (of the first day), node_id on that day, days and whether the stay ended.
+
+    A stay is a replica's longest run of days with dumps.  It ends on the next such
+    day; a stay that reaches the last one is open and counts up to there.
+    """
+    stock = daily_stock(history, ["node_id"])
+    run = F.col("number") - F.row_number().over(Window.partitionBy(*REPLICA).orderBy("number"))
+    runs = stock.withColumn("run", run).groupBy(*REPLICA, "run").agg(
+        F.min("number").alias("first_number"),
+        F.min("day").alias("first_day"),
+        F.min_by("node_id", "number").alias("node_id"),
+        F.max(F.struct("number", "day", "next_day")).alias("last"),
+    )
+    until = F.coalesce("last.next_day", "last.day")
+    return runs.select("first_number", "node_id", F.datediff(until, "first_day").alias("days"), F.col("last.next_day").isNotNull().alias("ended"))
+
+
+def lost_blocks(history: DataFrame) -> DataFrame:
+    """Blocks that once had a complete replica and have none in the latest dump, though their dataset is still stored."""
+    latest = history.agg(F.max("now_sec")).first()[0]
+    replicas = first_landed(history, ["br_node_bytes", "block_bytes"])
+    whole = F.expr("coalesce(br_node_bytes >= block_bytes, false)")
+    dumps = replicas.groupBy("block_name", "now_sec").agg(
+        F.count("*").alias("replicas"),
+        F.count_if(whole).alias("complete_copies"),
+        F.min(F.when(whole, F.col("node_name"))).alias("last_node"),
+        F.max(F.when(whole, F.col("br_node_bytes"))).cast("bigint").alias("lost_bytes"),
+    )
+    now = F.col("now_sec") == F.lit(latest).cast("double")
+    last = F.when(F.col("complete_copies") > 0, F.struct("now_sec", "complete_copies", "last_node", "lost_bytes"))
+    blocks = dumps.groupBy("block_name").agg(F.max(last).alias("last"), F.coalesce(F.max(F.when(now, F.col("replicas"))), F.lit(0)).alias("replicas_left"))
+    dataset = F.substring_index("block_name", "#", 1).alias("dataset")
+    stored = history.where(now).select(dataset).distinct()
+    gone = blocks.where(F.col("last.now_sec") < F.lit(latest).cast("double")).select(dataset, "*")
+    return gone.join(stored, "dataset", "left_semi").select(
+        "dataset", "block_name", F.col("last.now_sec").alias("last_complete_sec"), "last.complete_copies", "last.last_node", "last.lost_bytes", "replicas_left"
+    )
+
+
 def transfers(history: DataFrame) -> DataFrame:
     """When each transfer of a replica began, last progressed and ended, and how.
 

@@ -1,14 +1,16 @@
-"""Jobs that follow replicas through all dumps: periods without change, and transfers."""
+"""Jobs that follow replicas through all dumps: periods without change, transfers, survival and loss."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockflow.operators import change_history, replicas
+from stockflow.operators.enrich import label_node_kind
 from stockflow.plans import inputs
+from stockflow.plans.oracle_fragments import DAYS_CTE
 from stockflow.runtime import job_dir
 
 # Dumps in time order, and each dump's replicas once.
@@ -77,3 +79,60 @@ SELECT block_name, node_name, min(now_sec) AS first_sec, max(now_sec) AS last_se
        CASE last(next_held ORDER BY k) WHEN true THEN 'complete' WHEN false THEN 'vanished' ELSE 'open' END AS outcome
 FROM runs GROUP BY block_name, node_name, run
 """
+
+
+def replica_survival(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of replicas still stored so many days after arrival, per node kind, counting those not yet removed.
+
+    Replicas of the first day are left out, as their arrival is unknown.
+    """
+    stays = replicas.stays(inputs.snapshots(spark, base_dir)).where("first_number > 1")
+    # Few kinds and lengths remain before the running totals.
+    lengths = stays.groupBy("node_id", "days").agg(F.count("*").alias("stays"), F.count_if("ended").alias("ended"))
+    named = label_node_kind(lengths, inputs.storage_nodes(spark, base_dir))
+    counted = named.groupBy("node_kind", "days").agg(F.sum("stays").alias("stays"), F.sum("ended").alias("ended"))
+    longest_first, shortest_first = (Window.partitionBy("node_kind").orderBy(order) for order in (F.desc("days"), F.asc("days")))
+    at_risk = counted.withColumn("at_risk", F.sum("stays").over(longest_first))
+    surviving = F.product(1 - F.col("ended") / F.col("at_risk")).over(shortest_first)
+    return at_risk.withColumn("surviving", surviving).where("ended > 0").select("node_kind", "days", "at_risk", "ended", "surviving")
+
+
+REPLICA_SURVIVAL_SQL = f"""
+WITH {DAYS_CTE},
+starts AS (
+  SELECT * FROM stock s WHERE d > 1 AND NOT EXISTS (
+    SELECT 1 FROM stock b WHERE b.block_name = s.block_name AND b.node_name = s.node_name AND b.d = s.d - 1)),
+ends AS (
+  SELECT * FROM stock s WHERE NOT EXISTS (
+    SELECT 1 FROM stock a WHERE a.block_name = s.block_name AND a.node_name = s.node_name AND a.d = s.d + 1)),
+stays AS (
+  SELECT CASE WHEN s.node_id IS NULL THEN 'null' ELSE node_kind END AS node_kind, n.day IS NOT NULL AS ended,
+         coalesce(n.day, l.day) - s.day AS days
+  FROM (SELECT s.*, (SELECT min(e.d) FROM ends e WHERE e.block_name = s.block_name AND e.node_name = s.node_name AND e.d >= s.d) AS last
+        FROM starts s) s
+  JOIN days l ON l.d = last LEFT JOIN days n ON n.d = last + 1 LEFT JOIN storage_nodes k ON k.node_id = s.node_id),
+lengths AS (SELECT node_kind, days, count(*) AS ended FROM stays WHERE ended GROUP BY ALL),
+risks AS (
+  SELECT node_kind, CAST(days AS INTEGER) AS days, (SELECT count(*) FROM stays s WHERE s.node_kind = l.node_kind AND s.days >= l.days) AS at_risk, ended
+  FROM lengths l)
+SELECT *, product(1 - ended / at_risk) OVER (PARTITION BY node_kind ORDER BY days) AS surviving FROM risks
+"""
+
+
+def lost_blocks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Blocks of stored datasets that had a complete copy once and have none on any node now."""
+    return replicas.lost_blocks(inputs.snapshots(spark, base_dir))
+
+
+LOST_BLOCKS_SQL = f"""
+WITH {_DUMPS_SQL},
+named AS (SELECT *, split_part(block_name, '#', 1) AS dataset, coalesce(br_node_bytes >= block_bytes, false) AS complete FROM rep),
+newest AS (SELECT * FROM named WHERE d = (SELECT max(d) FROM dumps)),
+last AS (SELECT block_name, max(now_sec) AS now_sec FROM named WHERE complete GROUP BY block_name)
+SELECT dataset, block_name, now_sec AS last_complete_sec, count(*) AS complete_copies, min(node_name) AS last_node,
+       CAST(max(br_node_bytes) AS BIGINT) AS lost_bytes,
+       (SELECT count(*) FROM newest WHERE newest.block_name = named.block_name) AS replicas_left
+FROM named JOIN last USING (block_name, now_sec)
+WHERE complete AND block_name NOT IN (SELECT block_name FROM newest WHERE complete) AND dataset IN (SELECT dataset FROM newest)
+GROUP BY dataset, block_name, now_sec
+"""

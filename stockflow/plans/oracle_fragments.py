@@ -25,3 +25,12 @@ enriched AS (
 
 # UTC day of now_sec.
 DAY_SQL = "DATE '1970-01-01' + CAST(floor(now_sec / 86400) AS INTEGER)"
+
+# Every day's latest dump in order, and its replicas once.
+DAYS_CTE = """
+dated AS (SELECT *, DATE '1970-01-01' + CAST(floor(now_sec / 86400) AS INTEGER) AS day FROM replica_snapshots),
+days AS (SELECT day, max(now_sec) AS now_sec, row_number() OVER (ORDER BY day) AS d FROM dated GROUP BY day),
+stock AS (
+  SELECT r.*, d FROM dated r JOIN days USING (day, now_sec)
+  QUALIFY row_number() OVER (PARTITION BY d, block_name, node_name ORDER BY loaded_at) = 1)
+"""

@@ -7,8 +7,9 @@ import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from stockflow.operators import accounting, change_history
+from stockflow.operators import accounting, change_history, cleanup
 from stockflow.operators.stock import aggregate, aggregate_labelled
 from stockflow.plans import lifecycle
 from stockflow.plans.query import stock_query
@@ -82,6 +83,47 @@ def test_transfers(spark, invented):
     assert {r.outcome for r in outcomes.select("outcome").distinct().collect()} == {"complete", "vanished", "open"}
 
 
+def test_lost_blocks(spark, invented):
+    history, path = invented
+    same_as_sql(lifecycle.replicas.lost_blocks(history), path, lifecycle.LOST_BLOCKS_SQL)
+
+
+def test_ledger_adds_up(spark, invented):
+    ledger = accounting.group_ledger(invented[0]).collect()
+    assert any(r.moved_in_bytes for r in ledger) and any(r.resized_bytes for r in ledger)
+    closing = {(r.day, r.br_user_group_id): r.closing_bytes for r in ledger}
+    days = sorted({r.day for r in ledger})
+    for r in ledger:
+        assert r.closing_bytes == r.opening_bytes + r.arrived_bytes - r.departed_bytes + r.moved_in_bytes - r.moved_out_bytes + r.resized_bytes
+        before = days.index(r.day) - 1
+        assert r.opening_bytes == (closing.get((days[before], r.br_user_group_id), 0) if before >= 0 else 0)
+
+
+def test_cleanup_in_many_parts(spark, invented):
+    # Ties in age, unknown ages, one group over its quota by more than it may delete.
+    history = invented[0].withColumn("replica_time_create", F.expr("IF(block_bytes % 3 = 0, NULL, CAST(hash(block_name) % 3 AS double))"))
+    history = history.withColumn("br_user_group_id", F.expr("CAST(1 + abs(hash(block_name)) % 2 AS bigint)"))
+    quotas = spark.createDataFrame([(1, 300), (2, 0), (3, None)], "user_group_id long, quota_bytes long")
+    plan = sorted(cleanup.plan_deletions(history, quotas).collect(), key=lambda r: (r.user_group_id, r.place))
+    replicas = {(r.block_name, r.node_name): r for r in cleanup.latest_replicas(history).collect()}
+    over = {r.user_group_id: r.remaining_bytes for r in cleanup.groups_still_over(history, quotas).collect()}
+    expected = []
+    for group, quota in ((1, 300), (2, 0)):
+        stored = sum(r.bytes or 0 for r in replicas.values() if r.owner == group)
+        spare = [r for r in replicas.values() if r.owner == group and r.spare]
+        spare.sort(key=lambda r: (r.created is None, r.created, r.block_name, r.node_name))
+        for place, r in enumerate(spare, 1):
+            if stored > quota:
+                stored -= r.bytes
+                expected.append((group, place, r.block_name, r.node_name, r.bytes, stored))
+        assert over.get(group) == (stored if stored > quota else None)
+    assert [tuple(r) for r in plan] == expected
+    deleted = {(r.block_name, r.node_name) for r in plan}
+    for block in {b for b, _ in replicas}:
+        complete = {k for k, r in replicas.items() if k[0] == block and r.complete}
+        assert not complete or complete - deleted
+
+
 def _large(spark):
     # Eleven replicas of 9e17 bytes pass 64 bits together.
     names = HISTORY_SCHEMA.fieldNames()
