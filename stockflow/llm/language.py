@@ -11,7 +11,8 @@ than what the text itself repeats.
 Defined cases: a null text and a text without letters get ``und`` with score 0;
 equal sizes go to the language with more training documents, then to the first
 by name; training rows with a null text or language are ignored; without
-training rows every text is ``und``.
+training rows every text is ``und``; repeated rows are each answered; the filter keeps
+all columns, whatever their names; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -31,11 +32,12 @@ from stockflow.sources.tables import read_table
 
 UNDETERMINED = "und"
 SAMPLE_DOCUMENTS = 400
+#: Characters learned from one document, in pieces spread evenly over its whole length.
 SAMPLE_CHARS = 1500
+SAMPLE_PIECES = 5
 BLOCK_BYTES = 2000
 MIN_MARGIN = 0.004
 
-_LETTER = re.compile(r"[^\W\d_]")
 _ASCII_LETTER = re.compile(r"[A-Za-z]")
 _TO_SPACE = bytes(i if i >= 128 or chr(i).isalpha() else 32 for i in range(256))
 
@@ -45,11 +47,19 @@ def normalise(text: str) -> bytes:
     return b" ".join(text.lower().encode("utf-8", "replace").translate(_TO_SPACE).split())
 
 
+def _spread() -> Column:
+    """The whole ``text`` if it is short, else pieces from its start to its end."""
+    piece, last = SAMPLE_CHARS // SAMPLE_PIECES, SAMPLE_PIECES - 1
+    pieces = f"transform(sequence(0, {last}), i -> substring(text, 1 + CAST(i * (length(text) - {piece}) div {last} AS int), {piece}))"
+    return F.expr(f"IF(length(text) <= {SAMPLE_CHARS}, text, concat_ws(' ', {pieces}))")
+
+
 def learn(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang") -> dict[str, bytes]:
     """One dictionary per language, most frequent language first.
 
     Each is built from at most SAMPLE_DOCUMENTS documents of its language, the
-    first by a hash of the text, and at most SAMPLE_CHARS characters of each.
+    first by a hash of the text, and at most SAMPLE_CHARS characters of each, taken
+    from SAMPLE_PIECES places between its start and its end.
     """
     rows = labelled.select(F.col(lang_column).alias("lang"), F.col(text_column).alias("text")).dropna()
     # Copies of a text are sampled as one, so the share to sample follows from the number of different texts.
@@ -64,7 +74,7 @@ def learn(labelled: DataFrame, text_column: str = "text", lang_column: str = "la
     for lang, n in ((r.lang, r.texts) for r in found):
         share = F.when(F.col("lang") == lang, min(1 << 40, int(4 * SAMPLE_DOCUMENTS / n * (1 << 40)))).otherwise(share)
     sampled = (
-        rows.select("lang", place.alias("place"), F.substring("text", 1, SAMPLE_CHARS).alias("text"), share.alias("share"))
+        rows.select("lang", place.alias("place"), _spread().alias("text"), share.alias("share"))
         .where("place <= share")
         .groupBy("lang", "place")
         .agg(F.min("text").alias("text"))
@@ -98,7 +108,7 @@ def sizes(text: str, dictionaries: tuple[bytes, ...]) -> list[int]:
 
 def decide(text: str | None, languages: list[str], dictionaries: tuple[bytes, ...]) -> tuple[str, float, float]:
     """Language, score (0 to 1) and margin: by how much the second smallest encoding is larger, as a share."""
-    if not text or not languages or not (_ASCII_LETTER.search(text) or _LETTER.search(text)):
+    if not text or not languages or not (_ASCII_LETTER.search(text) or any(map(str.isalpha, text))):
         return UNDETERMINED, 0.0, 0.0
     found = np.array(sizes(text, dictionaries), float)
     best = int(found.argmin())

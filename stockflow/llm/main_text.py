@@ -5,10 +5,16 @@ elements with their classes.  A node shown alike on every page, with the same
 content, belongs to the site and not to the page.  Its importance combines the
 entropy of its layouts with how much of its content is its own; branches of low
 importance are cut from every page, but for those that hold nearly all of its text.
-Pages of a host with the same texts and layouts count once.  Elements that name their purpose (menus,
-forms, adverts, reader comments) are cut without counting, which also serves hosts
-with few pages.  A class or id is only a hint: it counts if all its words speak of
-clutter or its place, and an element that holds most of the page's text stays.
+Pages of a host with the same texts and layouts count once.  One further page that
+shares nothing is added in thought, so that agreement has to show on several pages.
+Elements that name their purpose (menus, forms, adverts, reader comments) are cut
+without counting, as adverts and comments differ from page to page.  A class or id is
+only a hint: it counts if all its words speak of clutter or its place, and an element
+that holds most of the page's text stays.  An ``article`` is preferred to what stands
+around it if it holds most of the text left.
+
+Only block elements end a line.  A page is read once from start to end, also where
+tags, quotes or comments are never closed.
 
 The tree is never built in one place: nodes are counted by host and path, and
 only the paths to cut come back to the pages.
@@ -36,9 +42,10 @@ from stockflow.llm.batches import bound_batches
 from stockflow.runtime import job_dir
 from stockflow.sources.tables import read_table
 
-MIN_PAGES = 10
-MIN_IMPORTANCE = 0.15
+MIN_IMPORTANCE = 0.3
 NEARLY_ALL = 0.9
+#: Elements nested more deeply belong to the branch above them.
+MAX_DEPTH = 500
 
 _BLOCKS = set(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6"
@@ -65,18 +72,21 @@ _CUT_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search",
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _HOLDS = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"table"}, "th": {"table"}}
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|([^<]+|<)""", re.S)
+_TAG_START = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)")
+# A quote delimits a value only right after the equals sign.
+_TAG_STEP = re.compile(r"""=\s*["']|>""")
 _ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _NAME = re.compile(r"[a-z]+")
 
 
 class Element:
-    """An open element: its place in the style tree, whether it is cut or inside the article, and the elements around it named like clutter."""
+    """An open element: its place in the style tree, whether it is cut or inside the article, the innermost element around it
+    named like clutter (its number, or 0), and the place of the innermost block element among the open ones."""
 
-    __slots__ = ("tag", "path", "cut", "article", "hints")
+    __slots__ = ("tag", "path", "cut", "article", "hint", "block")
 
-    def __init__(self, tag: str, path: int, cut: bool, article: bool, hints: tuple[int, ...]):
-        self.tag, self.path, self.cut, self.article, self.hints = tag, path, cut, article, hints
+    def __init__(self, tag: str, path: int, cut: bool, article: bool, hint: int):
+        self.tag, self.path, self.cut, self.article, self.hint, self.block = tag, path, cut, article, hint, 0
 
 
 @lru_cache(100_000)
@@ -96,7 +106,36 @@ def _open(tag: str, attributes: str, parent: Element, number: int) -> Element:
     kinds = () if tag in ("html", "body", "main") else ("comments",) if tag == "article" else ("clutter",) if article else ("clutter", "header")
     hint = any(_speaks_of(name, kind) for name in whole.split() for kind in kinds)
     label = f"{tag}.{' '.join(sorted(names))}"
-    return Element(tag, xxhash.xxh64_intdigest(label, parent.path) >> 1, cut, article, (*parent.hints, number) if hint else parent.hints)
+    return Element(tag, xxhash.xxh64_intdigest(label, parent.path) >> 1, cut, article, number if hint else parent.hint)
+
+
+def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
+    """The page in order: text as ("", "", text), and tags as (slash, name, attributes) but for those whose content is no markup."""
+    at = 0
+    while at < len(html):
+        start = html.find("<", at)
+        if start != at:
+            start = start if start > 0 else len(html)
+            yield "", "", html[at:start]
+            at = start
+        elif html.startswith(("<!", "<?"), at):
+            closing = "-->" if html.startswith("<!--", at) else ">"
+            end = html.find(closing, at)
+            at = end + len(closing) if end >= 0 else len(html)
+        elif found := _TAG_START.match(html, at):
+            slash, tag, end = found[1], found[2].lower(), found.end()
+            while (step := _TAG_STEP.search(html, end)) and step[0] != ">":
+                quote = html.find(step[0][-1], step.end())
+                end = quote + 1 if quote >= 0 else step.end()
+            at = step.end() if step else len(html)
+            if tag not in _RAW:
+                yield slash, tag, html[found.end() : at]
+            elif not slash:
+                closed = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
+                at = closed.end() if closed else len(html)
+        else:
+            yield "", "", "<"
+            at += 1
 
 
 def blocks(html: str) -> tuple[list[tuple[str, tuple[int, ...], bool]], dict[int, list[str]]]:
@@ -104,66 +143,69 @@ def blocks(html: str) -> tuple[list[tuple[str, tuple[int, ...], bool]], dict[int
 
     A block is its text, the paths from the root to it, and whether it stands in an article.
     """
-    root = Element("", 0, False, False, ())
-    stack, text, out, children = [root], [], [], []
+    stack, text, found, children = [Element("", 0, False, False, 0)], [], [], []
+    opened, outer, number = defaultdict(int), {}, 0
 
     def flush() -> None:
         if text:
-            found = " ".join(unescape("".join(text)).split())
+            block = stack[-1].block
+            found.append((tuple(text), tuple(e.path for e in stack[1 : min(block, MAX_DEPTH) + 1]), stack[block].article))
             text.clear()
-            if found and not stack[-1].cut:
-                out.append((found, tuple(e.path for e in stack[1:]), stack[-1].article, stack[-1].hints))
 
-    at = 0
-    while match := _TOKEN.match(html, at):
-        at = match.end()
-        closing, tag, attributes, plain = match.groups()
-        if plain:
-            text.append(plain)
-        elif tag:
-            tag = tag.lower()
-            if tag in _BLOCKS:
-                flush()
-            if tag == "br":
-                text.append(" ")
-            elif closing:
-                for i in range(len(stack) - 1, 0, -1):
-                    if stack[i].tag == tag:
-                        if stack[i].cut and not stack[i - 1].cut:
-                            text.clear()
-                        elif stack[-1].hints != stack[i - 1].hints:
-                            flush()
-                        del stack[i:]
-                        break
-            elif tag not in _EMPTY:
-                ends = _ENDS.get(tag, {"p"} if tag in _BLOCKS else ())
-                for i in range(len(stack) - 1, 0, -1):
-                    if stack[i].tag in ends:
-                        del stack[i:]
-                        break
-                    if stack[i].tag in _HOLDS.get(tag, ()) or tag not in _HOLDS and stack[i].tag in _BLOCKS:
-                        break
-                if tag in _RAW:
-                    end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
-                    at = end.end() if end else len(html)
-                    continue
-                element = _open(tag, attributes, stack[-1], at)
-                if element.cut != stack[-1].cut or element.hints != stack[-1].hints:
-                    flush()
-                if not element.cut:
-                    children.append((stack[-1].path, tag, element.hints))
-                stack.append(element)
+    def close(first: int) -> None:
+        if stack[-1].block != stack[first - 1].block:
+            flush()
+        for element in stack[first:]:
+            opened[element.tag] -= 1
+        del stack[first:]
+
+    for slash, tag, content in _tokens(html):
+        if not tag:
+            if not stack[-1].cut:
+                text.append((content, stack[-1].hint))
+            continue
+        if tag in _BLOCKS:
+            flush()
+        if tag == "br":
+            text.append((" ", stack[-1].hint))
+        elif slash:
+            if opened[tag]:
+                close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag))
+        elif tag not in _EMPTY:
+            ends = _ENDS.get(tag, {"p"} if tag in _BLOCKS else ())
+            for i in range(len(stack) - 1, 0, -1) if any(opened[e] for e in ends) else ():
+                if stack[i].tag in ends:
+                    close(i)
+                    break
+                if stack[i].tag in _HOLDS.get(tag, ()) or tag not in _HOLDS and stack[i].tag in _BLOCKS:
+                    break
+            number += 1
+            element = _open(tag, content, stack[-1], number)
+            element.block = len(stack) if tag in _BLOCKS else stack[-1].block
+            if element.hint != stack[-1].hint:
+                outer[element.hint] = stack[-1].hint
+            if not element.cut and len(stack) <= MAX_DEPTH:
+                children.append((stack[-1].path, tag, element.hint))
+            opened[tag] += 1
+            stack.append(element)
     flush()
     held = defaultdict(int)
-    for found, _, _, hints in out:
-        for hint in hints:
-            held[hint] += len(found)
-    half = sum(len(found) for found, *_ in out) / 2
+    for parts, _, _ in found:
+        for part, hint in parts:
+            held[hint] += len(part.strip())
+    half = sum(held.values()) / 2
+    for hint in sorted(outer, reverse=True):
+        held[outer[hint]] += held[hint]
+    stays = {0} | {hint for hint in outer if held[hint] > half}
+    out = []
+    for parts, paths, article in found:
+        if whole := " ".join(unescape("".join(part for part, hint in parts if hint in stays)).split()):
+            out.append((whole, paths, article))
     layouts = defaultdict(list)
-    for path, tag, hints in children:
-        if all(held[hint] > half for hint in hints):
+    for path, tag, hint in children:
+        if hint in stays:
             layouts[path].append(tag)
-    return [(found, paths, article) for found, paths, article, hints in out if all(held[hint] > half for hint in hints)], layouts
+    return out, layouts
 
 
 def _nodes(html: str) -> list[tuple[int, bool, int]]:
@@ -207,15 +249,16 @@ def low_branches(pages: DataFrame, url_column: str = "url", html_column: str = "
     seen = seen.groupBy("host", "page").agg(F.first("nodes").alias("nodes")).select("host", F.inline("nodes"))
     seen = seen.groupBy("host", "path", "layout", "hash").agg(F.count("*").alias("n"))
     # Over m pages, a layout or content on n of them adds n/m * log_m(n) to what its node shares between pages.
-    nodes = seen.groupBy("host", "path", "layout").agg(F.sum("n").alias("m"), F.sum(F.col("n") * F.log("n")).alias("shared"))
+    # The page added in thought shares nothing and only raises m.
+    nodes = seen.groupBy("host", "path", "layout").agg((F.sum("n") + 1).alias("m"), F.sum(F.col("n") * F.log("n")).alias("shared"))
     own = (1 - F.col("shared") / (F.col("m") * F.log("m"))).alias("own")
-    low = nodes.where(F.col("m") >= MIN_PAGES).select("host", "path", own)
+    low = nodes.select("host", "path", own)
     low = low.groupBy("host", "path").agg(F.max("own").alias("importance")).where(F.col("importance") < MIN_IMPORTANCE)
     return low.groupBy("host").agg(F.collect_list("path").alias("cut"))
 
 
 def page_text(html: str, cut: set[int]) -> str:
-    """The blocks of a page outside the cut branches, one per line; only those in the article if it has one."""
+    """The blocks of a page outside the cut branches, one per line; only those in articles if they hold most of the text."""
     whole = blocks(html)[0]
     held = defaultdict(int)
     for text, paths, _ in whole:
@@ -224,7 +267,7 @@ def page_text(html: str, cut: set[int]) -> str:
     most = NEARLY_ALL * sum(len(text) for text, _, _ in whole)
     cut = {path for path, n in held.items() if n < most}
     found = [(text, article) for text, paths, article in whole if cut.isdisjoint(paths)]
-    if any(article for _, article in found):
+    if 2 * sum(len(text) for text, article in found if article) > sum(len(text) for text, _ in found):
         found = [f for f in found if f[1]]
     return "\n".join(text for text, _ in found)
 

@@ -38,7 +38,9 @@ class BallTree:
     """Nested balls around vectors; ``ids`` must ascend."""
 
     def __init__(self, vectors: np.ndarray, ids: np.ndarray):
-        self.vectors, self.ids = vectors, ids
+        # Whole numbers for exact scores, doubles for distances and for scores that doubles hold exactly.
+        self.whole, self.vectors, self.ids = vectors, vectors.astype(float), ids
+        self.longest = math.sqrt((self.vectors**2).sum(axis=1).max(initial=0))
         self.nodes: list[tuple[np.ndarray, float, int, np.ndarray | None, int, int]] = []
         self.root = self._build(np.arange(len(ids))) if len(ids) else None
 
@@ -63,7 +65,9 @@ class BallTree:
         """Improve the k best ``scores`` and ``ids`` of every query in place; ``skip`` is each query's own row or -1."""
         if self.root is None or not len(queries):
             return
-        lengths = np.sqrt((queries.astype(float) ** 2).sum(axis=1))
+        whole, queries = queries, queries.astype(float)
+        lengths = np.sqrt((queries**2).sum(axis=1))
+        in_doubles = lengths.max() * self.longest < 2**52
 
         def bound(node: int, some: np.ndarray) -> np.ndarray:
             centre, radius, *_ = self.nodes[node]
@@ -90,7 +94,7 @@ class BallTree:
                     if on.any():
                         heapq.heappush(waiting, (-highest[on].max(), child, some[on], highest[on]))
                 continue
-            found = (queries[some] @ self.vectors[rows].T).astype(np.int64)
+            found = (queries[some] @ self.vectors[rows].T).astype(np.int64) if in_doubles else whole[some] @ self.whole[rows].T
             found[rows[None, :] == skip[some][:, None]] = _NO_SCORE
             better = found.max(axis=1) >= scores[some, -1]
             some, found = some[better], found[better]
@@ -104,7 +108,7 @@ class BallTree:
 
 def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
     rows = column.to_pylist()
-    out = np.zeros((len(rows), width))
+    out = np.zeros((len(rows), width), np.int64)
     for i, row in enumerate(rows):
         out[i, : len(row)] = row
     return out

@@ -13,8 +13,10 @@ records; one after another they form a WARC file.
 
 Defined cases: a record may be gzip-compressed; a null, malformed or non-response
 record has no derivatives; an empty payload gives an empty conversion; a payload
-that is neither text nor HTML gives a metadata record only; bytes that do not fit
-the character set are replaced.
+that is neither text nor HTML, or whose encoding is unknown or broken, gives a
+metadata record only; bytes that do not fit the character set are replaced; repeated
+rows give equal records; other columns are ignored; an empty table gives an empty
+result.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ from hashlib import sha1
 from html import unescape
 
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,8 +78,26 @@ def build(headers: Headers, block: bytes) -> bytes:
     return f"WARC/1.1\r\n{lines}\r\n".encode() + block + b"\r\n\r\n"
 
 
-def _entity(headers: Headers, body: bytes) -> bytes:
-    """The HTTP body without transfer and content encoding; as it stands if that fails."""
+def _inflate(data: bytes) -> bytes:
+    """Data in ``deflate`` encoding, which some servers send without its header."""
+    try:
+        return zlib.decompress(data)
+    except zlib.error:
+        return zlib.decompress(data, -zlib.MAX_WBITS)
+
+
+_DECODERS = {
+    "gzip": gzip.decompress,
+    "x-gzip": gzip.decompress,
+    "deflate": _inflate,
+    "zstd": lambda data: zstandard.ZstdDecompressor().decompressobj().decompress(data),
+    "identity": bytes,
+    "": bytes,
+}
+
+
+def _entity(headers: Headers, body: bytes) -> bytes | None:
+    """The HTTP body without transfer and content encoding, or None if it cannot be decoded."""
     plain = body
     try:
         if "chunked" in (_get(headers, "Transfer-Encoding") or "").lower():
@@ -89,11 +110,11 @@ def _entity(headers: Headers, body: bytes) -> bytes:
                 parts.append(rest[:n])
                 rest = rest[n + 2 :]
             plain = b"".join(parts)
-        if (_get(headers, "Content-Encoding") or "").lower() in ("gzip", "x-gzip"):
-            plain = gzip.decompress(plain)
+        for encoding in reversed((_get(headers, "Content-Encoding") or "").lower().split(",")):
+            plain = _DECODERS[encoding.strip()](plain) if plain else plain
         return plain
-    except (OSError, EOFError, ValueError, zlib.error):
-        return body
+    except (KeyError, OSError, EOFError, ValueError, zlib.error, zstandard.ZstdError):
+        return None
 
 
 def plain_text(html: str) -> str:
@@ -115,9 +136,8 @@ def derive(record: bytes) -> list[tuple[str, str, str, str, str | None, str | No
         fields.append(("source-WARC-Payload-Digest", digest(body)))
     made = [("metadata", "application/warc-fields", "".join(f"{n}: {v}\r\n" for n, v in fields).encode())]
     kind = (_get(http, "Content-Type") or "text/html").lower()
-    if kind.startswith("text/") or "html" in kind:
+    if (kind.startswith("text/") or "html" in kind) and (entity := _entity(http, body)) is not None:
         charset = _CHARSET.search(kind)
-        entity = _entity(http, body)
         try:
             text = entity.decode(charset[1] if charset else "utf-8", "replace")
         except LookupError:

@@ -44,6 +44,13 @@ def test_copies_do_not_crowd_out_other_texts(spark):
     assert set(language.learn(rows)["xx"].split()) == {b"copy", *(b"word%c" % (97 + i) for i in range(10))}
 
 
+def test_learns_from_whole_texts_and_needs_letters(spark):
+    long = "start " * 2000 + "middle " * 2000 + "ending " * 2000
+    learned = language.learn(spark.createDataFrame([(long, "xx")], "text string, lang string"))
+    assert {b"start", b"middle", b"ending"} <= set(learned["xx"].split()) and len(learned["xx"]) < 1600
+    assert [language.decide(t, ["xx"], (b"abc",))[0] for t in ("½ ² ①", "12 é", "字")] == ["und", "xx", "xx"]
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "some words", None)], "doc_id long, text string, lang string")
     assert language.learn(docs) == {}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from stockflow.llm import main_text
 
 
@@ -27,6 +29,35 @@ def test_page_without_article():
     assert main_text.page_text("", set()) == ""
 
 
+def test_short_article_beside_the_text():
+    long = "<div><p>" + "a long text outside " * 20 + "</p></div>"
+    assert main_text.page_text(f"{long}<article>Read this too</article>", set()) == ("a long text outside " * 20).strip() + "\nRead this too"
+
+
+def test_only_block_elements_end_a_line():
+    assert main_text.page_text("<p>Area <svg><g></g></svg> chart <button>Copy</button>and <span class=ad>Buy</span>more</p>", set()) == "Area chart and more"
+
+
+def test_quotes_delimit_values_only_after_an_equals_sign():
+    assert main_text.page_text("<p class=x'>Hello it's fine</p><p title = \"a>b\" '>and this</p>", set()) == "Hello it's fine\nand this"
+
+
+def test_malformed_pages_take_linear_time():
+    start = time.monotonic()
+    for part in ("<a ", "<a>", "<div>", "<b><p>", "<!-- ", "<p title='", "<li class=ad>x", "<", "<a><div></div>", "<td>x<table>"):
+        main_text.page_text(part * (1_000_000 // len(part)), set())
+    assert time.monotonic() - start < 100
+
+
+def test_result_depends_on_the_pages_of_the_site(spark):
+    # Nothing names the repeated parts: only the other pages show that they belong to the site.
+    page = "<div class=a1><p>Slogan of the house</p></div><div class=b2><p>{0} text</p><p>{0} end</p></div><div class=c3><p>Write to us</p></div>"
+    rows = [(i, "http://small.example/", page.format(i)) for i in range(6)] + [(i, "http://two.example/", page.format(i)) for i in (6, 7)]
+    got = {r.key: r.text for r in main_text.extract(spark, spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [got[i] for i in range(6)] == [f"{i} text\n{i} end" for i in range(6)]
+    assert [got[i] for i in (6, 7)] == [f"Slogan of the house\n{i} text\n{i} end\nWrite to us" for i in (6, 7)]
+
+
 def test_site_branches_are_cut_where_pages_agree(spark):
     def page(i, own):
         return f"<body><div class=top>Welcome to our site</div><div class=body><p>{own}</p><p>second {own}</p></div><div class=low>Call us</div></body>"

@@ -32,6 +32,13 @@ def test_matches_brute_force_with_ties_copies_and_nulls(spark, monkeypatch, shar
     assert sorted(got, key=str) == brute(rows, 5)
 
 
+def test_scores_beyond_the_precision_of_doubles(spark):
+    rng = random.Random(3)
+    rows = [(i, [rng.choice([-1, 1]) * (2**29 + rng.randrange(9)) for _ in range(4)]) for i in range(150)]
+    got = tp.top_products(spark, spark.createDataFrame(rows, "vec_id long, vector array<long>"), F.col("vec_id") % 10 == 0)
+    assert sorted((tuple(r) for r in got.collect()), key=str) == brute(rows, 10)
+
+
 def test_scaling_drops_what_is_not_finite(spark):
     rows = [([0.5, -0.001],), ([float("nan"), 1.0],), ([float("inf"), 1.0],), ([None, 1.0],), (None,)]
     got = spark.createDataFrame(rows, "e array<float>").select(tp.scaled(F.col("e")).alias("v")).collect()

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import gzip
+import zlib
+
+import zstandard
 
 from stockflow.llm import warc
 
@@ -32,6 +35,14 @@ def test_encodings():
     chunked = b"".join(f"{len(p):x}\r\n".encode() + p + b"\r\n" for p in (body[:7], body[7:])) + b"0\r\n\r\n"
     record = response(chunked, "Content-Type: text/html\r\nTransfer-Encoding: chunked\r\nContent-Encoding: gzip")
     assert warc.parse(warc.derive(gzip.compress(record))[1][-1])[1] == b"hello"
+    raw = zlib.compressobj(wbits=-15)
+    deflated = [zlib.compress(b"<p>hello</p>"), raw.compress(b"<p>hello</p>") + raw.flush()]
+    for encoding, data in [*(("deflate", d) for d in deflated), ("zstd", zstandard.compress(b"<p>hello</p>")), ("deflate, gzip", gzip.compress(deflated[0]))]:
+        record = response(data, f"Content-Type: text/html\r\nContent-Encoding: {encoding}")
+        assert warc.parse(warc.derive(record)[1][-1])[1] == b"hello"
+    for encoding in ("br", "gzip"):
+        # Made-up bytes that no decoder here can read.
+        assert [f[2] for f in warc.derive(response(b"\x8b\x05\x80hello", f"Content-Type: text/html\r\nContent-Encoding: {encoding}"))] == ["metadata"]
     assert [f[2] for f in warc.derive(response(b"\x89PNG", "Content-Type: image/png"))] == ["metadata"]
 
 
