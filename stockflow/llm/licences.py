@@ -4,13 +4,16 @@ The words of all licence templates form one generalised suffix automaton.  A
 text streamed through it yields, at every word, the longest run of words that
 also stands in some template.  Long runs that follow each other in a template
 are chained into one span, which tells how much of the template the text
-covers; a template covered well enough labels the text.
+covers; a template covered well enough labels the text.  Licences share most of
+their wording, so of spans that overlap only the closest template counts: the one
+with the fewest words left out or put in between.
 
 Only runs of at least MIN_RUN template words can hold such a match, so all other
 words are passed over without entering the automaton.
 
 Defined cases: a null text counts as empty; a text without words has no places
-and no labels; repeated rows are scanned alike.
+and no labels; repeated rows are scanned alike; other columns are ignored; an empty
+table gives an empty result.
 """
 
 from __future__ import annotations
@@ -30,19 +33,58 @@ from stockflow.sources.tables import read_table
 # Phrases that label a text wherever their words stand together.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Label and wording of common licence notices.
-TEMPLATES = [
+# Creative Commons licences: code, name, and what follows the version number.
+CC_LICENCES = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+CC_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
+# Label and wording of common licences: the notices put into works, and passages that only one licence has.
+NOTICES = [
+    ("agpl-3.0", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation"),
     ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("cc-by-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0"),
-    ("gpl-3.0", "This work is licensed under the GNU General Public License, version 3"),
+    ("bsd-3-clause", "may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("bsl-1.0", "to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"),
+    ("cc0-1.0", "has dedicated the work to the public domain by waiving all of his or her rights to the work worldwide under copyright law"),
+    ("cc0-1.0", "CC0 1.0 Universal"),
+    ("cddl-1.0", "The contents of this file are subject to the terms of the Common Development and Distribution License"),
+    ("epl-1.0", "made available under the terms of the Eclipse Public License v1.0"),
+    ("epl-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    ("epl-2.0", "made available under the terms of the Eclipse Public License v. 2.0"),
     ("gpl", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"),
+    ("gpl-2.0", "GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or"),
+    ("gpl-2.0", "licensed under the GNU General Public License, version 2"),
+    ("gpl-3.0", "GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or"),
+    ("gpl-3.0", "licensed under the GNU General Public License, version 3"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("lgpl", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
     ("mit", "Released under the MIT License"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("unlicense", "This is free and unencumbered software released into the public domain"),
+    ("zlib", "In no event will the authors be held liable for any damages arising from the use of this software"),
 ]
+
+
+def cc_notices() -> list[tuple[str, str]]:
+    """Short and long notice of every Creative Commons licence and version."""
+    out = []
+    for code, name in CC_LICENCES.items():
+        for version, port in CC_VERSIONS.items():
+            label = f"cc-{code.lower()}-{version}"
+            out.append((label, f"CC {code} {version}"))
+            out.append((label, f"licensed under a Creative Commons {name} {version} {port} License"))
+    return out
+
+
+TEMPLATES = NOTICES + cc_notices()
 MIN_RUN = 4
 MAX_GAP = 3
 MIN_COVERAGE = 0.8
@@ -146,9 +188,24 @@ class Templates:
                 chained[k] = (before[0], end, before[2] + length, at)
             else:
                 if before:
-                    out.append((k, before[0], before[1], before[2] / self.sizes[k]))
+                    out.append((k, *before[:3]))
                 chained[k] = (start, end, length, at)
-        return out + [(k, a, b, n / self.sizes[k]) for k, (a, b, n, _) in chained.items()]
+        return self.closest(out + [(k, a, b, n) for k, (a, b, n, _) in chained.items()])
+
+    def closest(self, spans: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, float]]:
+        """Of overlapping spans (template, start, end, words matched) the one most alike its template."""
+
+        def likeness(span: tuple[int, int, int, int]) -> tuple[float, int]:
+            k, start, end, n = span
+            return n / (self.sizes[k] + end - start - n), n
+
+        kept: list[tuple[int, int, int, int]] = []
+        for span in sorted(spans, key=lambda s: (s[1], s[2])):
+            if not kept or span[1] >= kept[-1][2]:
+                kept.append(span)
+            elif likeness(span) > likeness(kept[-1]):
+                kept[-1] = span
+        return [(k, start, end, n / self.sizes[k]) for k, start, end, n in kept]
 
 
 @cache
