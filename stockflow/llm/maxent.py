@@ -10,9 +10,11 @@ count, so words never seen have a small share too.
 Training is distributed: every document adds its observed and expected class
 counts per feature, Spark sums them, and each weight moves by the difference
 relative to the expectation.  The first update uses all training documents, each
-later one a different part of them.  Features and classes are fixed in number,
-so a model has the same size for any corpus; the word counts grow with it and
-stay in a table, of which only the most frequent words travel to every task.
+later one a different part of them.  The slots of word pairs grow with the square root
+of the training tokens: a corpus a hundred times as large keeps ten times as many pairs
+apart, and the model, which travels to every task, has ten times the size.  The word
+counts grow with the corpus and stay in a table, of which only the most frequent words
+travel.
 
 Text rules: A-Z is lower-cased, words end at ASCII white space, and every text
 ends with an end token.  Defined cases: a null text counts as empty and consists of
@@ -40,18 +42,24 @@ NAMED = 1024
 ENDINGS = 1024
 OWN_CLASS = 31
 CLASSES = 64
+#: Fewest slots of word pairs.
 PAIRS = 1 << 13
 ROUNDS = 3
 PRIOR = 20.0
 
 _START = NAMED + ENDINGS
 _END_HASH = np.uint64(0xE2D)
-_SIZES = (_START + 1, _START + 1, _START + 1, PAIRS)
-_OFFSETS = np.concatenate([[0], np.cumsum(_SIZES)])
+# Where the features of the last word, the words two and three back and the pairs begin.
+_OFFSETS = np.arange(4) * (_START + 1)
 _ENDING_CLASSES = CLASSES - OWN_CLASS - 1
 _BLOCK = 1 << 13
 
 
+def pair_slots(n_tokens: int) -> int:
+    """A power of two near twice the square root of the training tokens."""
+    return max(PAIRS, 1 << round(np.log2(2 * max(n_tokens, 1) ** 0.5)))
+
+
 def tokens(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, ending (hash of the last three bytes) and document of every token, end tokens included."""
     words = chunk.words()
@@ -105,15 +113,15 @@ def _classes(place: np.ndarray, endings: np.ndarray, hashes: np.ndarray) -> np.n
     return np.where(hashes == _END_HASH, OWN_CLASS, np.where((place >= 0) & (place < OWN_CLASS), place, by_ending))
 
 
-def _features(place: np.ndarray, endings: np.ndarray, docs: np.ndarray) -> np.ndarray:
+def _features(place: np.ndarray, endings: np.ndarray, docs: np.ndarray, pairs: int) -> np.ndarray:
     """One row of feature numbers per token, from the up to three tokens before it in its document."""
     symbol = np.where((place >= 0) & (place < NAMED), place, NAMED + endings // _ENDING_CLASSES % ENDINGS)
     back = np.full((3, len(symbol)), _START)
     for k in (1, 2, 3):
         same = docs[k:] == docs[:-k]
         back[k - 1, k:][same] = symbol[:-k][same]
-    pair = (mix((back[0] * (_START + 1) + back[1]).astype(np.uint64)) % np.uint64(PAIRS)).astype(np.int64)
-    return np.stack([*back, pair], axis=1) + _OFFSETS[:4]
+    pair = (mix((back[0] * (_START + 1) + back[1]).astype(np.uint64)) % np.uint64(pairs)).astype(np.int64)
+    return np.stack([*back, pair], axis=1) + _OFFSETS
 
 
 def _odds(features: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -179,17 +187,19 @@ def _frequent(counts: DataFrame) -> Words:
     return Words(found["hash"].to_numpy().view(np.uint64), found["n"].to_numpy())
 
 
-def _class_counts(docs: DataFrame, text_column: str, words: Broadcast, model: Broadcast | None) -> tuple[np.ndarray, np.ndarray]:
+def _class_counts(docs: DataFrame, text_column: str, words: Broadcast, pairs: int, model: Broadcast | None) -> tuple[np.ndarray, np.ndarray]:
     """Observed and expected tokens per feature and class; without a model, what stands for expected is zero."""
 
+    size = int(_OFFSETS[-1]) + pairs
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        observed = np.zeros(_OFFSETS[-1] * CLASSES)
-        expected = np.zeros((_OFFSETS[-1], CLASSES))
+        observed = np.zeros(size * CLASSES)
+        expected = np.zeros((size, CLASSES))
         for texts in batches:
             for chunk in chunks(texts.column(0)):
                 hashes, endings, doc = tokens(chunk)
                 place = words.value.places(hashes)
-                actual, features = _classes(place, endings, hashes), _features(place, endings, doc)
+                actual, features = _classes(place, endings, hashes), _features(place, endings, doc, pairs)
                 for k in range(4):
                     observed += np.bincount(features[:, k] * CLASSES + actual, minlength=len(observed))
                 for at in range(0, len(actual) if model else 0, _BLOCK):
@@ -207,17 +217,17 @@ def _class_counts(docs: DataFrame, text_column: str, words: Broadcast, model: Br
     names = [f"o{c}" for c in range(CLASSES)] + [f"e{c}" for c in range(CLASSES)]
     parts = docs.select(F.col(text_column).cast("string").alias("text")).mapInArrow(run, f"feature bigint, {', '.join(f'{n} float' for n in names)}")
     rows = parts.groupBy("feature").agg(*(F.sum(n).alias(n) for n in names)).toArrow()  # one row per feature at most
-    out = np.zeros((2, _OFFSETS[-1], CLASSES))
+    out = np.zeros((2, size, CLASSES))
     if rows.num_rows:
         values = np.stack([rows[n].to_numpy() for n in names], axis=1)
         out[0, rows["feature"].to_numpy()], out[1, rows["feature"].to_numpy()] = values[:, :CLASSES], values[:, CLASSES:]
     return out[0], out[1]
 
 
-def train(spark: SparkSession, docs: DataFrame, words: Broadcast, id_column: str, text_column: str) -> tuple[np.ndarray, np.ndarray]:
+def train(spark: SparkSession, docs: DataFrame, words: Broadcast, pairs: int, id_column: str, text_column: str) -> tuple[np.ndarray, np.ndarray]:
     """Weights per feature and class, and the bias of the classes."""
-    observed, _ = _class_counts(docs, text_column, words, None)
-    share = observed[: _SIZES[0]].sum(axis=0) + 0.5
+    observed, _ = _class_counts(docs, text_column, words, pairs, None)
+    share = observed[: _START + 1].sum(axis=0) + 0.5
     share /= share.sum()
 
     def moved(weights: np.ndarray, observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
@@ -229,7 +239,7 @@ def train(spark: SparkSession, docs: DataFrame, words: Broadcast, id_column: str
     for turn in range(ROUNDS):
         part = docs.where(F.pmod(F.xxhash64(F.col(id_column), F.lit("round")), F.lit(ROUNDS)) == turn)
         model = spark.sparkContext.broadcast((weights.astype(np.float32), bias))
-        weights = moved(weights, *_class_counts(part, text_column, words, model))
+        weights = moved(weights, *_class_counts(part, text_column, words, pairs, model))
     return weights.astype(np.float32), bias
 
 
@@ -238,13 +248,13 @@ def _scored(docs: DataFrame, id_column: str, text_column: str, words: Broadcast,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
-        log_totals = np.log10(totals)
+        log_totals, pairs = np.log10(totals), len(model.value[0]) - int(_OFFSETS[-1])
         for batch in batches:
             for chunk in chunks(batch.column(1)):
                 n = len(chunk)
                 hashes, endings, doc = tokens(chunk)
                 place = words.value.places(hashes)
-                actual, features = _classes(place, endings, hashes), _features(place, endings, doc)
+                actual, features = _classes(place, endings, hashes), _features(place, endings, doc, pairs)
                 chance = np.empty(len(actual))
                 for at in range(0, len(actual), _BLOCK):
                     odds, total = _odds(features[at : at + _BLOCK], *model.value)
@@ -286,11 +296,10 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: Column, id_colum
     counts = spark.read.parquet(f"{folder}/counts")
     frequent = _frequent(counts)
     words = spark.sparkContext.broadcast(frequent)
-    model = spark.sparkContext.broadcast(train(spark, learned, words, id_column, text_column))
-
     # What the words of each class count together; one more half for those never seen.
     sums = {r.ending: r for r in counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()}
     n_tokens, n_words = sum(r.n for r in sums.values()), sum(r.words for r in sums.values())
+    model = spark.sparkContext.broadcast(train(spark, learned, words, pair_slots(n_tokens), id_column, text_column))
     totals = np.full(CLASSES, 0.5)
     for ending, r in sums.items():
         totals[OWN_CLASS + 1 + ending] += r.n + 0.5 * r.words

@@ -43,11 +43,15 @@ def test_counts_match_and_the_model_beats_them_on_held_out_texts(spark, monkeypa
 
 def test_class_probabilities_sum_to_one():
     rng = np.random.default_rng(2)
-    weights = rng.normal(size=(maxent._OFFSETS[-1], maxent.CLASSES)).astype(np.float32)
-    features = rng.integers(0, 2000, (50, 4)) + maxent._OFFSETS[:4]
+    weights = rng.normal(size=(maxent._OFFSETS[-1] + maxent.PAIRS, maxent.CLASSES)).astype(np.float32)
+    features = rng.integers(0, 2000, (50, 4)) + maxent._OFFSETS
     assert np.allclose(maxent._probabilities(features, weights, np.zeros(maxent.CLASSES, np.float32)).sum(axis=1), 1, atol=1e-5)
 
 
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert maxent.score_texts(spark, docs, F.lit(True)).count() == 0
+
+
+def test_pairs_kept_apart_grow_with_the_corpus():
+    assert [maxent.pair_slots(n) for n in (0, 10**6, 7 * 10**7, 7 * 10**9)] == [1 << 13, 1 << 13, 1 << 14, 1 << 17]
