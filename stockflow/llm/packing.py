@@ -9,8 +9,9 @@ depends on the capacity, not on the corpus) and Spark applies it to all pieces
 in parallel.
 
 Defined cases: a null text counts as empty; an empty text is one piece holding
-only the end token; repeated rows are packed separately; an empty table gives an
-empty result.
+only the end token; repeated rows are packed separately; all columns of the pieces
+stay, but their names must not begin with ``_packing``; an empty table gives an empty
+result.
 """
 
 from __future__ import annotations
@@ -133,25 +134,28 @@ def _numbered(pieces: DataFrame) -> DataFrame:
                 seen[n] += 1
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array([part] * len(place), pa.int32()), pa.array(place, pa.int64())],
-                names=[*batch.schema.names, "_part", "_place"],
+                names=[*batch.schema.names, "_packing_part", "_packing_place"],
             )
 
-    schema = _with(pieces.schema, _part=IntegerType(), _place=LongType())
+    schema = _with(pieces.schema, _packing_part=IntegerType(), _packing_place=LongType())
     return pieces.mapInArrow(run, schema)
 
 
 def pack(spark: SparkSession, pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """``pieces`` (with a ``length`` of 1 to ``capacity``) with their sequence_id and offset."""
-    path = job_dir(spark, "packing", fresh=True)
-    _numbered(pieces).write.parquet(path)
-    stored = spark.read.parquet(path)
-    parts = stored.groupBy("_part", "length").agg((F.max("_place") + 1).alias("n"))
-    earlier = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    before = parts.select("_part", "length", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_before"))
-    counts = {r.length: r.n for r in parts.groupBy("length").agg(F.sum("n").alias("n")).collect()}  # at most one row per length
+    folder = job_dir(spark, "packing", fresh=True)
+    _numbered(pieces).write.parquet(f"{folder}/pieces")
+    stored = spark.read.parquet(f"{folder}/pieces")
+    parts = stored.groupBy("_packing_part", "length").agg((F.max("_packing_place") + 1).alias("n"))
+    earlier = Window.partitionBy("length").orderBy("_packing_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = parts.select("_packing_part", "length", "n", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_packing_before"))
+    # Stored, so that Spark knows its size: while it is small, the token ids need not move to meet it.
+    before.write.parquet(f"{folder}/before")
+    before = spark.read.parquet(f"{folder}/before")
+    counts = {r.length: r.n for r in before.groupBy("length").agg(F.sum("n").alias("n")).collect()}  # at most one row per length
     steps = plan(counts, capacity)
     keys = (steps[:, 0] << 48) + steps[:, 1]
-    names = [c for c in stored.columns if not c.startswith("_")]
+    names = pieces.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,7 +168,8 @@ def pack(spark: SparkSession, pieces: DataFrame, capacity: int = CAPACITY) -> Da
                 names=[*names, "sequence_id", "offset"],
             )
 
-    placed = stored.join(before, ["_part", "length"]).select(*names, (F.col("_before") + F.col("_place")).alias("_number"))
+    number = (F.col("_packing_before") + F.col("_packing_place")).alias("_packing_number")
+    placed = stored.join(before.drop("n"), ["_packing_part", "length"]).select(*names, number)
     schema = _with(stored.select(names).schema, sequence_id=LongType(), offset=LongType())
     return placed.mapInArrow(run, schema)
 
