@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
-ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
-MAX_ROWS = 1000
+#: Largest batches by setting: rows, and bytes.
+LIMITS = {"spark.sql.execution.arrow.maxRecordsPerBatch": 1000, "spark.sql.execution.arrow.maxBytesPerBatch": 4 << 20}
 
 
 def bound_batches(spark: SparkSession) -> None:
-    """Let Spark hand over at most MAX_ROWS rows at a time, unless the session has a lower limit.
+    """Let Spark hand over batches within LIMITS, unless the session has lower limits.
 
-    Spark's default suits numbers; ten thousand texts can fill a worker's memory.
+    Spark's defaults suit numbers; ten thousand texts, or a thousand long ones, can
+    fill a worker's memory.
     """
-    now = int(spark.conf.get(ROWS))
-    if now <= 0 or now > MAX_ROWS:
-        spark.conf.set(ROWS, str(MAX_ROWS))
+    for name, most in LIMITS.items():
+        now = re.match(r"\d+", spark.conf.get(name, None) or "")
+        if not now or not 0 < int(now[0]) <= most:
+            spark.conf.set(name, str(most))

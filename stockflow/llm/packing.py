@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import DataType, LongType, StructField, StructType
 
 from stockflow.llm.batches import bound_batches
 from stockflow.llm.byte_tokens import encoder, vocabulary_path
@@ -42,14 +42,30 @@ def cut(n_tokens: int, capacity: int) -> list[tuple[int, int]]:
     return [(0, min(first, n_tokens)), *((s, capacity) for s in range(first, n_tokens, capacity))]
 
 
+#: Partition of a piece, and its number among that partition's pieces of its length.
+_NUMBERS = ["_packing_part", "_packing_place"]
+
+
+def _places(lengths: list[int], part: int, seen: dict[int, int]) -> list[pa.Array]:
+    """The _NUMBERS of the next pieces of a partition; ``seen`` counts its pieces by length."""
+    place = []
+    for n in lengths:
+        place.append(seen[n])
+        seen[n] += 1
+    return [pa.array([part] * len(place), pa.int64()), pa.array(place, pa.int64())]
+
+
 def tokenise(
     docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Pieces of each document: key, piece (from 0), start, length and ids (little-endian 32-bit integers)."""
+    """Pieces of each document: key, piece (from 0), start, length and ids (little-endian 32-bit integers).
+
+    They come numbered for :func:`pack`, which spares a second pass through Python.
+    """
     kind = docs.schema[id_column].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(vocabulary).encode_ordinary
+        encode, part, seen = encoder(vocabulary).encode_ordinary, TaskContext.get().partitionId(), defaultdict(int)
         for whole in batches:
             for at in range(0, whole.num_rows, _ROWS):
                 batch = whole.slice(at, _ROWS)
@@ -63,12 +79,12 @@ def tokenise(
                         length.append(n)
                         ids.append(tokens[s : s + n].tobytes())
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(row, pa.int64())), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(ids, pa.binary())],
-                    names=["key", "piece", "start", "length", "ids"],
+                    [batch.column(0).take(pa.array(row, pa.int64())), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(ids, pa.binary()), *_places(length, part, seen)],
+                    names=["key", "piece", "start", "length", "ids", *_NUMBERS],
                 )
 
     rows = docs.select(F.col(id_column).alias("key"), F.col(text_column).cast("string").alias("text"))
-    return rows.mapInArrow(run, f"key {kind}, piece int, start bigint, length bigint, ids binary")
+    return rows.mapInArrow(run, f"key {kind}, piece int, start bigint, length bigint, ids binary, {', '.join(f'{n} bigint' for n in _NUMBERS)}")
 
 
 def fullest(available: dict[int, int], space: int) -> dict[int, int]:
@@ -122,29 +138,23 @@ def _with(schema: StructType, **more: DataType) -> StructType:
 
 
 def _numbered(pieces: DataFrame) -> DataFrame:
-    """Adds the partition of each piece and its number among that partition's pieces of its length."""
+    """The pieces with their _NUMBERS."""
     at = pieces.columns.index("length")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen = TaskContext.get().partitionId(), defaultdict(int)
         for batch in batches:
-            place = []
-            for n in batch.column(at).to_pylist():
-                place.append(seen[n])
-                seen[n] += 1
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array([part] * len(place), pa.int32()), pa.array(place, pa.int64())],
-                names=[*batch.schema.names, "_packing_part", "_packing_place"],
-            )
+            numbers = _places(batch.column(at).to_pylist(), part, seen)
+            yield pa.RecordBatch.from_arrays([*batch.columns, *numbers], names=[*batch.schema.names, *_NUMBERS])
 
-    schema = _with(pieces.schema, _packing_part=IntegerType(), _packing_place=LongType())
-    return pieces.mapInArrow(run, schema)
+    return pieces.mapInArrow(run, _with(pieces.schema, **dict.fromkeys(_NUMBERS, LongType())))
 
 
 def pack(spark: SparkSession, pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """``pieces`` (with a ``length`` of 1 to ``capacity``) with their sequence_id and offset."""
     folder = job_dir(spark, "packing", fresh=True)
-    _numbered(pieces).write.parquet(f"{folder}/pieces")
+    numbered = pieces if set(_NUMBERS) <= set(pieces.columns) else _numbered(pieces)
+    numbered.write.parquet(f"{folder}/pieces")
     stored = spark.read.parquet(f"{folder}/pieces")
     parts = stored.groupBy("_packing_part", "length").agg((F.max("_packing_place") + 1).alias("n"))
     earlier = Window.partitionBy("length").orderBy("_packing_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -155,7 +165,7 @@ def pack(spark: SparkSession, pieces: DataFrame, capacity: int = CAPACITY) -> Da
     counts = {r.length: r.n for r in before.groupBy("length").agg(F.sum("n").alias("n")).collect()}  # at most one row per length
     steps = plan(counts, capacity)
     keys = (steps[:, 0] << 48) + steps[:, 1]
-    names = pieces.columns
+    names = [name for name in pieces.columns if name not in _NUMBERS]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
