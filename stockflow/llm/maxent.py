@@ -27,6 +27,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,6 +54,7 @@ _END_HASH = np.uint64(0xE2D)
 _OFFSETS = np.arange(4) * (_START + 1)
 _ENDING_CLASSES = CLASSES - OWN_CLASS - 1
 _BLOCK = 1 << 13
+_SUMMED = 8 * _BLOCK
 
 
 def pair_slots(n_tokens: int) -> int:
@@ -202,14 +204,12 @@ def _class_counts(docs: DataFrame, text_column: str, words: Broadcast, pairs: in
                 actual, features = _classes(place, endings, hashes), _features(place, endings, doc, pairs)
                 for k in range(4):
                     observed += np.bincount(features[:, k] * CLASSES + actual, minlength=len(observed))
-                for at in range(0, len(actual) if model else 0, _BLOCK):
-                    some = features[at : at + _BLOCK]
-                    likely = _probabilities(some, *model.value)
+                for at in range(0, len(actual) if model else 0, _SUMMED):
+                    some = features[at : at + _SUMMED]
+                    likely = pd.DataFrame(np.concatenate([_probabilities(some[i : i + _BLOCK], *model.value) for i in range(0, len(some), _BLOCK)]))
                     for k in range(4):
-                        order = np.argsort(some[:, k], kind="stable")
-                        column = some[order, k]
-                        first = np.flatnonzero(np.diff(column, prepend=-1))
-                        expected[column[first]] += np.add.reduceat(np.take(likely, order, axis=0, mode="clip"), first, axis=0)
+                        sums = likely.groupby(some[:, k], sort=False).sum()
+                        expected[sums.index] += sums.to_numpy()
         used = np.flatnonzero(observed.reshape(-1, CLASSES).any(axis=1))
         both = np.concatenate([observed.reshape(-1, CLASSES)[used], expected[used]], axis=1).astype(np.float32)
         yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(c) for c in both.T)], names=["feature", *names])
