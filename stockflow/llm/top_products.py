@@ -1,10 +1,11 @@
 """Exact search for the vectors with the largest inner products.
 
-The vectors are dealt over shards and every shard builds a ball tree.  No vector
-of a ball scores higher than query . centre + |query| * radius, so a node is
-opened only for the queries whose current k-th score it could still beat, the
-most promising node first.  Every query first searches one shard; the k-th score
-found there is the bar it takes to all other shards.
+Every vector belongs to the cell of its nearest pivot, large cells are split into
+shards, and every shard builds a ball tree.  No vector of a ball scores higher than
+query . centre + |query| * radius, so a node is opened only for the queries whose
+current k-th score it could still beat, the most promising node first.  Every query
+first searches its own shard; the k-th score found there is the bar it takes to the
+other cells, of which it visits only those whose ball could beat it.
 
 Vectors are integers, so scores and ties are exact.
 
@@ -18,9 +19,11 @@ from __future__ import annotations
 
 import heapq
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +32,18 @@ from stockflow.sources.tables import read_table
 
 SHARD_ROWS = 16_384
 SHARD_QUERIES = 131_072
+#: Most pivots; they decide how many shards a query can pass over, never the result.
+PIVOTS = 1024
 LEAF = 64
 _LAST = np.iinfo(np.int64).max
 _NO_SCORE = -(2**62)
+# Share of |query| * |vector| that rounding in doubles stays below.
+_ROUNDING = 1e-11
+
+
+def highest_score(queries: np.ndarray, lengths: np.ndarray, centre: np.ndarray, radius: np.ndarray | float, longest: float) -> np.ndarray:
+    """What no vector within ``radius`` of ``centre`` scores above, for vectors of length ``longest`` at most."""
+    return np.floor(queries @ centre + lengths * (radius + _ROUNDING * longest) + 1e-6)
 
 
 class BallTree:
@@ -71,8 +83,7 @@ class BallTree:
 
         def bound(node: int, some: np.ndarray) -> np.ndarray:
             centre, radius, *_ = self.nodes[node]
-            highest = queries[some] @ centre + lengths[some] * radius
-            return np.floor(highest + 1e-9 * (1 + np.abs(highest)) + 1e-6)
+            return highest_score(queries[some], lengths[some], centre, radius, self.longest)
 
         def able(node: int, some: np.ndarray, highest: np.ndarray) -> np.ndarray:
             last = scores[some, -1]
@@ -106,20 +117,61 @@ class BallTree:
             ids[some] = np.take_along_axis(all_ids, best, axis=1)
 
 
-def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
-    rows = column.to_pylist()
-    out = np.zeros((len(rows), width), np.int64)
-    for i, row in enumerate(rows):
-        out[i, : len(row)] = row
+def _matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    out = np.zeros((len(column), width), np.int64)
+    out[np.arange(width) < pc.list_value_length(column).to_numpy(zero_copy_only=False)[:, None]] = column.flatten().to_numpy(zero_copy_only=False)
     return out
 
 
+def _to_cells(pivots: np.ndarray):
+    """Adds to every vector its cell, the nearest pivot, its distance from the pivot and its length."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        squares = (pivots**2).sum(axis=1)
+        for batch in batches:
+            points = _matrix(batch.column("vector"), pivots.shape[1]).astype(float)
+            cell = (2 * points @ pivots.T - squares).argmax(axis=1)
+            away, length = (np.sqrt((x**2).sum(axis=1)) for x in (points - pivots[cell], points))
+            names = [*batch.schema.names, "cell", "away", "length"]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell), pa.array(away), pa.array(length)], names=names)
+
+    return run
+
+
+class Cells:
+    """The balls around the pivots that have vectors."""
+
+    def __init__(self, cells: list[int], pivots: np.ndarray, radius: list[float], longest: list[float], smallest: list[int]):
+        self.cells, self.pivots = np.array(cells, np.int64), pivots[cells]
+        self.radius, self.longest, self.smallest = np.array(radius), max(longest, default=0.0), np.array(smallest, np.int64)
+
+    def reached(self, queries: np.ndarray, bar: np.ndarray, bar_id: np.ndarray) -> np.ndarray:
+        """For every query and cell: whether a vector there could come before the query's bar."""
+        lengths = np.sqrt((queries**2).sum(axis=1))[:, None]
+        highest = highest_score(queries, lengths, self.pivots.T, self.radius, self.longest)
+        bar, bar_id = bar[:, None], bar_id[:, None]
+        return (highest > bar) | ((highest == bar) & (self.smallest < bar_id))
+
+    def choose(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Replace the column ``cells`` of the queries by the cells that they have to visit."""
+        for batch in batches:
+            queries = _matrix(batch.column("vector"), self.pivots.shape[1]).astype(float)
+            reached = self.reached(queries, batch.column("bar").to_numpy(), batch.column("bar_id").to_numpy())
+            ends = np.concatenate([[0], reached.sum(axis=1).cumsum()]).astype(np.int32)
+            cells = pa.ListArray.from_arrays(pa.array(ends), pa.array(self.cells[np.nonzero(reached)[1]]))
+            yield batch.set_column(batch.schema.get_field_index("cells"), "cells", cells)
+
+
 def _search_shard(k: int):
     """Search of one shard for its queries, whose columns ``bar`` and ``bar_id`` hold the k-th result so far."""
 
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
+        if not left.num_rows or not right.num_rows:
+            return pa.table({"row": pa.array([], pa.binary()), "id": pa.array([], pa.int64()), "score": pa.array([], pa.int64())})
         left = left.sort_by("id")
-        width = max([0, *(len(v) for t in (left, right) for v in t["vector"].to_pylist())])
+        width = max(pc.max(pc.list_value_length(t["vector"])).as_py() for t in (left, right))
         ids = left["id"].to_numpy()
         rows = {row: i for i, (row, copy) in enumerate(zip(left["row"].to_pylist(), left["copy"].to_pylist(), strict=True)) if copy == 1}
         n = right.num_rows
@@ -144,6 +196,13 @@ def _best(found: DataFrame, k: int) -> DataFrame:
     return found.groupBy("row").agg(F.slice(F.array_sort(F.collect_list(order)), 1, k).alias("top"))
 
 
+def _pivots(known: DataFrame, n: int, width: int) -> np.ndarray:
+    """Up to ``n`` different vectors, at least one, picked by hash."""
+    some = _matrix(known.orderBy(F.xxhash64("row")).select("vector").limit(4 * n).toArrow()["vector"], width)
+    _, first = np.unique(some, axis=0, return_index=True)
+    return some[np.sort(first)[:n]].astype(float) if len(some) else np.zeros((1, width))
+
+
 def top_products(spark: SparkSession, vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     """query_id, rank (from 1), vec_id and score of the ``k`` best vectors for every query.
 
@@ -151,36 +210,47 @@ def top_products(spark: SparkSession, vectors: DataFrame, is_query: Column, k: i
     condition on vec_id.  A query's own row is no result.
     """
     folder = job_dir(spark, "top_products", fresh=True)
-    known = vectors.where("vector is not null").groupBy("vec_id", "vector").agg(F.count("*").alias("n"))
+    known = vectors.where("vector is not null and forall(vector, x -> x is not null)").groupBy("vec_id", "vector").agg(F.count("*").alias("n"))
     known = known.withColumn("row", F.struct("vec_id", "vector")).withColumn("row", F.unhex(F.md5(F.to_json("row").cast("binary"))))
     known.withColumn("query", F.coalesce(is_query, F.lit(False))).write.parquet(f"{folder}/vectors")
     known = spark.read.parquet(f"{folder}/vectors")
-    size = known.agg(F.sum(F.least("n", F.lit(k + 1))), F.count_if("query")).first()
-    shards, parts = max(1, math.ceil((size[0] or 0) / SHARD_ROWS)), max(1, math.ceil(size[1] / SHARD_QUERIES))
-
-    copies = known.select(
-        F.coalesce("vec_id", F.lit(int(_LAST) - 1)).alias("id"), "vector", "row", F.explode(F.sequence(F.lit(1), F.least("n", F.lit(k + 1)).cast("int"))).alias("copy")
-    )
-    dealt = copies.withColumn("shard", F.pmod(F.xxhash64("row", "copy"), F.lit(shards)))
+    copies = F.least("n", F.lit(k + 1)).cast("int")
+    size = known.agg(F.sum(copies).alias("rows"), F.count_if("query").alias("queries"), F.max(F.size("vector")).alias("width")).first()
+    pivots = _pivots(known, min(PIVOTS, math.ceil((size.rows or 0) / SHARD_ROWS)), size.width or 0)
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in known.schema)
+    known.mapInArrow(_to_cells(pivots), f"{kinds}, cell bigint, away double, length double").write.parquet(f"{folder}/cells")
+    # Read once for each side of the searches, so that Spark can tell their columns apart.
+    known, asking = (spark.read.parquet(f"{folder}/cells").withColumn("id", F.coalesce("vec_id", F.lit(int(_LAST) - 1))) for _ in range(2))
+
+    # One row per pivot at most.
+    balls = known.groupBy("cell").agg(F.sum(copies).alias("rows"), F.max("away").alias("away"), F.max("length").alias("length"), F.min("id").alias("id")).collect()
+    cells = Cells([b.cell for b in balls], pivots, [b.away for b in balls], [b.length for b in balls], [b.id for b in balls])
+    split = np.array([math.ceil(b.rows / SHARD_ROWS) for b in balls], np.int64)
+    places = F.broadcast(spark.createDataFrame(pa.table({"cell": cells.cells, "begin": split.cumsum() - split, "split": split})))
+
+    parts = max(1, math.ceil(size.queries / SHARD_QUERIES))
+    dealt = known.join(places, "cell").select("id", "vector", "row", "begin", "split", F.explode(F.sequence(F.lit(1), copies)).alias("copy"))
+    dealt = dealt.select("id", "vector", "row", "copy", (F.col("begin") + F.pmod(F.xxhash64("row", "copy"), "split")).alias("shard"))
     dealt = dealt.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    queries = spark.read.parquet(f"{folder}/vectors").where("query").select("row", "vector", F.pmod(F.xxhash64("row"), F.lit(parts)).cast("int").alias("part"))
-    home = F.pmod(F.xxhash64("row", F.lit(1)), F.lit(shards))
+    home = F.col("begin") + F.pmod(F.xxhash64("row", F.lit(1)), "split")
+    queries = asking.where("query").join(places, "cell").select("row", "vector", F.pmod(F.xxhash64("row"), F.lit(parts)).cast("int").alias("part"), home.alias("home"))
     search, schema = _search_shard(k), "row binary, id bigint, score bigint"
 
     def searched(asked: DataFrame) -> DataFrame:
         return dealt.groupBy("shard", "part").cogroup(asked.groupBy("shard", "part")).applyInArrow(search, schema)
 
-    first = queries.withColumns({"shard": home, "bar": F.lit(_NO_SCORE), "bar_id": F.lit(int(_LAST))})
+    first = queries.withColumnRenamed("home", "shard").withColumns({"bar": F.lit(_NO_SCORE), "bar_id": F.lit(int(_LAST))})
     searched(first).write.parquet(f"{folder}/first")
     found = spark.read.parquet(f"{folder}/first")
-    if shards > 1:
+    if split.sum() > 1:
         bars = _best(found, k).select("row", F.get("top", F.lit(k - 1)).alias("last"))
-        others = F.filter(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")), lambda s: s != home)
-        rest = queries.join(bars, "row", "left").select(
-            "row", "vector", "part", F.explode(others).alias("shard"),
-            F.coalesce(-F.col("last.lost"), F.lit(_NO_SCORE)).alias("bar"), F.coalesce("last.id", F.lit(int(_LAST))).alias("bar_id"),
+        barred = queries.join(bars, "row", "left").select(
+            "row", "vector", "part", "home", F.coalesce(-F.col("last.lost"), F.lit(_NO_SCORE)).alias("bar"),
+            F.coalesce("last.id", F.lit(int(_LAST))).alias("bar_id"), F.array().cast("array<bigint>").alias("cells"),
         )
-        found = found.unionByName(searched(rest))
+        rest = barred.mapInArrow(cells.choose, barred.schema).withColumn("cell", F.explode("cells")).drop("cells").join(places, "cell")
+        rest = rest.withColumn("shard", F.explode(F.sequence("begin", F.col("begin") + F.col("split") - 1))).where("shard != home")
+        found = found.unionByName(searched(rest.select("row", "vector", "part", "shard", "bar", "bar_id")))
     top = _best(found, k).join(known.where("query").select("row", F.col("vec_id").alias("query_id"), "n"), "row")
     each = top.withColumn("_", F.explode(F.sequence(F.lit(1).cast("long"), F.col("n")))).select("query_id", F.posexplode("top").alias("place", "hit"))
     return each.select(

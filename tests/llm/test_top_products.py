@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,6 +40,21 @@ def test_scores_beyond_the_precision_of_doubles(spark):
     assert sorted((tuple(r) for r in got.collect()), key=str) == brute(rows, 10)
 
 
+def test_far_cells_are_passed_over_without_losing_results(spark, monkeypatch):
+    monkeypatch.setattr(tp, "SHARD_ROWS", 50)
+    rng = random.Random(4)
+    rows = [(i, [100 * (i % 6 == j) + rng.randint(-2, 2) for j in range(6)]) for i in range(600)]
+    got = tp.top_products(spark, spark.createDataFrame(rows, "vec_id long, vector array<long>"), F.col("vec_id") % 7 == 0)
+    assert sorted((tuple(r) for r in got.collect()), key=str) == brute(rows, 7)
+
+    pivots = 100.0 * np.eye(6)
+    cells = tp.Cells(list(range(6)), pivots, [5.0] * 6, [110.0] * 6, list(range(6)))
+    assert (cells.reached(pivots, np.full(6, 9_900), np.full(6, 99)) == np.eye(6, dtype=bool)).all()
+    # An equal score counts only with a smaller id.
+    assert cells.reached(pivots[:1], np.array([10_500]), np.array([0])).sum() == 0
+    assert cells.reached(pivots[:1], np.array([10_500]), np.array([1])).sum() == 1
+
+
 def test_scaling_drops_what_is_not_finite(spark):
     rows = [([0.5, -0.001],), ([float("nan"), 1.0],), ([float("inf"), 1.0],), ([None, 1.0],), (None,)]
     got = spark.createDataFrame(rows, "e array<float>").select(tp.scaled(F.col("e")).alias("v")).collect()
