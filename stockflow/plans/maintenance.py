@@ -80,12 +80,14 @@ def ingest_lines(lines: DataFrame, root: str) -> DataFrame:
     kept, bad = classified.filter(F.col("reason").isNull()), classified.filter(F.col("reason").isNotNull())
     _replace_partitions(kept.select(*KEPT_SCHEMA.fieldNames()), f"{root}/snapshots", "dump_dir")
     _replace_partitions(bad.select(*QUARANTINE_SCHEMA.fieldNames()), f"{root}/quarantine", "dump_dir")
+    # Only the partitions of these dumps are read back, however long the stored history is.
+    dumps = [r.dump_dir for r in lines.select("dump_dir").distinct().collect()]
     written = (
         spark.read.schema(KEPT_SCHEMA).parquet(f"{root}/snapshots").select("run", "dump_dir", F.lit(1).alias("good"))
         .unionByName(
             spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{root}/quarantine").select("run", "dump_dir", F.lit(0).alias("good"))
         )
-        .filter(F.col("run") == run)
+        .filter((F.col("dump_dir").isin(dumps) | F.col("dump_dir").isNull()) & (F.col("run") == run))
     )
     counts = written.groupBy("run", "dump_dir").agg(
         F.sum("good").alias("kept"), F.sum(1 - F.col("good")).alias("quarantined")
