@@ -17,14 +17,17 @@ from pyspark.sql import types as T
 from stockflow.schema import HISTORY_SCHEMA
 
 
-def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 8) -> DataFrame:
-    """Snapshot rows of the deliveries landing under ``landing_dir``, oldest files first."""
-    return (
-        spark.readStream.schema(HISTORY_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", "false")
-        .parquet(landing_dir)
-    )
+#: Bytes of delivered files in one micro-batch.  Every batch has a fixed cost, so many small files share one.
+BATCH_BYTES = 1 << 30
+
+
+def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Snapshot rows of the deliveries landing under ``landing_dir``, oldest files first.
+
+    A micro-batch takes ``BATCH_BYTES`` of files, or ``files_per_batch`` files if that is given.
+    """
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(HISTORY_SCHEMA).option(*limit).option("latestFirst", "false").parquet(landing_dir)
 
 
 def write_batch(df: DataFrame, batch_id: int, path: str, partition_by: Sequence[str] = ()) -> None:

@@ -43,7 +43,9 @@ def start(
     """Start the aggregate over ``stream``; updated rows of each batch go to ``results_dir``."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("node_name", "sum_br_node_bytes", "n_rows", "day"), batch_id, results_dir, ["day"])
+        # A day has a row per node: one file holds it, where every state partition would write its own.
+        rows = batch.select("node_name", "sum_br_node_bytes", "n_rows", "day").repartition("day")
+        write_batch(rows, batch_id, results_dir, ["day"])
 
     writer = (
         daily_node_occupancy(stream)

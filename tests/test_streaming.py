@@ -73,6 +73,22 @@ def test_daily_occupancy_survives_restart(spark, scratch_dir, deliveries):
     assert Counter(got.collect()) == Counter(want.select(*got.columns).collect())
 
 
+def test_small_deliveries_share_a_batch_and_a_day_has_one_file(spark, scratch_dir):
+    landing, results = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "results")
+    all_rows = []
+    for i in range(10):
+        rows = _delivery_rows(i % 2, i, i)
+        all_rows += rows
+        _land(spark, landing, f"d{i}", rows, 1_600_000_000.0 + i)
+    stream = landing_stream(spark, os.path.join(landing, "*", "*.parquet"))
+    stream_occupancy.start(stream, results, os.path.join(scratch_dir, "ckpt")).awaitTermination()
+    written = [folder for folder, _, files in os.walk(results) for f in files if f.endswith(".parquet")]
+    assert sorted(os.path.relpath(f, results) for f in written) == [f"batch_id=0/day=2021-06-0{d}" for d in (1, 2)]
+    got = stream_occupancy.current(spark, results)
+    want = stream_occupancy.daily_node_occupancy(spark.createDataFrame(all_rows, HISTORY_SCHEMA))
+    assert Counter(got.collect()) == Counter(want.select(*got.columns).collect())
+
+
 def test_node_delta_survives_restart_and_late_days(spark, scratch_dir, deliveries):
     got, history = _run_two_phases(spark, scratch_dir, deliveries, stream_delta.start, stream_delta.current)
     want = node_delta(history, "br_node_bytes", DAY0, DAY0 + dt.timedelta(days=5), 1)
