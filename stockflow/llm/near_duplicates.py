@@ -52,6 +52,8 @@ BAND_ROWS = 5
 SLOTS = BANDS * BAND_ROWS
 #: Bytes of shingles of a bucket that one task holds on each side; larger buckets are compared block by block.
 BLOCK_BYTES = 32 << 20
+#: Bits of the bitmap that tells which texts may be compared (16 MB).
+BITMAP_BITS = 1 << 27
 #: Texts, and shingles that they share, in one comparison.
 _TILE = 256
 _SHARED = 4096
@@ -158,6 +160,22 @@ def content_hash(text):
     return F.unhex(F.md5(text.cast("binary")))
 
 
+def _possible(rows: DataFrame, contents: DataFrame) -> DataFrame:
+    """The rows whose ``content`` may be one of ``contents``: all that are, and few others.
+
+    A bitmap of bounded size goes to every task, so that the other texts need not
+    move for the exact join that follows.
+    """
+    slot = F.pmod(F.xxhash64("content"), F.lit(BITMAP_BITS)) + 1
+    page, bit = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
+    # Single bits move to their page: partial pages would be as large as whole ones.
+    bits = contents.select(page.alias("page"), bit.alias("bit")).repartition("page")
+    pages = bits.groupBy("page").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    is_set = F.pmod(F.floor(byte / F.pow(F.lit(2), F.pmod(bit, F.lit(8)))), F.lit(2)) == 1
+    return rows.join(F.broadcast(pages), (F.col("page") == page) & is_set, "left_semi")
+
+
 def _candidates(texts: DataFrame) -> DataFrame:
     """Pairs (hub, member) of different texts sharing a bucket whose first or last text is the hub."""
     members = texts.select("content", F.explode("bands").alias("band"))
@@ -382,18 +400,19 @@ def classes(
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    def texts_of(contents: DataFrame) -> DataFrame:
-        # Only texts that are compared move, and copies of one as one.
-        return rows.join(contents, "content", "left_semi").groupBy("content").agg(F.first("text").alias("text"))
-
+    # Only texts that are compared move, and copies of one as one.  A text that is
+    # alone in all its buckets is never compared, so later steps leave it out too.
     pairs = stored(_candidates(signed), "pairs")
     compared = stored(pairs.select(F.explode(F.array("hub", "member")).alias("content")).distinct(), "compared")
-    links = stored(_links(pairs, stored(texts_of(compared), "texts")), "links")
+    texts = _possible(rows, compared).join(compared, "content", "left_semi").groupBy("content").agg(F.first("text").alias("text"))
+    texts = stored(texts, "texts")
+    links = stored(_links(pairs, texts), "links")
     labels = components(spark, links)
-    mixed = stored(_mixed_buckets(signed, labels), "mixed")
+    mixed = stored(_mixed_buckets(signed.join(compared, "content", "left_semi"), labels), "mixed")
     if not mixed.isEmpty():
         unsettled = stored(mixed.select("content").distinct(), "unsettled")
-        links = stored(_links_inside(mixed, stored(_multisets(texts_of(unsettled)), "multisets")), "links-inside")
+        unsettled_texts = texts.join(unsettled, "content", "left_semi")
+        links = stored(_links_inside(mixed, stored(_multisets(unsettled_texts), "multisets")), "links-inside")
         if not links.isEmpty():
             labels = components(spark, links.union(labels.select("node", "component")))
     counted = sketches.groupBy("content").agg(F.min("key").alias("key"), F.count("*").alias("n"))

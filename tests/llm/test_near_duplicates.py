@@ -107,6 +107,16 @@ def test_signatures_estimate_weighted_similarity():
     assert abs((signed[0] == signed[1]).mean() - exact.mean()) < 0.02
 
 
+def test_texts_that_are_not_compared_stay_where_they_are(spark):
+    rows = spark.range(3000).select(nd.content_hash(F.col("id").cast("string")).alias("content"), "id")
+    some = rows.where("id % 3 = 0").select("content")
+    near = nd._possible(rows, some)
+    assert near.columns == rows.columns
+    found = {r.id for r in near.collect()}
+    assert found >= set(range(0, 3000, 3))
+    assert len(found) < 1010
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     text = " ".join(f"w{i}" for i in range(50))
     rows = [(7, text, "a"), (7, text, "a"), (7, text + " more", "b"), (9, text, "c"), (None, "other words here", "d"), (None, None, "e")]
